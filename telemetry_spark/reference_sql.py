@@ -1,0 +1,30 @@
+"""Reference SQL of the jobs whose result SQL can state, for cross-checking.
+
+Each entry is plain SQL over the stored tables registered as views under
+their names (``api_requests``, ..., ``staff_directory``). The statements are
+written for DuckDB and are used by the tests to check the Spark jobs.
+"""
+
+from telemetry_spark import jobs
+from telemetry_spark.operators import cost, overview
+
+REFERENCE_SQL = {
+    "overview_stats": overview.OVERVIEW_STATS_SQL,
+    "kpi_cards": overview.KPI_CARDS_SQL,
+    "quick_stats": overview.QUICK_STATS_SQL,
+    "filtered_overview": overview.filtered_overview_sql(jobs.REPORT_PRACTICE, jobs.REPORT_DATE_FROM, jobs.REPORT_DATE_TO),
+    "filter_options": overview.FILTER_OPTIONS_SQL,
+    "daily_trends": cost.DAILY_TRENDS_SQL,
+    "token_analysis": cost.TOKEN_ANALYSIS_SQL,
+    "avg_daily_cache_hit": cost.AVG_DAILY_CACHE_HIT_SQL,
+    "cost_by_model": cost.COST_BY_MODEL_SQL,
+    "cost_by_practice": cost.COST_BY_PRACTICE_SQL,
+    "cost_by_level": cost.COST_BY_LEVEL_SQL,
+    "model_usage_over_time": cost.MODEL_USAGE_OVER_TIME_SQL,
+    "model_comparison": cost.MODEL_COMPARISON_SQL,
+    "practice_comparison": cost.PRACTICE_COMPARISON_SQL,
+    "cache_hit_by_model": cost.CACHE_HIT_BY_MODEL_SQL,
+    "cost_trend": cost.COST_TREND_SQL,
+    "week_over_week": cost.WEEK_OVER_WEEK_SQL,
+    "recent_daily_cost": cost.RECENT_DAILY_COST_SQL,
+}

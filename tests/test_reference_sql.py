@@ -1,0 +1,27 @@
+"""Each job with reference SQL returns what DuckDB returns over the same tables."""
+
+import pytest
+
+from telemetry_spark import jobs
+from telemetry_spark.reference_sql import REFERENCE_SQL
+from tests.compare import assert_same, run_sql
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_matches_reference_sql(spark, sf001, name):
+    actual = getattr(jobs, name)(spark, sf001).toPandas()
+    expected = run_sql(sf001, REFERENCE_SQL[name])
+    assert_same(actual, expected)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_odd_rows(spark, odd, name):
+    """On the odd tables the directory repeats complete emails, so jobs that
+    read it must refuse to run; the others still match the reference SQL."""
+    sql = REFERENCE_SQL[name]
+    if "staff_directory" in sql:
+        with pytest.raises(Exception, match="duplicate employee email"):
+            getattr(jobs, name)(spark, odd).collect()
+        return
+    actual = getattr(jobs, name)(spark, odd).toPandas()
+    assert_same(actual, run_sql(odd, sql))
