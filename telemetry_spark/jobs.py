@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemetry_spark.operators import cost, overview
+from telemetry_spark.operators import activity, approx, cost, errors, overview, report, sessions, tools, users
+from telemetry_spark.plans import adhoc
 from telemetry_spark.tables import load_tables
 
 # Parameters of the parameterised reports when run as jobs.
@@ -91,3 +92,136 @@ def week_over_week(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_daily_cost(spark: SparkSession, folder: str) -> DataFrame:
     return cost.recent_daily_cost(load_tables(spark, folder))
+
+
+def tool_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return tools.tool_usage(load_tables(spark, folder))
+
+
+def tool_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return tools.tool_performance(load_tables(spark, folder))
+
+
+def tool_decisions_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return tools.tool_decisions_summary(load_tables(spark, folder))
+
+
+def decision_source_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return tools.decision_source_totals(load_tables(spark, folder))
+
+
+def top_tool_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    return tools.top_tool_decisions(load_tables(spark, folder))
+
+
+def top_tools_by_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return tools.top_tools_by_usage(load_tables(spark, folder))
+
+
+def top_tools_by_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    return tools.top_tools_by_reliability(load_tables(spark, folder))
+
+
+def decision_automation_share(spark: SparkSession, folder: str) -> DataFrame:
+    return tools.decision_automation_share(load_tables(spark, folder))
+
+
+def error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return errors.error_breakdown(load_tables(spark, folder))
+
+
+def error_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    return errors.error_analysis(load_tables(spark, folder))
+
+
+def error_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return errors.error_kpis(load_tables(spark, folder))
+
+
+def errors_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return errors.errors_by_type(load_tables(spark, folder))
+
+
+def errors_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return errors.errors_by_category(load_tables(spark, folder))
+
+
+def errors_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    return errors.errors_by_status(load_tables(spark, folder))
+
+
+def errors_by_model_category(spark: SparkSession, folder: str) -> DataFrame:
+    return errors.errors_by_model_category(load_tables(spark, folder))
+
+
+def error_rate_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    return errors.error_rate_by_model(load_tables(spark, folder))
+
+
+def user_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    return users.user_rankings(load_tables(spark, folder))
+
+
+def user_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return users.user_performance(load_tables(spark, folder))
+
+
+def top_users_by_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return users.top_users_by_cost(load_tables(spark, folder))
+
+
+def top_users_by_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    return users.top_users_by_efficiency(load_tables(spark, folder))
+
+
+def sessions_per_user_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return users.sessions_per_user_histogram(load_tables(spark, folder))
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.session_summary(load_tables(spark, folder))
+
+
+def session_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.session_stats(load_tables(spark, folder))
+
+
+def session_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.session_analysis(load_tables(spark, folder))
+
+
+def avg_session_cost_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.avg_session_cost_by_level(load_tables(spark, folder))
+
+
+def avg_session_cost_by_practice(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.avg_session_cost_by_practice(load_tables(spark, folder))
+
+
+def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.hourly_activity(load_tables(spark, folder))
+
+
+def activity_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.activity_heatmap(load_tables(spark, folder))
+
+
+def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_active_users(load_tables(spark, folder))
+
+
+def approx_tool_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_tool_duration_quantiles(load_tables(spark, folder))
+
+
+def approx_distinct_sessions_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_sessions_by_model(load_tables(spark, folder))
+
+
+def summary_report(spark: SparkSession, folder: str) -> DataFrame:
+    return report.summary_report(load_tables(spark, folder))
+
+
+def adhoc_sql(spark: SparkSession, folder: str, sql: str = adhoc.EXAMPLE_QUESTION) -> DataFrame:
+    """Runs a read-only query over the store's views (an example question by default)."""
+    return adhoc.adhoc_sql(spark, load_tables(spark, folder), sql)

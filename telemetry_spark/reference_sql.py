@@ -6,7 +6,7 @@ written for DuckDB and are used by the tests to check the Spark jobs.
 """
 
 from telemetry_spark import jobs
-from telemetry_spark.operators import cost, overview
+from telemetry_spark.operators import activity, cost, errors, overview, sessions, tools, users
 
 REFERENCE_SQL = {
     "overview_stats": overview.OVERVIEW_STATS_SQL,
@@ -27,4 +27,32 @@ REFERENCE_SQL = {
     "cost_trend": cost.COST_TREND_SQL,
     "week_over_week": cost.WEEK_OVER_WEEK_SQL,
     "recent_daily_cost": cost.RECENT_DAILY_COST_SQL,
+    "tool_usage": tools.TOOL_USAGE_SQL,
+    "tool_performance": tools.TOOL_PERFORMANCE_SQL,
+    "tool_decisions_summary": tools.TOOL_DECISIONS_SUMMARY_SQL,
+    "decision_source_totals": tools.DECISION_SOURCE_TOTALS_SQL,
+    "top_tool_decisions": tools.TOP_TOOL_DECISIONS_SQL,
+    "top_tools_by_usage": tools.TOP_TOOLS_BY_USAGE_SQL,
+    "top_tools_by_reliability": tools.TOP_TOOLS_BY_RELIABILITY_SQL,
+    "decision_automation_share": tools.DECISION_AUTOMATION_SHARE_SQL,
+    "error_breakdown": errors.ERROR_BREAKDOWN_SQL,
+    "error_analysis": errors.ERROR_ANALYSIS_SQL,
+    "error_kpis": errors.ERROR_KPIS_SQL,
+    "errors_by_type": errors.ERRORS_BY_TYPE_SQL,
+    "errors_by_category": errors.ERRORS_BY_CATEGORY_SQL,
+    "errors_by_status": errors.ERRORS_BY_STATUS_SQL,
+    "errors_by_model_category": errors.ERRORS_BY_MODEL_CATEGORY_SQL,
+    "error_rate_by_model": errors.ERROR_RATE_BY_MODEL_SQL,
+    "user_rankings": users.USER_RANKINGS_SQL,
+    "user_performance": users.USER_PERFORMANCE_SQL,
+    "top_users_by_cost": users.TOP_USERS_BY_COST_SQL,
+    "top_users_by_efficiency": users.TOP_USERS_BY_EFFICIENCY_SQL,
+    "sessions_per_user_histogram": users.SESSIONS_PER_USER_HISTOGRAM_SQL,
+    "session_summary": sessions.SESSION_SUMMARY_SQL,
+    "session_stats": sessions.SESSION_STATS_SQL,
+    "session_analysis": sessions.SESSION_ANALYSIS_SQL,
+    "avg_session_cost_by_level": sessions.AVG_SESSION_COST_BY_LEVEL_SQL,
+    "avg_session_cost_by_practice": sessions.AVG_SESSION_COST_BY_PRACTICE_SQL,
+    "hourly_activity": activity.HOURLY_ACTIVITY_SQL,
+    "activity_heatmap": activity.ACTIVITY_HEATMAP_SQL,
 }
