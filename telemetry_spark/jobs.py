@@ -10,11 +10,19 @@ directly; these functions only bind them to a store.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from telemetry_spark.operators import activity, approx, cost, errors, overview, report, sessions, tools, users
 from telemetry_spark.plans import adhoc
-from telemetry_spark.tables import load_tables
+from telemetry_spark.schemas import INGEST_REJECTS
+from telemetry_spark.session import shared_path, use_utc
+from telemetry_spark.sources import ingest, staff, telemetry
+from telemetry_spark.tables import load_tables, read_table, table_path
+
+log = logging.getLogger(__name__)
 
 # Parameters of the parameterised reports when run as jobs.
 REPORT_PRACTICE = "Core Platform"
@@ -225,3 +233,90 @@ def summary_report(spark: SparkSession, folder: str) -> DataFrame:
 def adhoc_sql(spark: SparkSession, folder: str, sql: str = adhoc.EXAMPLE_QUESTION) -> DataFrame:
     """Runs a read-only query over the store's views (an example question by default)."""
     return adhoc.adhoc_sql(spark, load_tables(spark, folder), sql)
+
+
+# Raw inputs: the staff directory and the log lines.
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, folder, "telemetry_lines")
+
+
+def _store_slug(folder: str) -> str:
+    """A stable folder name for outputs derived from the store in ``folder``."""
+    name = folder.rstrip("/").rsplit("/", 1)[-1] or "store"
+    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
+    return f"{name}-{digest}"
+
+
+def staff_directory_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated employees; fails on a repeated email and logs the skipped row count."""
+    load = staff.load_staff_directory(read_table(spark, folder, "staff_directory"))
+    log.info("staff directory: %d rows skipped for a missing field", load.skipped)
+    return load.employees
+
+
+def employee_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    return staff.employee_key_check(read_table(spark, folder, "staff_directory"))
+
+
+def decoded_events(spark: SparkSession, folder: str) -> DataFrame:
+    return telemetry.decoded_events(telemetry.decode(_lines(spark, folder)))
+
+
+def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return telemetry.ingest_counts(telemetry.decode(_lines(spark, folder)))
+
+
+def drop_partition_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return telemetry.drop_partition_impact(telemetry.decode(_lines(spark, folder)))
+
+
+def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the reject quarantine of the raw lines as a table and returns it."""
+    path = table_path(shared_path(spark, "quarantine", _store_slug(folder)), "ingest_rejects")
+    telemetry.ingest_rejects(telemetry.decode(_lines(spark, folder))).write.mode("overwrite").parquet(path)
+    return spark.read.schema(INGEST_REJECTS).parquet(path)
+
+
+def _load_fact(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    path = table_path(shared_path(spark, "fact-loads", _store_slug(folder)), table)
+    ingest.write_fact(telemetry.fact_rows(telemetry.decode(_lines(spark, folder)), table), path)
+    return ingest.read_fact(spark, path, table)
+
+
+def api_requests_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_fact(spark, folder, "api_requests")
+
+
+def tool_decisions_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_fact(spark, folder, "tool_decisions")
+
+
+def tool_results_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_fact(spark, folder, "tool_results")
+
+
+def user_prompts_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_fact(spark, folder, "user_prompts")
+
+
+def api_errors_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_fact(spark, folder, "api_errors")
+
+
+def telemetry_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole load of the raw inputs into a store below the shared folder; returns its reconciliation."""
+    out = shared_path(spark, "telemetry-store", _store_slug(folder))
+    return ingest.telemetry_ingest(read_table(spark, folder, "staff_directory"), _lines(spark, folder), out)
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.load_reconciliation(load_tables(spark, folder))
+
+
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends the store's raw drop to its fact history, once per source file."""
+    store = shared_path(spark, "incremental-store", _store_slug(folder))
+    return ingest.incremental_ingest(load_tables(spark, folder), _lines(spark, folder), store)

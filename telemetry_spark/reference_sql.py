@@ -7,6 +7,7 @@ written for DuckDB and are used by the tests to check the Spark jobs.
 
 from telemetry_spark import jobs
 from telemetry_spark.operators import activity, cost, errors, overview, sessions, tools, users
+from telemetry_spark.sources import ingest, staff
 
 REFERENCE_SQL = {
     "overview_stats": overview.OVERVIEW_STATS_SQL,
@@ -55,4 +56,7 @@ REFERENCE_SQL = {
     "avg_session_cost_by_practice": sessions.AVG_SESSION_COST_BY_PRACTICE_SQL,
     "hourly_activity": activity.HOURLY_ACTIVITY_SQL,
     "activity_heatmap": activity.ACTIVITY_HEATMAP_SQL,
+    "employee_key_check": staff.EMPLOYEE_KEY_CHECK_SQL,
+    "staff_directory_load": staff.STAFF_DIRECTORY_LOAD_SQL,
+    "load_reconciliation": ingest.LOAD_RECONCILIATION_SQL,
 }

@@ -78,3 +78,17 @@ def load_staff_directory(staff: DataFrame) -> StaffLoad:
         raise DuplicateEmployeeError(f"duplicate employee email: {dup[0]['email']!r}")
     skipped = skipped_rows(staff).count()
     return StaffLoad(employees=complete_rows(staff), skipped=skipped)
+
+
+EMPLOYEE_KEY_CHECK_SQL = """
+SELECT email, COUNT(*) AS occurrences FROM staff_directory
+WHERE email IS NOT NULL AND full_name IS NOT NULL AND practice IS NOT NULL
+  AND level IS NOT NULL AND location IS NOT NULL
+GROUP BY email HAVING COUNT(*) > 1 ORDER BY email
+"""
+
+STAFF_DIRECTORY_LOAD_SQL = """
+SELECT email, full_name, practice, level, location FROM staff_directory
+WHERE email IS NOT NULL AND full_name IS NOT NULL AND practice IS NOT NULL
+  AND level IS NOT NULL AND location IS NOT NULL
+"""
