@@ -15,6 +15,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from telemetry_spark.models import classifier, forecast, isolation_forest, kmeans, pca, pipeline
+from telemetry_spark.models import features as features_mod
 from telemetry_spark.operators import activity, approx, cost, errors, overview, report, sessions, tools, users
 from telemetry_spark.plans import adhoc
 from telemetry_spark.schemas import INGEST_REJECTS
@@ -320,3 +322,118 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Appends the store's raw drop to its fact history, once per source file."""
     store = shared_path(spark, "incremental-store", _store_slug(folder))
     return ingest.incremental_ingest(load_tables(spark, folder), _lines(spark, folder), store)
+
+
+# Models over sessions and days.
+
+
+def session_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features_mod.session_features(load_tables(spark, folder))
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features_mod.standardize_features(features_mod.session_features(load_tables(spark, folder)))
+
+
+def _scored(spark: SparkSession, folder: str):
+    data = pipeline.session_data(load_tables(spark, folder))
+    return data, isolation_forest.anomaly_scores(data.z)
+
+
+def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return _scored(spark, folder)[1]
+
+
+def anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return isolation_forest.anomaly_summary(_scored(spark, folder)[1])
+
+
+def top_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    data, scores = _scored(spark, folder)
+    return isolation_forest.top_anomalies(scores, data.features)
+
+
+def anomalies_by_practice(spark: SparkSession, folder: str) -> DataFrame:
+    data, scores = _scored(spark, folder)
+    return isolation_forest.anomalies_by_practice(scores, data.features)
+
+
+def anomaly_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return isolation_forest.anomaly_score_histogram(_scored(spark, folder)[1])
+
+
+def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
+    data = pipeline.session_data(load_tables(spark, folder))
+    return pca.pca_projection(data.scaled, features_mod.Z_FEATURES)
+
+
+def _classifier(spark: SparkSession, folder: str):
+    data = pipeline.session_data(load_tables(spark, folder))
+    return data, classifier.fit_classifier(data.features)
+
+
+def practice_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    data, clf = _classifier(spark, folder)
+    return classifier.predictions(clf, data.features)
+
+
+def classifier_cv_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return classifier.cv_scores(pipeline.session_data(load_tables(spark, folder)).features)
+
+
+def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
+    return classifier.feature_importances(spark, _classifier(spark, folder)[1])
+
+
+def tree_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return classifier.tree_rules(spark, _classifier(spark, folder)[1])
+
+
+def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    data, clf = _classifier(spark, folder)
+    return classifier.classification_report(classifier.predictions(clf, data.features))
+
+
+def _clusters(spark: SparkSession, folder: str):
+    data = pipeline.session_data(load_tables(spark, folder))
+    return data, kmeans.session_clusters(data.z)
+
+
+def session_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return _clusters(spark, folder)[1]
+
+
+def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    data, clusters = _clusters(spark, folder)
+    return kmeans.cluster_sizes(clusters, data.z)
+
+
+def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    data, clusters = _clusters(spark, folder)
+    return kmeans.cluster_profiles(clusters, data.features)
+
+
+def cluster_practice_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    data, clusters = _clusters(spark, folder)
+    return kmeans.cluster_practice_crosstab(clusters, data.features)
+
+
+def cluster_profiles_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    data, clusters = _clusters(spark, folder)
+    return kmeans.cluster_profiles_normalized(kmeans.cluster_profiles(clusters, data.features))
+
+
+def cost_trend_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.cost_trend_fit(load_tables(spark, folder))
+
+
+def cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.cost_forecast(load_tables(spark, folder))
+
+
+def forecast_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_summary(load_tables(spark, folder))
+
+
+def ml_run_all(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline.ml_run_all(load_tables(spark, folder))

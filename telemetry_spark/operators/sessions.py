@@ -62,7 +62,12 @@ def session_summary(t: Tables) -> DataFrame:
 
 
 def session_stats(t: Tables, f: Filters | None = None) -> DataFrame:
-    """Session summary plus duration, prompt count and tool counts, newest first.
+    """Session summary plus duration, prompt count and tool counts, newest first."""
+    return session_stats_rows(t, f).orderBy(F.desc("start_time"), "session_id")
+
+
+def session_stats_rows(t: Tables, f: Filters | None = None) -> DataFrame:
+    """The rows of :func:`session_stats` without the final sort.
 
     The date filter tests ``start_time`` only; totals still cover the whole
     session. User, practice and level filters test the session's user.
@@ -85,17 +90,17 @@ def session_stats(t: Tables, f: Filters | None = None) -> DataFrame:
         F.coalesce("prompt_count", F.lit(0)).cast("long").alias("prompt_count"),
         F.coalesce("tool_use_count", F.lit(0)).cast("long").alias("tool_use_count"),
         F.coalesce("tool_success_count", F.lit(0)).cast("long").alias("tool_success_count"),
-    ).orderBy(F.desc("start_time"), "session_id")
+    )
 
 
 def session_analysis(t: Tables, f: Filters | None = None) -> DataFrame:
     """Session stats plus cost per minute, tools per prompt and tool success rate."""
-    return session_stats(t, f).select(
+    return session_stats_rows(t, f).select(
         *STATS_COLUMNS,
         ratio("total_cost", "duration_minutes").alias("cost_per_minute"),
         ratio("tool_use_count", "prompt_count").alias("tools_per_prompt"),
         (F.lit(100.0) * ratio("tool_success_count", "tool_use_count")).alias("tool_success_rate"),
-    )
+    ).orderBy(F.desc("start_time"), "session_id")
 
 
 def avg_session_cost_by_level(t: Tables) -> DataFrame:

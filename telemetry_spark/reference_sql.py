@@ -7,6 +7,7 @@ written for DuckDB and are used by the tests to check the Spark jobs.
 
 from telemetry_spark import jobs
 from telemetry_spark.operators import activity, cost, errors, overview, sessions, tools, users
+from telemetry_spark.models import features, forecast
 from telemetry_spark.sources import ingest, staff
 
 REFERENCE_SQL = {
@@ -59,4 +60,11 @@ REFERENCE_SQL = {
     "employee_key_check": staff.EMPLOYEE_KEY_CHECK_SQL,
     "staff_directory_load": staff.STAFF_DIRECTORY_LOAD_SQL,
     "load_reconciliation": ingest.LOAD_RECONCILIATION_SQL,
+    "session_features": features.SESSION_FEATURES_SQL,
+    "standardize_features": features.STANDARDIZE_FEATURES_SQL,
+    "cost_trend_fit": forecast.COST_TREND_FIT_SQL,
+    "cost_forecast": forecast.COST_FORECAST_SQL,
 }
+
+# Jobs whose result has no defined row order; compare them as sets of rows.
+UNORDERED = {"session_features", "standardize_features", "session_summary", "staff_directory_load"}

@@ -3,7 +3,7 @@
 import pytest
 
 from telemetry_spark import jobs
-from telemetry_spark.reference_sql import REFERENCE_SQL
+from telemetry_spark.reference_sql import REFERENCE_SQL, UNORDERED
 from tests.compare import assert_same, run_sql
 
 
@@ -11,7 +11,7 @@ from tests.compare import assert_same, run_sql
 def test_matches_reference_sql(spark, sf001, name):
     actual = getattr(jobs, name)(spark, sf001).toPandas()
     expected = run_sql(sf001, REFERENCE_SQL[name])
-    assert_same(actual, expected)
+    assert_same(actual, expected, ordered=name not in UNORDERED, tol=1e-8)
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
@@ -24,4 +24,4 @@ def test_odd_rows(spark, odd, name):
             getattr(jobs, name)(spark, odd).collect()
         return
     actual = getattr(jobs, name)(spark, odd).toPandas()
-    assert_same(actual, run_sql(odd, sql))
+    assert_same(actual, run_sql(odd, sql), ordered=name not in UNORDERED, tol=1e-8)
