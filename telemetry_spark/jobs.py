@@ -22,6 +22,7 @@ from telemetry_spark.plans import adhoc
 from telemetry_spark.schemas import INGEST_REJECTS
 from telemetry_spark.session import shared_path, use_utc
 from telemetry_spark.sources import ingest, staff, telemetry
+from telemetry_spark.streaming import ingest as streams
 from telemetry_spark.tables import load_tables, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -437,3 +438,28 @@ def forecast_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def ml_run_all(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.ml_run_all(load_tables(spark, folder))
+
+
+# Streams over the raw lines; state and progress live in checkpoints below the shared folder.
+
+
+def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    base = shared_path(spark, "streams", _store_slug(folder), name)
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the raw lines into the fact tables; returns the decoded events written so far."""
+    out, ckpt = _stream_dirs(spark, folder, "ingest")
+    streams.stream_ingest(streams.read_lines_stream(spark, folder), out, ckpt)
+    return streams.read_stream_table(spark, out, "decoded_events", telemetry.DECODED_EVENT_COLUMNS)
+
+
+def stream_daily_cost_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, folder, "daily-cost-by-model")
+    return streams.stream_daily_cost_by_model(streams.read_lines_stream(spark, folder), out, ckpt)
+
+
+def stream_session_activity(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, folder, "session-activity")
+    return streams.stream_session_activity(streams.read_lines_stream(spark, folder), out, ckpt)
