@@ -242,8 +242,18 @@ def adhoc_sql(spark: SparkSession, folder: str, sql: str = adhoc.EXAMPLE_QUESTIO
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines, spread over the cores when the input has fewer splits than cores.
+
+    Decoding costs far more CPU than moving the raw text, so a drop that
+    arrives as a few large files is hash-partitioned by ``line_no`` first; a
+    large drop already has many more splits than cores and is read as is.
+    """
     use_utc(spark)
-    return read_table(spark, folder, "telemetry_lines")
+    lines = read_table(spark, folder, "telemetry_lines")
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores, "line_no")
+    return lines
 
 
 def _store_slug(folder: str) -> str:

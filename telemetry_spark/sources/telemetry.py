@@ -201,8 +201,25 @@ def decode(lines: DataFrame, body_prefix: str = BODY_PREFIX) -> DataFrame:
     is_object = (
         F.col("b").isNotNull() & F.col(f"b.{CORRUPT}").isNull() & F.rtrim(F.col("line")).endswith("}")
     )
-    marker = F.array(F.lit(None).cast(LOG_EVENT))
-    items = F.when(~is_object, marker).otherwise(F.concat(marker, F.coalesce("b.logEvents", F.array().cast(T.ArrayType(LOG_EVENT)))))
+    parsed_event = T.StructType(
+        [
+            T.StructField("id", T.StringType()),
+            T.StructField("message", T.StringType()),
+            T.StructField("m", MESSAGE_SCHEMA),
+        ]
+    )
+    # Each message is parsed inside the generator's input, so the exploded
+    # rows carry the parsed struct and no later projection parses it again.
+    events = F.transform(
+        F.coalesce("b.logEvents", F.array().cast(T.ArrayType(LOG_EVENT))),
+        lambda e: F.struct(
+            e["id"].alias("id"),
+            e["message"].alias("message"),
+            F.from_json(e["message"], MESSAGE_SCHEMA, JSON_OPTIONS).alias("m"),
+        ),
+    )
+    marker = F.array(F.lit(None).cast(parsed_event))
+    items = F.when(~is_object, marker).otherwise(F.concat(marker, events))
     batch_date = F.try_to_date(
         F.format_string("%04d-%02d-%02d", *[F.col(f"b.{k}").try_cast("int") for k in ("year", "month", "day")]),
         "yyyy-MM-dd",
@@ -225,7 +242,7 @@ def decode(lines: DataFrame, body_prefix: str = BODY_PREFIX) -> DataFrame:
         F.when(F.col("_pos") > 0, (F.col("_pos") - 1).cast("int")).alias("event_index"),
         F.col("ev.id").alias("_id"),
         F.col("ev.message").alias("_message"),
-        F.from_json(F.col("ev.message"), MESSAGE_SCHEMA, JSON_OPTIONS).alias("m"),
+        F.col("ev.m").alias("m"),
     )
     a, m = F.col("m.attributes"), F.col("m")
     msg = F.col("_message")
