@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_spark.functions.exprs import exact_sum, minutes_1dp, ratio
+from telemetry_spark.functions.exprs import minutes_1dp, money_sum, ratio
 from telemetry_spark.functions.filters import SCOPES, Filters, date_bounds, select_employees
 from telemetry_spark.tables import Tables
 
@@ -40,25 +40,35 @@ def session_summary(t: Tables) -> DataFrame:
     Requests of users without a directory row are dropped first. A session
     with several users is attributed to the user of its earliest request, ties
     going to the lowest email.
+
+    Two aggregation levels keep every pass over the requests a hash
+    aggregation with fixed-width buffers: requests are first reduced per
+    (session, user), and only those few rows per session are compared to pick
+    the session's user; the user's attributes are joined last.
     """
     emp = t.employees.select(F.col("email").alias("user_email"), "practice", "level", "location")
-    joined = t.api_requests.join(emp, "user_email", "inner")
-    first = F.min(F.struct("timestamp", "user_email", "practice", "level", "location")).alias("_first")
-    g = joined.groupBy("session_id").agg(
-        first,
-        F.min("timestamp").alias("start_time"),
-        F.max("timestamp").alias("end_time"),
-        F.count(F.lit(1)).alias("api_call_count"),
-        exact_sum("cost_usd").alias("total_cost"),
-        F.sum("input_tokens").alias("total_input_tokens"),
-        F.sum("output_tokens").alias("total_output_tokens"),
-        F.sum("cache_read_tokens").alias("total_cache_read_tokens"),
+    known = t.api_requests.join(emp.select("user_email"), "user_email", "left_semi")
+    per_user = known.groupBy("session_id", "user_email").agg(
+        F.min("timestamp").alias("_first"),
+        F.max("timestamp").alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+        money_sum("cost_usd").alias("_cost"),
+        F.sum("input_tokens").alias("_in"),
+        F.sum("output_tokens").alias("_out"),
+        F.sum("cache_read_tokens").alias("_cache"),
     )
-    return g.select(
-        "session_id",
-        *[F.col(f"_first.{c}").alias(c) for c in ("user_email", "practice", "level", "location")],
-        *SUMMARY_COLUMNS[5:],
+    g = per_user.groupBy("session_id").agg(
+        F.min(F.struct("_first", "user_email")).alias("_who"),
+        F.min("_first").alias("start_time"),
+        F.max("_last").alias("end_time"),
+        F.sum("_n").alias("api_call_count"),
+        F.sum("_cost").cast("double").alias("total_cost"),
+        F.sum("_in").alias("total_input_tokens"),
+        F.sum("_out").alias("total_output_tokens"),
+        F.sum("_cache").alias("total_cache_read_tokens"),
     )
+    g = g.select(F.col("_who.user_email").alias("user_email"), *[c for c in g.columns if c != "_who"])
+    return g.join(emp, "user_email", "inner").select(*SUMMARY_COLUMNS)
 
 
 def session_stats(t: Tables, f: Filters | None = None) -> DataFrame:
