@@ -43,12 +43,12 @@ def session_summary(t: Tables) -> DataFrame:
 
     Two aggregation levels keep every pass over the requests a hash
     aggregation with fixed-width buffers: requests are first reduced per
-    (session, user), and only those few rows per session are compared to pick
-    the session's user; the user's attributes are joined last.
+    (session, user), users without a directory row are dropped from those
+    rows, and only the few rows left per session are compared to pick the
+    session's user; the user's attributes are joined last.
     """
     emp = t.employees.select(F.col("email").alias("user_email"), "practice", "level", "location")
-    known = t.api_requests.join(emp.select("user_email"), "user_email", "left_semi")
-    per_user = known.groupBy("session_id", "user_email").agg(
+    per_user = t.api_requests.groupBy("session_id", "user_email").agg(
         F.min("timestamp").alias("_first"),
         F.max("timestamp").alias("_last"),
         F.count(F.lit(1)).alias("_n"),
@@ -57,6 +57,10 @@ def session_summary(t: Tables) -> DataFrame:
         F.sum("output_tokens").alias("_out"),
         F.sum("cache_read_tokens").alias("_cache"),
     )
+    # Dropping unknown users after the first aggregation gives the same rows,
+    # and the join then sees one row per (session, user) instead of requests,
+    # so a heavy user can never skew it.
+    per_user = per_user.join(emp.select("user_email"), "user_email", "left_semi")
     g = per_user.groupBy("session_id").agg(
         F.min(F.struct("_first", "user_email")).alias("_who"),
         F.min("_first").alias("start_time"),
