@@ -56,3 +56,27 @@ def test_fact_rows_match_brute_force(spark, sf001, table):
     want = Counter(tuple(r.get(c) for c in cols) for r in ok if r["event_type"] == TABLE_EVENT_TYPE[table])
     got = Counter(tuple(r[c] for c in cols) for r in rows)
     assert got == want
+
+
+def test_drop_partition_impact_matches_brute_force(spark, sf001):
+    import datetime as dt
+    import json
+
+    lines = spark.read.schema(TELEMETRY_LINES).parquet(f"{sf001}/telemetry_lines.parquet")
+    want = Counter()
+    for r in lines.collect():
+        _, ok, _ = decode_line(r["line_no"], r["line"])
+        if not ok:
+            continue
+        batch = json.loads(r["line"])
+        try:
+            day = dt.date(int(batch["year"]), int(batch["month"]), int(batch["day"]))
+        except (KeyError, TypeError, ValueError):
+            day = None
+        for e in ok:
+            want[(e["event_date"], day)] += 1
+    got = telemetry.drop_partition_impact(telemetry.decode(lines)).collect()
+    assert {(r["event_date"], r["batch_date"]): r["event_count"] for r in got} == dict(want)
+    for r in got:
+        if r["batch_date"] is not None:
+            assert r["days_late"] == (r["batch_date"] - r["event_date"]).days
