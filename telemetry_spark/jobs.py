@@ -169,6 +169,14 @@ def error_rate_by_model(spark: SparkSession, folder: str) -> DataFrame:
     return errors.error_rate_by_model(load_tables(spark, folder))
 
 
+def error_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return errors.error_rate_trend(load_tables(spark, folder))
+
+
+def retry_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return errors.retry_distribution(load_tables(spark, folder))
+
+
 def user_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return users.user_rankings(load_tables(spark, folder))
 

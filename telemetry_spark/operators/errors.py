@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetry_spark.functions.exprs import error_category, ratio, severity
+from telemetry_spark.functions.exprs import error_category, ratio, severity, share_pct
 from telemetry_spark.functions.filters import SCOPES, Filters, restrict
 from telemetry_spark.operators.overview import fold_rows
 from telemetry_spark.tables import Tables
@@ -112,6 +112,29 @@ def error_rate_by_model(t: Tables) -> DataFrame:
     )
 
 
+def error_rate_trend(t: Tables) -> DataFrame:
+    """Daily requests, errors and errors per request, for every date with a request or an error.
+
+    Both tables are reduced to one row per day before the (day-bounded) outer join.
+    """
+    req = t.api_requests.groupBy(F.col("event_date").alias("date")).agg(F.count(F.lit(1)).alias("request_count"))
+    err = t.api_errors.groupBy(F.col("event_date").alias("date")).agg(F.count(F.lit(1)).alias("error_count"))
+    j = req.join(err, "date", "full_outer")
+    return j.select(
+        "date",
+        F.coalesce("request_count", F.lit(0)).cast("long").alias("request_count"),
+        F.coalesce("error_count", F.lit(0)).cast("long").alias("error_count"),
+    ).withColumn("error_rate", ratio("error_count", "request_count")).orderBy("date")
+
+
+def retry_distribution(t: Tables) -> DataFrame:
+    """Errors per retry attempt number, with each attempt's share of all errors."""
+    g = t.api_errors.groupBy("attempt").agg(F.count(F.lit(1)).alias("error_count"))
+    return g.withColumn("share_pct", share_pct("error_count", F.sum("error_count").over(Window.partitionBy()))).orderBy(
+        "attempt"
+    )
+
+
 _CATEGORY_SQL = """CASE WHEN starts_with(status_code, '4') THEN 'Client Error'
   WHEN starts_with(status_code, '5') THEN 'Server Error'
   WHEN status_code = 'timeout' THEN 'Timeout' ELSE 'Other' END"""
@@ -167,3 +190,18 @@ SELECT r.model, r.request_count, COALESCE(e.error_count, 0) AS error_count,
        COALESCE(e.error_count, 0) / r.request_count AS error_rate
 FROM r LEFT JOIN e ON r.model = e.model ORDER BY error_rate DESC, model
 """
+
+
+ERROR_RATE_TREND_SQL = """
+WITH r AS (SELECT event_date AS date, COUNT(*) AS n FROM api_requests GROUP BY 1),
+e AS (SELECT event_date AS date, COUNT(*) AS n FROM api_errors GROUP BY 1)
+SELECT COALESCE(r.date, e.date) AS date, COALESCE(r.n, 0) AS request_count, COALESCE(e.n, 0) AS error_count,
+       CASE WHEN COALESCE(r.n, 0) > 0 THEN COALESCE(e.n, 0) / r.n ELSE 0.0 END AS error_rate
+FROM r FULL OUTER JOIN e ON r.date = e.date ORDER BY date
+"""
+
+RETRY_DISTRIBUTION_SQL = """
+WITH g AS (SELECT attempt, COUNT(*) AS error_count FROM api_errors GROUP BY attempt)
+SELECT attempt, error_count, round_even(CAST(error_count AS DOUBLE) / SUM(error_count) OVER () * 100, 1) AS share_pct
+FROM g ORDER BY attempt
+"""

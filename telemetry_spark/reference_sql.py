@@ -57,6 +57,8 @@ REFERENCE_SQL = {
     "avg_session_cost_by_practice": sessions.AVG_SESSION_COST_BY_PRACTICE_SQL,
     "hourly_activity": activity.HOURLY_ACTIVITY_SQL,
     "activity_heatmap": activity.ACTIVITY_HEATMAP_SQL,
+    "error_rate_trend": errors.ERROR_RATE_TREND_SQL,
+    "retry_distribution": errors.RETRY_DISTRIBUTION_SQL,
     "employee_key_check": staff.EMPLOYEE_KEY_CHECK_SQL,
     "staff_directory_load": staff.STAFF_DIRECTORY_LOAD_SQL,
     "load_reconciliation": ingest.LOAD_RECONCILIATION_SQL,
