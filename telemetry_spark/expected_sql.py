@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose result SQL can state, for cross-checking.
+"""SQL stating the expected result of the jobs whose result SQL can express.
 
 Each entry is plain SQL over the stored tables registered as views under
 their names (``api_requests``, ..., ``staff_directory``). The statements are
@@ -10,7 +10,7 @@ from telemetry_spark.operators import activity, cost, errors, overview, sessions
 from telemetry_spark.models import features, forecast
 from telemetry_spark.sources import ingest, staff
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "overview_stats": overview.OVERVIEW_STATS_SQL,
     "kpi_cards": overview.KPI_CARDS_SQL,
     "quick_stats": overview.QUICK_STATS_SQL,

@@ -245,7 +245,7 @@ WHERE email IS NOT NULL AND full_name IS NOT NULL AND practice IS NOT NULL
 
 
 def filtered_overview_sql(practice: str, date_from: str, date_to: str) -> str:
-    """Reference SQL of :func:`filtered_overview` for literal parameters."""
+    """Expected SQL of :func:`filtered_overview` for literal parameters."""
     p = practice.replace("'", "''")
     rng = f"event_date BETWEEN DATE '{date_from}' AND DATE '{date_to}'"
     return f"""
