@@ -264,11 +264,16 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines
 
 
+# Version of the layout of written outputs; a new layout gets new folders, so
+# checkpoints and manifests written by an older layout are never resumed.
+OUTPUT_LAYOUT = 2
+
+
 def _store_slug(folder: str) -> str:
     """A stable folder name for outputs derived from the store in ``folder``."""
     name = folder.rstrip("/").rsplit("/", 1)[-1] or "store"
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
-    return f"{name}-{digest}"
+    return f"{name}-{digest}-v{OUTPUT_LAYOUT}"
 
 
 def staff_directory_load(spark: SparkSession, folder: str) -> DataFrame:
