@@ -42,7 +42,7 @@ def _route() -> F.Column:
     )
 
 
-def stage_decoded(lines: DataFrame, path: str, extra_partitions: tuple[str, ...] = ()) -> DataFrame:
+def stage_decoded(lines: DataFrame, path: str) -> DataFrame:
     """Decodes ``lines`` once and writes the decoded frame partitioned by route.
 
     Returns the staged table; reading one route back touches only its folder.
@@ -51,7 +51,7 @@ def stage_decoded(lines: DataFrame, path: str, extra_partitions: tuple[str, ...]
     (
         decoded.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy(*extra_partitions, "route")
+        .partitionBy("route")
         .parquet(path)
     )
     return lines.sparkSession.read.parquet(path)
@@ -202,10 +202,15 @@ def append_drop(lines: DataFrame, store_dir: str) -> list[str]:
         .partitionBy("source_file")
         .parquet(table_path(store_dir, "ingest_rejects"))
     )
+    _record_applied(spark, store_dir, pending)
+    return pending
+
+
+def _record_applied(spark: SparkSession, store_dir: str, files: list[str]) -> None:
+    """Adds the files to the store's manifest, after all their rows are written."""
     applied_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    manifest = spark.createDataFrame([(f, applied_at) for f in pending], "file_name string, applied_at timestamp")
+    manifest = spark.createDataFrame([(f, applied_at) for f in files], "file_name string, applied_at timestamp")
     manifest.write.mode("append").parquet(table_path(store_dir, MANIFEST))
-    return pending
 
 
 def appended_rows(spark: SparkSession, store_dir: str, table: str) -> DataFrame:

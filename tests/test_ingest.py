@@ -95,3 +95,21 @@ def test_incremental_append_resumes_after_a_partial_run(spark, sf001, tmp_path):
     want, _ = _brute_counts(lines)
     for t in FACT_TABLES:
         assert ingest.appended_rows(spark, store, t).count() == want[TYPE_OF[t]]
+
+
+def test_incremental_append_survives_a_crash_before_the_manifest(spark, sf001, tmp_path, monkeypatch):
+    """Rows written but not yet recorded are rewritten, not duplicated, by the next run."""
+    store = str(tmp_path / "increments")
+    lines = _read(spark, sf001, "telemetry_lines")
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("stopped before the manifest was written")
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "_record_applied", crash)
+        with pytest.raises(RuntimeError):
+            ingest.append_drop(lines, store)
+    assert ingest.append_drop(lines, store)
+    want, _ = _brute_counts(lines)
+    for t in FACT_TABLES:
+        assert ingest.appended_rows(spark, store, t).count() == want[TYPE_OF[t]]
