@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telemetry_spark.operators.sessions import session_summary
 from telemetry_spark.schemas import FACT_SCHEMAS, INGEST_REJECTS, TABLE_EVENT_TYPE
@@ -149,14 +151,21 @@ def written_store(spark: SparkSession, out_dir: str) -> Tables:
     return Tables(**facts, staff_directory=employees, _employees=employees)
 
 
-def _applied_files(spark: SparkSession, store_dir: str) -> set[str]:
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` when nothing was written there yet."""
     try:
-        rows = spark.read.parquet(table_path(store_dir, MANIFEST)).select("file_name").distinct().collect()
-    except Exception as err:  # a store without a manifest has applied nothing yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return set()
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
         raise
-    return {r["file_name"] for r in rows}
+
+
+def _applied_files(spark: SparkSession, store_dir: str) -> set[str]:
+    manifest = _read_if_present(spark, table_path(store_dir, MANIFEST))
+    if manifest is None:
+        return set()
+    return {r["file_name"] for r in manifest.select("file_name").distinct().collect()}
 
 
 def append_drop(lines: DataFrame, store_dir: str) -> list[str]:
@@ -216,13 +225,10 @@ def _record_applied(spark: SparkSession, store_dir: str, files: list[str]) -> No
 def appended_rows(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
     """Rows appended to one fact table of the store, with their ``source_file``."""
     schema = FACT_SCHEMAS[table]
-    path = table_path(store_dir, table)
-    try:
-        df = spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema.add("source_file", "string"))
-        raise
+    df = _read_if_present(spark, table_path(store_dir, table))
+    if df is None:
+        empty = T.StructType(schema.fields + [T.StructField("source_file", T.StringType())])
+        return spark.createDataFrame([], empty)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], "source_file")
 
 
