@@ -89,6 +89,8 @@ MONEY_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 CORRUPT = "_corrupt"
+# Text that ends an object: a closing brace followed only by JSON white space.
+CLOSES_OBJECT = r"\}[ \t\r\n]*$"
 JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
@@ -198,9 +200,7 @@ def decode(lines: DataFrame, body_prefix: str = BODY_PREFIX) -> DataFrame:
     use_utc(lines.sparkSession)
     b = F.from_json("line", BATCH_SCHEMA, JSON_OPTIONS)
     parsed = lines.select("line_no", "file_name", "line", b.alias("b"))
-    is_object = (
-        F.col("b").isNotNull() & F.col(f"b.{CORRUPT}").isNull() & F.rtrim(F.col("line")).endswith("}")
-    )
+    is_object = F.col("b").isNotNull() & F.col(f"b.{CORRUPT}").isNull() & F.col("line").rlike(CLOSES_OBJECT)
     parsed_event = T.StructType(
         [
             T.StructField("id", T.StringType()),
@@ -256,7 +256,7 @@ def decode(lines: DataFrame, body_prefix: str = BODY_PREFIX) -> DataFrame:
 
     checks: list[tuple[Column, str]] = [
         (msg.isNull(), "message missing"),
-        (m.isNull() | m[CORRUPT].isNotNull() | ~F.rtrim(msg).endswith("}"), "message is not a JSON object"),
+        (m.isNull() | m[CORRUPT].isNotNull() | ~msg.rlike(CLOSES_OBJECT), "message is not a JSON object"),
         (event_type.isNull(), "unknown body"),
     ]
     for key in COMMON_ATTRIBUTES:

@@ -80,3 +80,24 @@ def test_drop_partition_impact_matches_brute_force(spark, sf001):
     for r in got:
         if r["batch_date"] is not None:
             assert r["days_late"] == (r["batch_date"] - r["event_date"]).days
+
+
+def test_odd_line_shapes(spark):
+    # made-up raw lines for the test: trailing white space, trailing junk, wrong JSON shapes
+    good = '{"logEvents": []}'
+    rows = [
+        (1, "f", good + " \t\r"),
+        (2, "f", good + " junk"),
+        (3, "f", "[" + good + "]"),
+        (4, "f", "{'logEvents': []}"),
+        (5, "f", '{"logEvents": [{"id": "x", "message": "{\\"body\\": 1} \\t"}]}'),
+        (6, "f", '{"logEvents": [{"id": "y", "message": "{} extra"}]}'),
+    ]
+    lines = spark.createDataFrame(rows, TELEMETRY_LINES)
+    decoded = telemetry.decode(lines)
+    counts = {r["item"]: r["count"] for r in telemetry.ingest_counts(decoded).collect()}
+    brute = [decode_line(n, text) for n, _, text in rows]
+    assert counts["batches"] == sum(b for b, _, _ in brute)
+    got = sorted((r["line_no"], r["event_index"]) for r in telemetry.ingest_rejects(decoded).collect())
+    want = sorted(x for _, _, bad in brute for x in bad)
+    assert got == want
