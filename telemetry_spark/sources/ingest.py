@@ -49,7 +49,7 @@ def stage_decoded(lines: DataFrame, path: str) -> DataFrame:
 
     Returns the staged table; reading one route back touches only its folder.
     """
-    decoded = telemetry.decode(lines).withColumn("route", _route())
+    decoded = telemetry.decode(lines).withColumn("route", _route()).hint("rebalance", "route")
     (
         decoded.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -75,9 +75,16 @@ def staged_rejects(staged: DataFrame) -> DataFrame:
 
 
 def write_fact(df: DataFrame, path: str) -> None:
-    """Replaces a fact table, partitioned by ``event_date``."""
+    """Replaces a fact table, partitioned by ``event_date``.
+
+    The rows are rebalanced on ``event_date`` first: adaptive execution then
+    gives each date output tasks of the advisory size (splitting a heavy date
+    across several), so a date gets a few large files instead of one small file
+    per input split.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "event_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("event_date")
         .parquet(path)
@@ -195,7 +202,7 @@ def append_drop(lines: DataFrame, store_dir: str) -> list[str]:
     for table in FACT_TABLES:
         rows = staged.filter(F.col("route") == F.lit(TABLE_EVENT_TYPE[table])).select(
             *[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMAS[table].fields], "source_file"
-        )
+        ).hint("rebalance", "event_date", "source_file")
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
