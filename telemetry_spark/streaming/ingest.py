@@ -58,7 +58,7 @@ def stream_ingest(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
         decoded = batch.persist()
         try:
             for table in FACT_TABLES:
-                rows = telemetry.fact_rows(decoded, table)
+                rows = telemetry.fact_rows(decoded, table).hint("rebalance", "event_date")
                 _write_batch_part(rows, table_path(out_dir, table), batch_id, ("event_date",))
             _write_batch_part(telemetry.decoded_events(decoded), table_path(out_dir, "decoded_events"), batch_id)
             _write_batch_part(telemetry.ingest_rejects(decoded), table_path(out_dir, "ingest_rejects"), batch_id)
