@@ -34,210 +34,262 @@ REPORT_DATE_TO = "2026-11-14"
 
 
 def overview_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline totals over requests and the four other event tables."""
     return overview.overview_stats(load_tables(spark, folder))
 
 
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Overview plus cache hit ratio, token efficiency, tokens per request and error rate in percent."""
     return overview.kpi_cards(load_tables(spark, folder))
 
 
 def quick_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten KPI values in long form ``(position, metric, value)``."""
     return overview.quick_stats(load_tables(spark, folder))
 
 
 def filtered_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Overview for one practice and an inclusive date range."""
     return overview.filtered_overview(load_tables(spark, folder), REPORT_PRACTICE, REPORT_DATE_FROM, REPORT_DATE_TO)
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Values offered for each filter, as ``(field, value)`` rows."""
     return overview.filter_options(load_tables(spark, folder))
 
 
 def daily_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily request cost, count and token sums; days without requests are absent."""
     return cost.daily_trends(load_tables(spark, folder))
 
 
 def token_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily trends plus the day's cache hit ratio and output-to-input efficiency."""
     return cost.token_analysis(load_tables(spark, folder))
 
 
 def avg_daily_cache_hit(spark: SparkSession, folder: str) -> DataFrame:
+    """Unweighted mean of the daily cache hit ratios (one weight per day)."""
     return cost.avg_daily_cache_hit(load_tables(spark, folder))
 
 
 def cost_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost, requests, mean cost and share of total cost per model, costliest first."""
     return cost.cost_by_model(load_tables(spark, folder))
 
 
 def cost_by_practice(spark: SparkSession, folder: str) -> DataFrame:
+    """Which team spent the most: cost, active users, requests, cost per request and share."""
     return cost.cost_by_practice(load_tables(spark, folder))
 
 
 def cost_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost, active users, cost per user, requests and share per seniority level."""
     return cost.cost_by_level(load_tables(spark, folder))
 
 
 def model_usage_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and cost per UTC date and model."""
     return cost.model_usage_over_time(load_tables(spark, folder))
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-model cost figures plus mean requests over the days the model was used."""
     return cost.model_comparison(load_tables(spark, folder))
 
 
 def practice_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost and request count per practice in long form, for a grouped bar chart."""
     return cost.practice_comparison(load_tables(spark, folder))
 
 
 def cache_hit_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Cache hit ratio per model."""
     return cost.cache_hit_by_model(load_tables(spark, folder))
 
 
 def cost_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily trends with 7-row trailing means and the running cost."""
     return cost.cost_trend(load_tables(spark, folder))
 
 
 def week_over_week(spark: SparkSession, folder: str) -> DataFrame:
+    """The last 7 active days against the 7 before; all zero with fewer than 14 days."""
     return cost.week_over_week(load_tables(spark, folder))
 
 
 def recent_daily_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily trends for the ``days`` calendar days ending at the latest request date."""
     return cost.recent_daily_cost(load_tables(spark, folder))
 
 
 def tool_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Uses, mean duration, successes, failures and success rate per tool."""
     return tools.tool_usage(load_tables(spark, folder))
 
 
 def tool_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Tool usage with usage share, a reliability score and a reliability rank."""
     return tools.tool_performance(load_tables(spark, folder))
 
 
 def tool_decisions_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Permission decisions per (tool, decision, source), most frequent first."""
     return tools.tool_decisions_summary(load_tables(spark, folder))
 
 
 def decision_source_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Decisions per decision source."""
     return tools.decision_source_totals(load_tables(spark, folder))
 
 
 def top_tool_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The decision breakdown of the ``k`` tools with the most decisions."""
     return tools.top_tool_decisions(load_tables(spark, folder))
 
 
 def top_tools_by_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` most used tools."""
     return tools.top_tools_by_usage(load_tables(spark, folder))
 
 
 def top_tools_by_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """The tools ranked 1..k by reliability."""
     return tools.top_tools_by_reliability(load_tables(spark, folder))
 
 
 def decision_automation_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of decisions made by configuration (``automatic``) versus by a person."""
     return tools.decision_automation_share(load_tables(spark, folder))
 
 
 def error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors per (message, status code, model) with mean duration and mean attempt."""
     return errors.error_breakdown(load_tables(spark, folder))
 
 
 def error_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Error breakdown plus a category from the status code and a severity from mean attempts."""
     return errors.error_analysis(load_tables(spark, folder))
 
 
 def error_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Error count, error rate, distinct messages and the unweighted mean of group attempts."""
     return errors.error_kpis(load_tables(spark, folder))
 
 
 def errors_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors per message, with the message cut to ``width`` characters plus ``...``."""
     return errors.errors_by_type(load_tables(spark, folder))
 
 
 def errors_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors per category (client, server, timeout, other)."""
     return errors.errors_by_category(load_tables(spark, folder))
 
 
 def errors_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors per status code text."""
     return errors.errors_by_status(load_tables(spark, folder))
 
 
 def errors_by_model_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors per model and category."""
     return errors.errors_by_model_category(load_tables(spark, folder))
 
 
 def error_rate_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors per request for each model that has requests."""
     return errors.error_rate_by_model(load_tables(spark, folder))
 
 
 def error_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily requests, errors and errors per request, for every date with a request or an error."""
     return errors.error_rate_trend(load_tables(spark, folder))
 
 
 def retry_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors per retry attempt number, with each attempt's share of all errors."""
     return errors.retry_distribution(load_tables(spark, folder))
 
 
 def user_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user cost, sessions, requests and tokens with directory attributes, costliest first."""
     return users.user_rankings(load_tables(spark, folder))
 
 
 def user_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """User rankings plus output tokens per dollar and tokens per session."""
     return users.user_performance(load_tables(spark, folder))
 
 
 def top_users_by_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` costliest users."""
     return users.top_users_by_cost(load_tables(spark, folder))
 
 
 def top_users_by_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` users with the most output tokens per dollar."""
     return users.top_users_by_efficiency(load_tables(spark, folder))
 
 
 def sessions_per_user_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users have how many sessions, in equal-width bins."""
     return users.sessions_per_user_histogram(load_tables(spark, folder))
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per session of directory users: who, team, start, end, calls, cost and tokens."""
     return sessions.session_summary(load_tables(spark, folder))
 
 
 def session_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Session summary plus duration, prompt count and tool counts, newest first."""
     return sessions.session_stats(load_tables(spark, folder))
 
 
 def session_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Session stats plus cost per minute, tools per prompt and tool success rate."""
     return sessions.session_analysis(load_tables(spark, folder))
 
 
 def avg_session_cost_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean session cost per seniority level."""
     return sessions.avg_session_cost_by_level(load_tables(spark, folder))
 
 
 def avg_session_cost_by_practice(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean session cost for each chosen practice (all practices by default)."""
     return sessions.avg_session_cost_by_practice(load_tables(spark, folder))
 
 
 def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per UTC weekday (0 = Sunday) and hour; only cells with requests."""
     return activity.hourly_activity(load_tables(spark, folder))
 
 
 def activity_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday by hour matrix of request counts, Monday first; empty cells are 0."""
     return activity.activity_heatmap(load_tables(spark, folder))
 
 
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct users per event date across all five fact tables."""
     return approx.approx_daily_active_users(load_tables(spark, folder))
 
 
 def approx_tool_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile tool duration per tool."""
     return approx.approx_tool_duration_quantiles(load_tables(spark, folder))
 
 
 def approx_distinct_sessions_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct sessions and users per model, with exact request counts."""
     return approx.approx_distinct_sessions_by_model(load_tables(spark, folder))
 
 
 def summary_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline KPIs, cost by model, cost by practice and the ten most used tools."""
     return report.summary_report(load_tables(spark, folder))
 
 
@@ -284,18 +336,22 @@ def staff_directory_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def employee_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails on two or more complete rows (exact text), with their number of rows."""
     return staff.employee_key_check(read_table(spark, folder, "staff_directory"))
 
 
 def decoded_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per accepted event: ids, type and the common columns."""
     return telemetry.decoded_events(telemetry.decode(_lines(spark, folder)))
 
 
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed batches, accepted events per type (0 when none) and rejected items."""
     return telemetry.ingest_counts(telemetry.decode(_lines(spark, folder)))
 
 
 def drop_partition_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted events per (event date, batch date), with how many days late they arrived."""
     return telemetry.drop_partition_impact(telemetry.decode(_lines(spark, folder)))
 
 
@@ -313,22 +369,27 @@ def _load_fact(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def api_requests_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Decodes the raw lines into the ``api_requests`` fact table, written partitioned by event date."""
     return _load_fact(spark, folder, "api_requests")
 
 
 def tool_decisions_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Decodes the raw lines into the ``tool_decisions`` fact table, written partitioned by event date."""
     return _load_fact(spark, folder, "tool_decisions")
 
 
 def tool_results_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Decodes the raw lines into the ``tool_results`` fact table, written partitioned by event date."""
     return _load_fact(spark, folder, "tool_results")
 
 
 def user_prompts_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Decodes the raw lines into the ``user_prompts`` fact table, written partitioned by event date."""
     return _load_fact(spark, folder, "user_prompts")
 
 
 def api_errors_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Decodes the raw lines into the ``api_errors`` fact table, written partitioned by event date."""
     return _load_fact(spark, folder, "api_errors")
 
 
@@ -339,6 +400,7 @@ def telemetry_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts per table, their total over the facts, and sessions with their cost."""
     return ingest.load_reconciliation(load_tables(spark, folder))
 
 
@@ -352,10 +414,12 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_features(spark: SparkSession, folder: str) -> DataFrame:
+    """``session_id``, ``practice`` and the twelve features as doubles, nulls as 0."""
     return features_mod.session_features(load_tables(spark, folder))
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """``session_id`` and the z-score of each feature (population deviation)."""
     return features_mod.standardize_features(features_mod.session_features(load_tables(spark, folder)))
 
 
@@ -365,28 +429,34 @@ def _scored(spark: SparkSession, folder: str):
 
 
 def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Isolation-forest anomaly score, label and flag for every session."""
     return _scored(spark, folder)[1]
 
 
 def anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions scored, sessions flagged, their ratio and the contamination used."""
     return isolation_forest.anomaly_summary(_scored(spark, folder)[1])
 
 
 def top_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` flagged sessions with the lowest scores, most anomalous first, with their features."""
     data, scores = _scored(spark, folder)
     return isolation_forest.top_anomalies(scores, data.features)
 
 
 def anomalies_by_practice(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged sessions per practice, with the practice's session count, most flagged first."""
     data, scores = _scored(spark, folder)
     return isolation_forest.anomalies_by_practice(scores, data.features)
 
 
 def anomaly_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per equal-width score bin and status (``Anomaly`` or ``Normal``), empty cells included."""
     return isolation_forest.anomaly_score_histogram(_scored(spark, folder)[1])
 
 
 def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """``session_id``, ``pc1``, ``pc2``, ``practice`` and ``total_cost`` per session."""
     data = pipeline.session_data(load_tables(spark, folder))
     return pca.pca_projection(data.scaled, features_mod.Z_FEATURES)
 
@@ -397,23 +467,28 @@ def _classifier(spark: SparkSession, folder: str):
 
 
 def practice_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """``session_id``, true ``practice`` and ``predicted_practice`` for every session."""
     data, clf = _classifier(spark, folder)
     return classifier.predictions(clf, data.features)
 
 
 def classifier_cv_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of each of ``folds`` folds; fold membership is a seeded hash of the session id."""
     return classifier.cv_scores(pipeline.session_data(load_tables(spark, folder)).features)
 
 
 def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """``(feature, importance)`` for all twelve features, most important first."""
     return classifier.feature_importances(spark, _classifier(spark, folder)[1])
 
 
 def tree_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted tree as readable if-then lines, with feature and practice names."""
     return classifier.tree_rules(spark, _classifier(spark, folder)[1])
 
 
 def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall, F1 and support per practice, plus accuracy, macro and weighted means."""
     data, clf = _classifier(spark, folder)
     return classifier.classification_report(classifier.predictions(clf, data.features))
 
@@ -424,42 +499,51 @@ def _clusters(spark: SparkSession, folder: str):
 
 
 def session_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means cluster of every session (four clusters, best of ten starts)."""
     return _clusters(spark, folder)[1]
 
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per cluster and the inertia around the clusters' mean vectors."""
     data, clusters = _clusters(spark, folder)
     return kmeans.cluster_sizes(clusters, data.z)
 
 
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of each unscaled feature per cluster, rounded half to even to 2 places."""
     data, clusters = _clusters(spark, folder)
     return kmeans.cluster_profiles(clusters, data.features)
 
 
 def cluster_practice_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per (cluster, practice), including empty combinations as 0."""
     data, clusters = _clusters(spark, folder)
     return kmeans.cluster_practice_crosstab(clusters, data.features)
 
 
 def cluster_profiles_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rounded cluster mean rescaled to [0, 1) across clusters, per feature."""
     data, clusters = _clusters(spark, folder)
     return kmeans.cluster_profiles_normalized(kmeans.cluster_profiles(clusters, data.features))
 
 
 def cost_trend_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily cost with its day number and the least-squares fitted value."""
     return forecast.cost_trend_fit(load_tables(spark, folder))
 
 
 def cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted cost for each of the next ``days_ahead`` calendar days; not clamped at 0."""
     return forecast.cost_forecast(load_tables(spark, folder))
 
 
 def forecast_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit quality, slope, mean daily cost, total forecast and trend direction (one row)."""
     return forecast.forecast_summary(load_tables(spark, folder))
 
 
 def ml_run_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs anomaly detection, practice classification, clustering and the cost forecast."""
     return pipeline.ml_run_all(load_tables(spark, folder))
 
 
@@ -479,10 +563,12 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_cost_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the daily cost aggregate over the available input and returns its current state."""
     out, ckpt = _stream_dirs(spark, folder, "daily-cost-by-model")
     return streams.stream_daily_cost_by_model(streams.read_lines_stream(spark, folder), out, ckpt)
 
 
 def stream_session_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the per-session aggregate over the available input and returns its current state."""
     out, ckpt = _stream_dirs(spark, folder, "session-activity")
     return streams.stream_session_activity(streams.read_lines_stream(spark, folder), out, ckpt)
