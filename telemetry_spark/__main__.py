@@ -1,6 +1,7 @@
 """Command line: run one job on a store and print its first rows.
 
     python -m telemetry_spark JOB STORE_FOLDER [--rows N] [--checkpoint-dir DIR] [--output DIR]
+        [--date-from D] [--date-to D] [--user-email E] [--practice P] [--level L] [--model M] [--tool-name T]
 
 ``--output`` writes the full result as Parquet instead of printing it.
 ``--checkpoint-dir`` names the shared folder for checkpoints and written
@@ -15,6 +16,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from telemetry_spark import jobs
+from telemetry_spark.functions.filters import Filters
 
 
 def job_names() -> list[str]:
@@ -32,11 +34,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rows", type=int, default=20)
     parser.add_argument("--checkpoint-dir")
     parser.add_argument("--output")
+    for flag in ("date-from", "date-to", "user-email", "practice", "level", "model", "tool-name"):
+        parser.add_argument(f"--{flag}", help="filter, for jobs whose metric honours it")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"telemetry-{args.job}").getOrCreate()
     if args.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
         spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
-    result = getattr(jobs, args.job)(spark, args.store)
+    job = getattr(jobs, args.job)
+    chosen = {k: getattr(args, k) for k in ("date_from", "date_to", "user_email", "practice", "level", "model", "tool_name")}
+    if any(chosen.values()):
+        if "filters" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no filters")
+        result = job(spark, args.store, Filters(**chosen))
+    else:
+        result = job(spark, args.store)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

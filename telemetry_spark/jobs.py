@@ -1,5 +1,8 @@
 """Runnable jobs: each takes a Spark session and the folder of a telemetry store.
 
+Jobs whose metric honours filters also take an optional ``Filters``; each
+applies only the filters in its metric's scope (see ``functions.filters``).
+
 A store folder holds ``api_requests``, ``tool_decisions``, ``tool_results``,
 ``user_prompts``, ``api_errors``, ``staff_directory`` and ``telemetry_lines``
 as ``<name>.parquet``. Every job returns a DataFrame; jobs that write tables
@@ -15,6 +18,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from telemetry_spark.functions.filters import Filters
 from telemetry_spark.models import classifier, forecast, isolation_forest, kmeans, pca, pipeline
 from telemetry_spark.models import features as features_mod
 from telemetry_spark.operators import activity, approx, cost, errors, overview, report, sessions, tools, users
@@ -33,19 +37,19 @@ REPORT_DATE_FROM = "2026-11-01"
 REPORT_DATE_TO = "2026-11-14"
 
 
-def overview_stats(spark: SparkSession, folder: str) -> DataFrame:
+def overview_stats(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Headline totals over requests and the four other event tables."""
-    return overview.overview_stats(load_tables(spark, folder))
+    return overview.overview_stats(load_tables(spark, folder), filters)
 
 
-def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_cards(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Overview plus cache hit ratio, token efficiency, tokens per request and error rate in percent."""
-    return overview.kpi_cards(load_tables(spark, folder))
+    return overview.kpi_cards(load_tables(spark, folder), filters)
 
 
-def quick_stats(spark: SparkSession, folder: str) -> DataFrame:
+def quick_stats(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Ten KPI values in long form ``(position, metric, value)``."""
-    return overview.quick_stats(load_tables(spark, folder))
+    return overview.quick_stats(load_tables(spark, folder), filters)
 
 
 def filtered_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,49 +62,49 @@ def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     return overview.filter_options(load_tables(spark, folder))
 
 
-def daily_trends(spark: SparkSession, folder: str) -> DataFrame:
+def daily_trends(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Daily request cost, count and token sums; days without requests are absent."""
-    return cost.daily_trends(load_tables(spark, folder))
+    return cost.daily_trends(load_tables(spark, folder), filters)
 
 
-def token_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def token_analysis(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Daily trends plus the day's cache hit ratio and output-to-input efficiency."""
-    return cost.token_analysis(load_tables(spark, folder))
+    return cost.token_analysis(load_tables(spark, folder), filters)
 
 
-def avg_daily_cache_hit(spark: SparkSession, folder: str) -> DataFrame:
+def avg_daily_cache_hit(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Unweighted mean of the daily cache hit ratios (one weight per day)."""
-    return cost.avg_daily_cache_hit(load_tables(spark, folder))
+    return cost.avg_daily_cache_hit(load_tables(spark, folder), filters)
 
 
-def cost_by_model(spark: SparkSession, folder: str) -> DataFrame:
+def cost_by_model(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Cost, requests, mean cost and share of total cost per model, costliest first."""
-    return cost.cost_by_model(load_tables(spark, folder))
+    return cost.cost_by_model(load_tables(spark, folder), filters)
 
 
-def cost_by_practice(spark: SparkSession, folder: str) -> DataFrame:
+def cost_by_practice(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Which team spent the most: cost, active users, requests, cost per request and share."""
-    return cost.cost_by_practice(load_tables(spark, folder))
+    return cost.cost_by_practice(load_tables(spark, folder), filters)
 
 
-def cost_by_level(spark: SparkSession, folder: str) -> DataFrame:
+def cost_by_level(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Cost, active users, cost per user, requests and share per seniority level."""
-    return cost.cost_by_level(load_tables(spark, folder))
+    return cost.cost_by_level(load_tables(spark, folder), filters)
 
 
-def model_usage_over_time(spark: SparkSession, folder: str) -> DataFrame:
+def model_usage_over_time(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Requests and cost per UTC date and model."""
-    return cost.model_usage_over_time(load_tables(spark, folder))
+    return cost.model_usage_over_time(load_tables(spark, folder), filters)
 
 
-def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def model_comparison(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Per-model cost figures plus mean requests over the days the model was used."""
-    return cost.model_comparison(load_tables(spark, folder))
+    return cost.model_comparison(load_tables(spark, folder), filters)
 
 
-def practice_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def practice_comparison(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Cost and request count per practice in long form, for a grouped bar chart."""
-    return cost.practice_comparison(load_tables(spark, folder))
+    return cost.practice_comparison(load_tables(spark, folder), filters)
 
 
 def cache_hit_by_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,14 +112,14 @@ def cache_hit_by_model(spark: SparkSession, folder: str) -> DataFrame:
     return cost.cache_hit_by_model(load_tables(spark, folder))
 
 
-def cost_trend(spark: SparkSession, folder: str) -> DataFrame:
+def cost_trend(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Daily trends with 7-row trailing means and the running cost."""
-    return cost.cost_trend(load_tables(spark, folder))
+    return cost.cost_trend(load_tables(spark, folder), filters)
 
 
-def week_over_week(spark: SparkSession, folder: str) -> DataFrame:
+def week_over_week(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """The last 7 active days against the 7 before; all zero with fewer than 14 days."""
-    return cost.week_over_week(load_tables(spark, folder))
+    return cost.week_over_week(load_tables(spark, folder), filters)
 
 
 def recent_daily_cost(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,19 +127,19 @@ def recent_daily_cost(spark: SparkSession, folder: str) -> DataFrame:
     return cost.recent_daily_cost(load_tables(spark, folder))
 
 
-def tool_usage(spark: SparkSession, folder: str) -> DataFrame:
+def tool_usage(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Uses, mean duration, successes, failures and success rate per tool."""
-    return tools.tool_usage(load_tables(spark, folder))
+    return tools.tool_usage(load_tables(spark, folder), filters)
 
 
-def tool_performance(spark: SparkSession, folder: str) -> DataFrame:
+def tool_performance(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Tool usage with usage share, a reliability score and a reliability rank."""
-    return tools.tool_performance(load_tables(spark, folder))
+    return tools.tool_performance(load_tables(spark, folder), filters)
 
 
-def tool_decisions_summary(spark: SparkSession, folder: str) -> DataFrame:
+def tool_decisions_summary(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Permission decisions per (tool, decision, source), most frequent first."""
-    return tools.tool_decisions_summary(load_tables(spark, folder))
+    return tools.tool_decisions_summary(load_tables(spark, folder), filters)
 
 
 def decision_source_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,14 +167,14 @@ def decision_automation_share(spark: SparkSession, folder: str) -> DataFrame:
     return tools.decision_automation_share(load_tables(spark, folder))
 
 
-def error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def error_breakdown(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Errors per (message, status code, model) with mean duration and mean attempt."""
-    return errors.error_breakdown(load_tables(spark, folder))
+    return errors.error_breakdown(load_tables(spark, folder), filters)
 
 
-def error_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def error_analysis(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Error breakdown plus a category from the status code and a severity from mean attempts."""
-    return errors.error_analysis(load_tables(spark, folder))
+    return errors.error_analysis(load_tables(spark, folder), filters)
 
 
 def error_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,14 +217,14 @@ def retry_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return errors.retry_distribution(load_tables(spark, folder))
 
 
-def user_rankings(spark: SparkSession, folder: str) -> DataFrame:
+def user_rankings(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Per-user cost, sessions, requests and tokens with directory attributes, costliest first."""
-    return users.user_rankings(load_tables(spark, folder))
+    return users.user_rankings(load_tables(spark, folder), filters)
 
 
-def user_performance(spark: SparkSession, folder: str) -> DataFrame:
+def user_performance(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """User rankings plus output tokens per dollar and tokens per session."""
-    return users.user_performance(load_tables(spark, folder))
+    return users.user_performance(load_tables(spark, folder), filters)
 
 
 def top_users_by_cost(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,14 +247,14 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_summary(load_tables(spark, folder))
 
 
-def session_stats(spark: SparkSession, folder: str) -> DataFrame:
+def session_stats(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Session summary plus duration, prompt count and tool counts, newest first."""
-    return sessions.session_stats(load_tables(spark, folder))
+    return sessions.session_stats(load_tables(spark, folder), filters)
 
 
-def session_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def session_analysis(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Session stats plus cost per minute, tools per prompt and tool success rate."""
-    return sessions.session_analysis(load_tables(spark, folder))
+    return sessions.session_analysis(load_tables(spark, folder), filters)
 
 
 def avg_session_cost_by_level(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,14 +267,14 @@ def avg_session_cost_by_practice(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.avg_session_cost_by_practice(load_tables(spark, folder))
 
 
-def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_activity(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Requests per UTC weekday (0 = Sunday) and hour; only cells with requests."""
-    return activity.hourly_activity(load_tables(spark, folder))
+    return activity.hourly_activity(load_tables(spark, folder), filters)
 
 
-def activity_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+def activity_heatmap(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Weekday by hour matrix of request counts, Monday first; empty cells are 0."""
-    return activity.activity_heatmap(load_tables(spark, folder))
+    return activity.activity_heatmap(load_tables(spark, folder), filters)
 
 
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
