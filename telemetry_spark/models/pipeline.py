@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,33 +40,50 @@ def ml_run_all(
 ) -> DataFrame:
     """Runs anomaly detection, practice classification, clustering and the cost forecast.
 
-    All three session models share one materialized feature table. Returns one
-    row per headline result: ``(model, metric, value)``.
+    The three session models share one materialized feature table; once it is
+    built, the four models are independent and are submitted from concurrent
+    driver threads, so their Spark jobs overlap on the cluster. Returns one row
+    per headline result: ``(model, metric, value)``.
     """
     spark = t.api_requests.sparkSession
     data = session_data(t)
-    scores = isolation_forest.anomaly_scores(data.z, contamination)
-    summary = isolation_forest.anomaly_summary(scores, contamination).collect()[0]
-    clf = classifier.fit_classifier(data.features, max_depth=max_depth)
-    pred = classifier.predictions(clf, data.features)
-    train_acc = pred.agg(F.avg((F.col("practice") == F.col("predicted_practice")).cast("double"))).collect()[0][0]
-    cv = classifier.cv_scores(data.features, max_depth=max_depth).agg(F.avg("accuracy")).collect()[0][0]
-    centres, inertia = kmeans.fit_kmeans(data.z, k=n_clusters)
-    fs = forecast.forecast_summary(t, days_ahead).collect()[0]
-    rows = [
-        ("anomaly", "sessions", float(summary["total_sessions"])),
-        ("anomaly", "anomalies", float(summary["anomaly_count"])),
-        ("anomaly", "contamination", float(contamination)),
-        ("classifier", "training_accuracy", float(train_acc or 0.0)),
-        ("classifier", "cv_mean_accuracy", float(cv or 0.0)),
-        ("classifier", "max_depth", float(max_depth)),
-        ("clustering", "clusters", float(n_clusters)),
-        ("clustering", "inertia", float(inertia)),
-        ("forecast", "r2_score", float(fs["r2_score"])),
-        ("forecast", "slope_per_day", float(fs["slope_per_day"])),
-        ("forecast", "forecast_total", float(fs["forecast_total"])),
-        ("forecast", "days_ahead", float(days_ahead)),
-    ]
+
+    def anomalies():
+        summary = isolation_forest.anomaly_summary(isolation_forest.anomaly_scores(data.z, contamination), contamination)
+        row = summary.collect()[0]
+        return [
+            ("anomaly", "sessions", float(row["total_sessions"])),
+            ("anomaly", "anomalies", float(row["anomaly_count"])),
+            ("anomaly", "contamination", float(contamination)),
+        ]
+
+    def classes():
+        clf = classifier.fit_classifier(data.features, max_depth=max_depth)
+        pred = classifier.predictions(clf, data.features)
+        train = pred.agg(F.avg((F.col("practice") == F.col("predicted_practice")).cast("double"))).collect()[0][0]
+        cv = classifier.cv_scores(data.features, max_depth=max_depth).agg(F.avg("accuracy")).collect()[0][0]
+        return [
+            ("classifier", "training_accuracy", float(train or 0.0)),
+            ("classifier", "cv_mean_accuracy", float(cv or 0.0)),
+            ("classifier", "max_depth", float(max_depth)),
+        ]
+
+    def clusters():
+        _, inertia = kmeans.fit_kmeans(data.z, k=n_clusters)
+        return [("clustering", "clusters", float(n_clusters)), ("clustering", "inertia", float(inertia))]
+
+    def trend():
+        fs = forecast.forecast_summary(t, days_ahead).collect()[0]
+        return [
+            ("forecast", "r2_score", float(fs["r2_score"])),
+            ("forecast", "slope_per_day", float(fs["slope_per_day"])),
+            ("forecast", "forecast_total", float(fs["forecast_total"])),
+            ("forecast", "days_ahead", float(days_ahead)),
+        ]
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        parts = list(pool.map(lambda run: run(), [anomalies, classes, clusters, trend]))
+    rows = [row for part in parts for row in part]
     return spark.createDataFrame(rows, "model string, metric string, value double")
 
 
