@@ -18,6 +18,7 @@ manifest after their rows are written.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -142,10 +143,17 @@ def telemetry_ingest(staff: DataFrame, lines: DataFrame, out_dir: str) -> DataFr
     spark = lines.sparkSession
     load = load_staff_directory(staff)
     staged = stage_decoded(lines, table_path(out_dir, STAGE))
-    load.employees.write.mode("overwrite").parquet(table_path(out_dir, "employees"))
+    writes = [
+        lambda: load.employees.write.mode("overwrite").parquet(table_path(out_dir, "employees")),
+        lambda: staged_rejects(staged).write.mode("overwrite").parquet(table_path(out_dir, "ingest_rejects")),
+    ]
     for table in FACT_TABLES:
-        write_fact(staged_fact_rows(staged, table), table_path(out_dir, table))
-    staged_rejects(staged).write.mode("overwrite").parquet(table_path(out_dir, "ingest_rejects"))
+        writes.append(lambda table=table: write_fact(staged_fact_rows(staged, table), table_path(out_dir, table)))
+    # The tables are independent projections of the staged frame, so their
+    # write jobs are submitted together and share the cluster.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     return load_reconciliation(written_store(spark, out_dir))
 
 
