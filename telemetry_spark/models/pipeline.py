@@ -58,6 +58,8 @@ def ml_run_all(
         ]
 
     def classes():
+        if data.features.isEmpty():
+            return [("classifier", "training_accuracy", 0.0), ("classifier", "cv_mean_accuracy", 0.0)]
         clf = classifier.fit_classifier(data.features, max_depth=max_depth)
         pred = classifier.predictions(clf, data.features)
         train = pred.agg(F.avg((F.col("practice") == F.col("predicted_practice")).cast("double"))).collect()[0][0]
@@ -69,7 +71,7 @@ def ml_run_all(
         ]
 
     def clusters():
-        _, inertia = kmeans.fit_kmeans(data.z, k=n_clusters)
+        _, inertia = kmeans.fit_kmeans(data.z, k=n_clusters) if not data.z.isEmpty() else (None, 0.0)
         return [("clustering", "clusters", float(n_clusters)), ("clustering", "inertia", float(inertia))]
 
     def trend():

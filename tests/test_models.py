@@ -142,3 +142,9 @@ def test_trend_fit_matches_numpy(spark, sf001):
     assert summary["r2_score"] == pytest.approx(1 - resid / total, rel=1e-9)
     fc = forecast.cost_forecast(t).toPandas()
     assert len(fc) == 30 and summary["forecast_total"] == pytest.approx(fc["predicted_cost"].sum())
+
+
+def test_models_on_an_empty_session_table(spark):
+    z = spark.createDataFrame([], "session_id string, " + ", ".join(f"{c} double" for c in Z_FEATURES))
+    assert kmeans.session_clusters(z).count() == 0
+    assert isolation_forest.anomaly_scores(z).count() == 0
