@@ -8,7 +8,7 @@ written for DuckDB and are used by the tests to check the Spark jobs.
 from telemetry_spark import jobs
 from telemetry_spark.operators import activity, cost, errors, overview, sessions, tools, users
 from telemetry_spark.models import features, forecast
-from telemetry_spark.sources import ingest, staff
+from telemetry_spark.sources import ingest, staff, telemetry
 
 EXPECTED_SQL = {
     "overview_stats": overview.OVERVIEW_STATS_SQL,
@@ -59,6 +59,14 @@ EXPECTED_SQL = {
     "activity_heatmap": activity.ACTIVITY_HEATMAP_SQL,
     "error_rate_trend": errors.ERROR_RATE_TREND_SQL,
     "retry_distribution": errors.RETRY_DISTRIBUTION_SQL,
+    "decoded_events": telemetry.DECODED_EVENTS_SQL,
+    "ingest_counts": telemetry.INGEST_COUNTS_SQL,
+    "drop_partition_impact": telemetry.DROP_PARTITION_IMPACT_SQL,
+    "api_requests_load": telemetry.API_REQUESTS_LOAD_SQL,
+    "tool_decisions_load": telemetry.TOOL_DECISIONS_LOAD_SQL,
+    "tool_results_load": telemetry.TOOL_RESULTS_LOAD_SQL,
+    "user_prompts_load": telemetry.USER_PROMPTS_LOAD_SQL,
+    "api_errors_load": telemetry.API_ERRORS_LOAD_SQL,
     "employee_key_check": staff.EMPLOYEE_KEY_CHECK_SQL,
     "staff_directory_load": staff.STAFF_DIRECTORY_LOAD_SQL,
     "load_reconciliation": ingest.LOAD_RECONCILIATION_SQL,
@@ -69,4 +77,15 @@ EXPECTED_SQL = {
 }
 
 # Jobs whose result has no defined row order; compare them as sets of rows.
-UNORDERED = {"session_features", "standardize_features", "session_summary", "staff_directory_load"}
+UNORDERED = {
+    "session_features",
+    "standardize_features",
+    "session_summary",
+    "staff_directory_load",
+    "decoded_events",
+    "api_requests_load",
+    "tool_decisions_load",
+    "tool_results_load",
+    "user_prompts_load",
+    "api_errors_load",
+}

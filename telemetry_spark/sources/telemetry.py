@@ -379,3 +379,130 @@ def drop_partition_impact(decoded: DataFrame) -> DataFrame:
         )
         .orderBy("event_date", "batch_date")
     )
+
+
+def _decode_sql() -> str:
+    """DuckDB SQL for the decoded events: the same rules, stated with DuckDB's JSON functions."""
+
+    def attr(block: str, key: str) -> str:
+        return f"json_extract_string(msg, '$.{block}.\"{key}\"')"
+
+    def as_int(v: str) -> str:
+        return (
+            f"CASE WHEN regexp_full_match({v}, '\\s*([+-]?[0-9]+)(\\.0*)?\\s*') "
+            f"THEN TRY_CAST(regexp_extract({v}, '([+-]?[0-9]+)', 1) AS BIGINT) END"
+        )
+
+    money = attr("attributes", "cost_usd")
+    cost = (
+        f"CASE WHEN regexp_full_match({money}, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+        f"AND isfinite(TRY_CAST(trim({money}) AS DOUBLE)) AND TRY_CAST(trim({money}) AS DOUBLE) >= 0 "
+        f"THEN TRY_CAST(trim({money}) AS DOUBLE) END"
+    )
+    ts_text = attr("attributes", "event.timestamp")
+    ts = (
+        f"CASE WHEN regexp_full_match({ts_text}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}(:?\\d{{2}})?)?') "
+        f"THEN TRY_CAST(CASE WHEN regexp_matches({ts_text}, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN {ts_text} "
+        f"ELSE {ts_text} || 'Z' END AS TIMESTAMPTZ) END"
+    )
+    body_cases = " ".join(f"WHEN '{BODY_PREFIX}{et}' THEN '{et}'" for et in EVENT_TYPES)
+    session = f"COALESCE({attr('attributes', 'session.id')}, {attr('attributes', SESSION_ID_FALLBACK)})"
+    required = [session] + [attr("attributes", k) for k in COMMON_ATTRIBUTES if k != "session.id"]
+    required += [attr("scope", k) for k in SCOPE_KEYS] + [attr("resource", k) for k in RESOURCE_KEYS]
+    typed, checks = [], []
+    for name, dtype in TYPE_COLUMNS:
+        raw = attr("attributes", name)
+        if name == "cost_usd":
+            typed.append((name, cost))
+        elif dtype == T.LongType():
+            typed.append((name, as_int(raw)))
+        else:
+            typed.append((name, raw))
+    for et, spec in TYPE_FIELDS.items():
+        conds = [f"{attr('attributes', n)} IS NOT NULL" for n in spec["text"]]
+        conds += [f"{as_int(attr('attributes', n))} IS NOT NULL" for n in spec["int"]]
+        conds += [f"{cost} IS NOT NULL" for _ in spec["money"]]
+        conds += [
+            f"({attr('attributes', n)} IS NULL OR {as_int(attr('attributes', n))} IS NOT NULL)" for n in spec["optional_int"]
+        ]
+        checks.append(f"WHEN '{et}' THEN {' AND '.join(conds) if conds else 'TRUE'}")
+    return f"""
+WITH l AS (
+  SELECT line_no, file_name, line, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE FALSE END AS is_obj
+  FROM telemetry_lines
+), b AS (
+  SELECT *, CASE WHEN is_obj THEN json_extract(line, '$.logEvents') END AS le FROM l
+), lines AS (
+  SELECT *, is_obj AND (le IS NULL OR json_type(le) = 'NULL'
+         OR (json_type(le) = 'ARRAY' AND COALESCE(list_bool_and(list_transform(
+               json_extract(le, '$[*]'), lambda e: json_type(e) = 'OBJECT')), TRUE))) AS ok,
+         TRY_CAST(json_extract_string(line, '$.year') AS INTEGER) AS y,
+         TRY_CAST(json_extract_string(line, '$.month') AS INTEGER) AS mo,
+         TRY_CAST(json_extract_string(line, '$.day') AS INTEGER) AS d
+  FROM b
+), events AS (
+  SELECT line_no, file_name, TRY(make_date(y, mo, d)) AS batch_date, i AS event_index,
+         json_extract(le, '$[' || i || ']') AS e
+  FROM (SELECT *, unnest(generate_series(0, CAST(json_array_length(le) AS BIGINT) - 1)) AS i FROM lines
+        WHERE ok AND json_type(le) = 'ARRAY')
+), msgs AS (
+  SELECT *, CASE WHEN json_type(e, '$.message') = 'VARCHAR' THEN json_extract_string(e, '$.message') END AS msg
+  FROM events
+), parsed AS (
+  SELECT *, msg IS NOT NULL AND json_valid(msg) AND json_type(msg) = 'OBJECT' AS msg_ok FROM msgs
+), typed AS (
+  SELECT line_no, file_name, batch_date, event_index,
+         CASE WHEN msg_ok THEN CASE json_extract_string(msg, '$.body') {body_cases} END END AS event_type,
+         json_extract_string(e, '$.id') AS event_id,
+         CASE WHEN msg_ok THEN {session} END AS session_id,
+         CASE WHEN msg_ok THEN {attr('attributes', 'user.email')} END AS user_email,
+         CASE WHEN msg_ok THEN {ts} END AS timestamp,
+         CASE WHEN msg_ok THEN {attr('attributes', 'terminal.type')} END AS terminal_type,
+         CASE WHEN msg_ok THEN {attr('attributes', 'organization.id')} END AS org_id,
+         CASE WHEN msg_ok THEN {attr('scope', 'version')} END AS scope_version,
+         msg_ok AND {' AND '.join(f'{r} IS NOT NULL' for r in required)} AS common_ok,
+         {', '.join(f'CASE WHEN msg_ok THEN {expr} END AS {name}' for name, expr in typed)},
+         msg
+  FROM parsed
+), decoded AS (
+  SELECT *, CAST(timezone('UTC', timestamp) AS DATE) AS event_date FROM typed
+  WHERE event_type IS NOT NULL AND common_ok AND timestamp IS NOT NULL
+    AND CASE event_type {' '.join(checks)} END
+)
+"""
+
+
+DECODE_SQL = _decode_sql()
+
+DECODED_EVENTS_SQL = DECODE_SQL + f"SELECT {', '.join(DECODED_EVENT_COLUMNS)} FROM decoded"
+
+INGEST_COUNTS_SQL = DECODE_SQL + """,
+counts AS (
+  SELECT 0 AS k, 'batches' AS item, (SELECT COUNT(*) FROM lines WHERE ok) AS count
+  UNION ALL SELECT 1, 'api_request', (SELECT COUNT(*) FROM decoded WHERE event_type = 'api_request')
+  UNION ALL SELECT 2, 'tool_decision', (SELECT COUNT(*) FROM decoded WHERE event_type = 'tool_decision')
+  UNION ALL SELECT 3, 'tool_result', (SELECT COUNT(*) FROM decoded WHERE event_type = 'tool_result')
+  UNION ALL SELECT 4, 'user_prompt', (SELECT COUNT(*) FROM decoded WHERE event_type = 'user_prompt')
+  UNION ALL SELECT 5, 'api_error', (SELECT COUNT(*) FROM decoded WHERE event_type = 'api_error')
+  UNION ALL SELECT 6, 'errors', (SELECT COUNT(*) FROM lines WHERE NOT ok) + (SELECT COUNT(*) FROM events)
+                                - (SELECT COUNT(*) FROM decoded)
+)
+SELECT item, count FROM counts ORDER BY k
+"""
+
+DROP_PARTITION_IMPACT_SQL = DECODE_SQL + """
+SELECT event_date, batch_date, CAST(batch_date - event_date AS INTEGER) AS days_late, COUNT(*) AS event_count
+FROM decoded GROUP BY event_date, batch_date ORDER BY event_date, batch_date
+"""
+
+
+def _load_sql(table: str) -> str:
+    cols = COMMON_COLUMNS + [n for n, _ in OWN_FIELDS[table]]
+    return DECODE_SQL + f"SELECT {', '.join(cols)} FROM decoded WHERE event_type = '{TABLE_EVENT_TYPE[table]}'"
+
+
+API_REQUESTS_LOAD_SQL = _load_sql("api_requests")
+TOOL_DECISIONS_LOAD_SQL = _load_sql("tool_decisions")
+TOOL_RESULTS_LOAD_SQL = _load_sql("tool_results")
+USER_PROMPTS_LOAD_SQL = _load_sql("user_prompts")
+API_ERRORS_LOAD_SQL = _load_sql("api_errors")
