@@ -312,3 +312,50 @@ SELECT table_name, row_count, total_cost FROM (
   UNION ALL SELECT 8, 'session_summary', (SELECT COUNT(*) FROM s), CAST(COALESCE((SELECT SUM(c) FROM s), 0) AS DOUBLE)
 ) ORDER BY k
 """
+
+
+_EMPLOYEES_SQL = """
+SELECT email, full_name, practice, level, location FROM staff_directory
+WHERE email IS NOT NULL AND full_name IS NOT NULL AND practice IS NOT NULL
+  AND level IS NOT NULL AND location IS NOT NULL
+"""
+
+TELEMETRY_INGEST_SQL = telemetry.DECODE_SQL + f""",
+e AS ({_EMPLOYEES_SQL}),
+req AS (SELECT * FROM decoded WHERE event_type = 'api_request'),
+s AS (SELECT r.session_id, SUM(CAST(r.cost_usd AS DECIMAL(38,12))) AS c
+      FROM req r JOIN e ON r.user_email = e.email GROUP BY r.session_id),
+c AS (
+  SELECT 1 AS k, 'employees' AS table_name, (SELECT COUNT(*) FROM e) AS row_count, CAST(NULL AS DOUBLE) AS total_cost
+  UNION ALL SELECT 2, 'api_requests', (SELECT COUNT(*) FROM req),
+    CAST(COALESCE((SELECT SUM(CAST(cost_usd AS DECIMAL(38,12))) FROM req), 0) AS DOUBLE)
+  UNION ALL SELECT 3, 'tool_decisions', (SELECT COUNT(*) FROM decoded WHERE event_type = 'tool_decision'), NULL
+  UNION ALL SELECT 4, 'tool_results', (SELECT COUNT(*) FROM decoded WHERE event_type = 'tool_result'), NULL
+  UNION ALL SELECT 5, 'user_prompts', (SELECT COUNT(*) FROM decoded WHERE event_type = 'user_prompt'), NULL
+  UNION ALL SELECT 6, 'api_errors', (SELECT COUNT(*) FROM decoded WHERE event_type = 'api_error'), NULL
+)
+SELECT table_name, row_count, total_cost FROM (
+  SELECT * FROM c
+  UNION ALL SELECT 7, 'total', (SELECT COUNT(*) FROM decoded), NULL
+  UNION ALL SELECT 8, 'session_summary', (SELECT COUNT(*) FROM s), CAST(COALESCE((SELECT SUM(c) FROM s), 0) AS DOUBLE)
+) ORDER BY k
+"""
+
+INCREMENTAL_INGEST_SQL = telemetry.DECODE_SQL + """,
+added AS (SELECT event_type, event_date, COUNT(*) AS n FROM decoded GROUP BY event_type, event_date),
+stored AS (
+  SELECT 'api_request' AS event_type, event_date, COUNT(*) AS n FROM api_requests GROUP BY event_date
+  UNION ALL SELECT 'tool_decision', event_date, COUNT(*) FROM tool_decisions GROUP BY event_date
+  UNION ALL SELECT 'tool_result', event_date, COUNT(*) FROM tool_results GROUP BY event_date
+  UNION ALL SELECT 'user_prompt', event_date, COUNT(*) FROM user_prompts GROUP BY event_date
+  UNION ALL SELECT 'api_error', event_date, COUNT(*) FROM api_errors GROUP BY event_date
+),
+names AS (
+  SELECT * FROM (VALUES ('api_request', 'api_requests'), ('tool_decision', 'tool_decisions'),
+    ('tool_result', 'tool_results'), ('user_prompt', 'user_prompts'), ('api_error', 'api_errors')) v(event_type, table_name)
+)
+SELECT names.table_name, a.event_date, a.n AS added_rows, a.n + COALESCE(s.n, 0) AS total_rows
+FROM added a JOIN names USING (event_type)
+LEFT JOIN stored s ON s.event_type = a.event_type AND s.event_date = a.event_date
+ORDER BY table_name, event_date
+"""

@@ -161,3 +161,21 @@ def stream_session_activity(lines: DataFrame, out_dir: str, checkpoint: str) ->
     path = table_path(out_dir, "session_activity_updates")
     _run_updates(session_activity_updates(lines), path, checkpoint)
     return latest_state(lines.sparkSession, path, ["session_id"], SESSION_ACTIVITY_COLUMNS)
+
+
+STREAM_DAILY_COST_BY_MODEL_SQL = telemetry.DECODE_SQL + """
+SELECT event_date, model, COUNT(*) AS request_count, CAST(SUM(CAST(cost_usd AS DECIMAL(38,12))) AS DOUBLE) AS total_cost,
+       CAST(SUM(input_tokens) AS BIGINT) AS input_tokens, CAST(SUM(output_tokens) AS BIGINT) AS output_tokens
+FROM decoded WHERE event_type = 'api_request' GROUP BY event_date, model ORDER BY event_date, model
+"""
+
+STREAM_SESSION_ACTIVITY_SQL = telemetry.DECODE_SQL + """
+SELECT session_id, MIN(timestamp) AS first_event, MAX(timestamp) AS last_event,
+       COUNT(*) FILTER (WHERE event_type = 'api_request') AS request_count,
+       COUNT(*) FILTER (WHERE event_type = 'user_prompt') AS prompt_count,
+       COUNT(*) FILTER (WHERE event_type = 'tool_result') AS tool_use_count,
+       COUNT(*) FILTER (WHERE event_type = 'api_error') AS error_count,
+       CAST(COALESCE(SUM(CAST(cost_usd AS DECIMAL(38,12))) FILTER (WHERE event_type = 'api_request'), 0) AS DOUBLE)
+         AS total_cost
+FROM decoded GROUP BY session_id
+"""
