@@ -449,7 +449,8 @@ WITH l AS (
   SELECT *, CASE WHEN json_type(e, '$.message') = 'VARCHAR' THEN json_extract_string(e, '$.message') END AS msg
   FROM events
 ), parsed AS (
-  SELECT *, msg IS NOT NULL AND json_valid(msg) AND json_type(msg) = 'OBJECT' AS msg_ok FROM msgs
+  SELECT *, CASE WHEN msg IS NOT NULL AND json_valid(msg) THEN json_type(msg) = 'OBJECT' ELSE FALSE END AS msg_ok
+  FROM msgs
 ), typed AS (
   SELECT line_no, file_name, batch_date, event_index,
          CASE WHEN msg_ok THEN CASE json_extract_string(msg, '$.body') {body_cases} END END AS event_type,
@@ -506,3 +507,73 @@ TOOL_DECISIONS_LOAD_SQL = _load_sql("tool_decisions")
 TOOL_RESULTS_LOAD_SQL = _load_sql("tool_results")
 USER_PROMPTS_LOAD_SQL = _load_sql("user_prompts")
 API_ERRORS_LOAD_SQL = _load_sql("api_errors")
+
+
+def _rejects_sql() -> str:
+    """DuckDB SQL for the reject quarantine, with the decoder's first-failure reasons."""
+
+    def attr(block: str, key: str) -> str:
+        return f"json_extract_string(jmsg, '$.{block}.\"{key}\"')"
+
+    def bad_int(v: str) -> str:
+        return (
+            f"NOT COALESCE(regexp_full_match({v}, '\\s*([+-]?[0-9]+)(\\.0*)?\\s*') "
+            f"AND TRY_CAST(regexp_extract({v}, '([+-]?[0-9]+)', 1) AS BIGINT) IS NOT NULL, FALSE)"
+        )
+
+    def bad_money(v: str) -> str:
+        return (
+            f"NOT COALESCE(regexp_full_match({v}, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+            f"AND isfinite(TRY_CAST(trim({v}) AS DOUBLE)) AND TRY_CAST(trim({v}) AS DOUBLE) >= 0, FALSE)"
+        )
+
+    ts_text = attr("attributes", "event.timestamp")
+    bad_ts = (
+        f"NOT COALESCE(regexp_full_match({ts_text}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}(:?\\d{{2}})?)?') "
+        f"AND TRY_CAST(CASE WHEN regexp_matches({ts_text}, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN {ts_text} "
+        f"ELSE {ts_text} || 'Z' END AS TIMESTAMPTZ) IS NOT NULL, FALSE)"
+    )
+    body_cases = " ".join(f"WHEN '{BODY_PREFIX}{et}' THEN '{et}'" for et in EVENT_TYPES)
+    steps = ["WHEN msg IS NULL THEN 'message missing'", "WHEN NOT msg_ok THEN 'message is not a JSON object'"]
+    steps.append(f"WHEN (CASE json_extract_string(jmsg, '$.body') {body_cases} END) IS NULL THEN 'unknown body'")
+    for key in COMMON_ATTRIBUTES:
+        value = (
+            f"COALESCE({attr('attributes', key)}, {attr('attributes', SESSION_ID_FALLBACK)})"
+            if key == "session.id"
+            else attr("attributes", key)
+        )
+        steps.append(f"WHEN {value} IS NULL THEN 'missing attribute {key}'")
+    steps += [f"WHEN {attr('scope', k)} IS NULL THEN 'missing scope {k}'" for k in SCOPE_KEYS]
+    steps += [f"WHEN {attr('resource', k)} IS NULL THEN 'missing resource {k}'" for k in RESOURCE_KEYS]
+    steps.append(f"WHEN {bad_ts} THEN 'bad timestamp'")
+    per_type = []
+    for et, spec in TYPE_FIELDS.items():
+        inner = [
+            f"WHEN {attr('attributes', n)} IS NULL THEN 'missing field {n}'" for n in spec["text"] + spec["int"] + spec["money"]
+        ]
+        inner += [f"WHEN {bad_int(attr('attributes', n))} THEN 'bad integer {n}'" for n in spec["int"]]
+        inner += [f"WHEN {bad_money(attr('attributes', n))} THEN 'bad amount {n}'" for n in spec["money"]]
+        inner += [
+            f"WHEN {attr('attributes', n)} IS NOT NULL AND {bad_int(attr('attributes', n))} THEN 'bad integer {n}'"
+            for n in spec["optional_int"]
+        ]
+        per_type.append(f"WHEN '{et}' THEN CASE {' '.join(inner)} END")
+    type_reason = f"CASE (CASE json_extract_string(jmsg, '$.body') {body_cases} END) {' '.join(per_type)} END"
+    return DECODE_SQL + f""",
+guarded AS (
+  -- only messages that parsed as objects are handed to the JSON extractors
+  SELECT *, CASE WHEN msg_ok THEN msg END AS jmsg FROM parsed
+),
+event_rejects AS (
+  SELECT line_no, CAST(event_index AS INTEGER) AS event_index,
+         CASE {' '.join(steps)} ELSE {type_reason} END AS reason, msg AS raw
+  FROM guarded
+)
+SELECT line_no, CAST(NULL AS INTEGER) AS event_index, 'line is not a JSON object' AS reason, line AS raw
+FROM lines WHERE NOT ok
+UNION ALL
+SELECT * FROM event_rejects WHERE reason IS NOT NULL
+"""
+
+
+INGEST_REJECTS_SQL = _rejects_sql()
