@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetry_spark.operators.cost import cost_by_model, cost_by_practice
-from telemetry_spark.operators.overview import kpi_cards
-from telemetry_spark.operators.tools import top_tools_by_usage
+from telemetry_spark.operators.cost import COST_BY_MODEL_SQL, COST_BY_PRACTICE_SQL, cost_by_model, cost_by_practice
+from telemetry_spark.operators.overview import KPI_CARDS_SQL, kpi_cards
+from telemetry_spark.operators.tools import TOP_TOOLS_BY_USAGE_SQL, top_tools_by_usage
 from telemetry_spark.tables import Tables
 
 KPI_LABELS = [
@@ -73,3 +73,28 @@ def summary_report(t: Tables) -> DataFrame:
     )
     section_order = F.array_position(F.array(*[F.lit(s) for s in ("kpi", "model", "practice", "tool")]), F.col("section"))
     return kpis.unionByName(models).unionByName(practices).unionByName(tools).orderBy(section_order, "position")
+
+
+def _summary_report_sql() -> str:
+    kpis = " UNION ALL ".join(
+        f"SELECT 'kpi' AS section, {i} AS position, '{m}' AS label, CAST({m} AS DOUBLE) AS value, "
+        f"CAST(NULL AS VARCHAR) AS detail FROM k"
+        for i, m in enumerate(KPI_LABELS, start=1)
+    )
+    return f"""
+WITH k AS ({KPI_CARDS_SQL}), m AS ({COST_BY_MODEL_SQL}), p AS ({COST_BY_PRACTICE_SQL}), t AS ({TOP_TOOLS_BY_USAGE_SQL}),
+rows AS (
+  {kpis}
+  UNION ALL SELECT 'model', CAST(ROW_NUMBER() OVER (ORDER BY total_cost DESC, model) AS INTEGER), model, total_cost,
+         printf('%d requests, %.1f%% of cost', request_count, cost_share_pct) FROM m
+  UNION ALL SELECT 'practice', CAST(ROW_NUMBER() OVER (ORDER BY total_cost DESC, practice) AS INTEGER), practice,
+         total_cost, printf('%d users, %d requests', user_count, request_count) FROM p
+  UNION ALL SELECT 'tool', CAST(ROW_NUMBER() OVER (ORDER BY use_count DESC, tool_name) AS INTEGER), tool_name,
+         CAST(use_count AS DOUBLE), printf('%.1f%% success', success_rate) FROM t
+)
+SELECT * FROM rows
+ORDER BY list_position(['kpi', 'model', 'practice', 'tool'], section), position
+"""
+
+
+SUMMARY_REPORT_SQL = _summary_report_sql()

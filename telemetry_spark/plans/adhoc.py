@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
-from telemetry_spark.operators.sessions import session_summary
+from telemetry_spark.operators.sessions import SESSION_SUMMARY_SQL, session_summary
 from telemetry_spark.tables import FACT_TABLES, Tables
 
 VIEW_NAMES = FACT_TABLES + ("staff_directory", "employees", "session_summary")
@@ -41,6 +41,16 @@ def adhoc_sql(spark: SparkSession, t: Tables, sql: str) -> DataFrame:
 
 # An example question for the job: spend and sessions per practice.
 EXAMPLE_QUESTION = """
-SELECT practice, COUNT(*) AS sessions, ROUND(SUM(total_cost), 6) AS total_cost
+SELECT practice, COUNT(*) AS sessions, SUM(total_cost) AS total_cost
 FROM session_summary GROUP BY practice ORDER BY total_cost DESC, practice
 """
+
+
+def _example_question_sql() -> str:
+    return f"""
+SELECT practice, COUNT(*) AS sessions, SUM(total_cost) AS total_cost
+FROM ({SESSION_SUMMARY_SQL}) GROUP BY practice ORDER BY total_cost DESC, practice
+"""
+
+
+EXAMPLE_QUESTION_SQL = _example_question_sql()
