@@ -15,7 +15,7 @@ from telemetry_spark.tables import Tables
 
 @dataclass
 class SessionData:
-    """The feature table and its standardized form, both materialized once."""
+    """The feature table, materialized once, and its standardized form (a projection of it)."""
 
     features: DataFrame
     scaled: DataFrame
@@ -27,8 +27,7 @@ class SessionData:
 
 def session_data(t: Tables) -> SessionData:
     features = keep(session_features(t))
-    scaled = keep(with_z(features, feature_stats(features)))
-    return SessionData(features, scaled)
+    return SessionData(features, with_z(features, feature_stats(features)))
 
 
 def ml_run_all(
