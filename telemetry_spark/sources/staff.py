@@ -9,6 +9,8 @@ email aborts the load.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,18 +24,13 @@ class DuplicateEmployeeError(ValueError):
 
 def complete_rows(staff: DataFrame) -> DataFrame:
     """Directory rows with no missing field, in the five declared columns."""
-    cond = F.lit(True)
-    for f in STAFF_FIELDS:
-        cond = cond & F.col(f).isNotNull()
-    return staff.select(*STAFF_FIELDS).filter(cond)
+    present = reduce(and_, [F.col(f).isNotNull() for f in STAFF_FIELDS])
+    return staff.select(*STAFF_FIELDS).filter(present)
 
 
 def skipped_rows(staff: DataFrame) -> DataFrame:
     """Directory rows that the load skips because a field is missing."""
-    cond = F.lit(False)
-    for f in STAFF_FIELDS:
-        cond = cond | F.col(f).isNull()
-    return staff.filter(cond)
+    return staff.filter(reduce(or_, [F.col(f).isNull() for f in STAFF_FIELDS]))
 
 
 def employee_key_check(staff: DataFrame) -> DataFrame:
