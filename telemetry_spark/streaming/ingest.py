@@ -40,6 +40,24 @@ def read_lines_stream(
     return reader.parquet(folder)
 
 
+def read_jsonl_stream(spark: SparkSession, folder: str, pattern: str = "*.jsonl", files_per_batch: int | None = None) -> DataFrame:
+    """Raw JSONL files landing in ``folder`` as a stream of lines.
+
+    A text stream has no line numbers, so ``line_no`` is null; ``file_name``
+    still names the file each line came from.
+    """
+    use_utc(spark)
+    reader = spark.readStream.option("pathGlobFilter", pattern).option("lineSep", "\n")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    text = reader.text(folder)
+    return text.select(
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
+    )
+
+
 def _write_batch_part(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:

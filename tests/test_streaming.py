@@ -97,3 +97,24 @@ def test_running_aggregates_with_restarts_equal_batch(spark, landing, tmp_path):
     decisions = Counter(r["session_id"] for r in ev.filter(F.col("event_type") == "tool_decision").collect())
     for sid, (n, t0) in ws.items():
         assert gs[sid][0] + decisions.get(sid, 0) == n and gs[sid][1] == t0
+
+
+def test_jsonl_landing_stream_equals_batch_decode(spark, landing, tmp_path):
+    """Raw JSONL files streamed as text decode to the same events as a batch read of them."""
+    from telemetry_spark.sources.files import read_log_lines
+
+    lines, _ = landing
+    land = tmp_path / "jsonl"
+    land.mkdir()
+    rows = lines.orderBy("line_no").collect()
+    half = len(rows) // 2
+    (land / "a.jsonl").write_text("\n".join(r["line"] for r in rows[:half]) + "\n", encoding="utf-8")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    streams.stream_ingest(streams.read_jsonl_stream(spark, str(land)), out, ckpt)
+    (land / "b.jsonl").write_text("\n".join(r["line"] for r in rows[half:]) + "\n", encoding="utf-8")
+    streams.stream_ingest(streams.read_jsonl_stream(spark, str(land)), out, ckpt)
+    got = streams.read_stream_table(spark, out, "decoded_events", telemetry.DECODED_EVENT_COLUMNS)
+    want = telemetry.decoded_events(telemetry.decode(read_log_lines(spark, str(land))))
+    cols = telemetry.DECODED_EVENT_COLUMNS
+    assert _rows(got, cols) == _rows(want, cols)
+    assert _rows(got, cols) == _rows(telemetry.decoded_events(telemetry.decode(lines)), cols)
