@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from telemetry_spark.models import classifier, forecast, isolation_forest, kmeans, pca, pipeline
 from telemetry_spark.models.features import FEATURES, Z_FEATURES
