@@ -6,7 +6,7 @@ A store is a folder holding one Parquet table per name, ``<name>.parquet``
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,17 +25,52 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-@dataclass
 class Tables:
-    """The five fact tables and the raw staff directory of one store."""
+    """The five fact tables and the raw staff directory of one store.
+
+    Tables can be given as DataFrames, or read on first use through
+    ``loader`` (a function of the table name), so a job that needs two tables
+    never lists or analyses the other four.
+    """
+
+    NAMES = FACT_TABLES + ("staff_directory",)
+
+    def __init__(
+        self,
+        api_requests: DataFrame | None = None,
+        tool_decisions: DataFrame | None = None,
+        tool_results: DataFrame | None = None,
+        user_prompts: DataFrame | None = None,
+        api_errors: DataFrame | None = None,
+        staff_directory: DataFrame | None = None,
+        _employees: DataFrame | None = None,
+        loader: Callable[[str], DataFrame] | None = None,
+    ) -> None:
+        given = {
+            "api_requests": api_requests,
+            "tool_decisions": tool_decisions,
+            "tool_results": tool_results,
+            "user_prompts": user_prompts,
+            "api_errors": api_errors,
+            "staff_directory": staff_directory,
+        }
+        self._frames = {name: df for name, df in given.items() if df is not None}
+        self._loader = loader
+        self._employees = _employees
 
-    api_requests: DataFrame
-    tool_decisions: DataFrame
-    tool_results: DataFrame
-    user_prompts: DataFrame
-    api_errors: DataFrame
-    staff_directory: DataFrame
-    _employees: DataFrame | None = field(default=None, repr=False)
+    def fact(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self._loader is None:
+                raise KeyError(f"table {name} was not given")
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    api_requests = property(lambda self: self.fact("api_requests"))
+    tool_decisions = property(lambda self: self.fact("tool_decisions"))
+    tool_results = property(lambda self: self.fact("tool_results"))
+    user_prompts = property(lambda self: self.fact("user_prompts"))
+    api_errors = property(lambda self: self.fact("api_errors"))
+    staff_directory = property(lambda self: self.fact("staff_directory"))
 
     @property
     def employees(self) -> DataFrame:
@@ -46,12 +81,8 @@ class Tables:
             self._employees = employees_dim(self.staff_directory)
         return self._employees
 
-    def fact(self, name: str) -> DataFrame:
-        return getattr(self, name)
-
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:
-    """Lazily binds the six tables of the store in ``folder``; sets the session to UTC."""
+    """Binds the six tables of the store in ``folder``, each read on first use; sets the session to UTC."""
     use_utc(spark)
-    names = FACT_TABLES + ("staff_directory",)
-    return Tables(**{n: read_table(spark, folder, n) for n in names})
+    return Tables(loader=lambda name: read_table(spark, folder, name))
