@@ -57,6 +57,11 @@ class Tables:
         self._frames = {name: df for name, df in given.items() if df is not None}
         self._loader = loader
         self._employees = _employees
+        # Dates, hours and weekdays are UTC: the zone is fixed when each derived
+        # DataFrame is analysed, so it is set before any operator builds one.
+        for df in self._frames.values():
+            use_utc(df.sparkSession)
+            break
 
     def fact(self, name: str) -> DataFrame:
         if name not in self._frames:
