@@ -4,6 +4,8 @@ import datetime as dt
 
 import pytest
 
+from tests.compare import assert_same
+
 from telemetry_spark.operators import cost, overview, sessions, tools, users
 from telemetry_spark.schemas import FACT_SCHEMAS, STAFF_DIRECTORY
 from telemetry_spark.tables import Tables
@@ -81,3 +83,17 @@ def test_levels_sort_as_text(tiny):
     assert levels == ["L1", "L10", "L2"]  # L1 costs most; the 0.5 tie sorts "L10" before "L2"
     ranked = users.user_rankings(tiny).collect()
     assert [r["user_email"] for r in ranked] == ["cat@x", "amy@x", "bob@x"]
+
+
+def test_hours_are_utc_whatever_the_session_zone(spark, sf001):
+    from telemetry_spark.operators import activity
+    from telemetry_spark.tables import load_tables
+    from tests.compare import run_sql
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = activity.hourly_activity(load_tables(spark, sf001)).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same(got, run_sql(sf001, activity.HOURLY_ACTIVITY_SQL))
