@@ -5,7 +5,6 @@ their names (``api_requests``, ..., ``staff_directory``). The statements are
 written for DuckDB and are used by the tests to check the Spark jobs.
 """
 
-from telemetry_spark import jobs
 from telemetry_spark.operators import activity, cost, errors, overview, report, sessions, tools, users
 from telemetry_spark.plans import adhoc
 from telemetry_spark.models import features, forecast
@@ -16,7 +15,7 @@ EXPECTED_SQL = {
     "overview_stats": overview.OVERVIEW_STATS_SQL,
     "kpi_cards": overview.KPI_CARDS_SQL,
     "quick_stats": overview.QUICK_STATS_SQL,
-    "filtered_overview": overview.filtered_overview_sql(jobs.REPORT_PRACTICE, jobs.REPORT_DATE_FROM, jobs.REPORT_DATE_TO),
+    "filtered_overview": overview.FILTERED_OVERVIEW_SQL,
     "filter_options": overview.FILTER_OPTIONS_SQL,
     "daily_trends": cost.DAILY_TRENDS_SQL,
     "token_analysis": cost.TOKEN_ANALYSIS_SQL,

@@ -31,12 +31,6 @@ from telemetry_spark.tables import load_tables, read_table, table_path
 
 log = logging.getLogger(__name__)
 
-# Parameters of the parameterised reports when run as jobs.
-REPORT_PRACTICE = "Core Platform"
-REPORT_DATE_FROM = "2026-11-01"
-REPORT_DATE_TO = "2026-11-14"
-
-
 def overview_stats(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Headline totals over requests and the four other event tables."""
     return overview.overview_stats(load_tables(spark, folder), filters)
@@ -54,7 +48,7 @@ def quick_stats(spark: SparkSession, folder: str, filters: Filters | None = None
 
 def filtered_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Overview for one practice and an inclusive date range."""
-    return overview.filtered_overview(load_tables(spark, folder), REPORT_PRACTICE, REPORT_DATE_FROM, REPORT_DATE_TO)
+    return overview.filtered_overview(load_tables(spark, folder))
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:

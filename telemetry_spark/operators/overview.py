@@ -104,7 +104,15 @@ def overview_stats(t: Tables, f: Filters | None = None) -> DataFrame:
     return overview_from(requests, counted)
 
 
-def filtered_overview(t: Tables, practice: str, date_from, date_to) -> DataFrame:
+# The practice and date range the filtered overview reports on when run as a job.
+REPORT_PRACTICE = "Core Platform"
+REPORT_DATE_FROM = "2026-11-01"
+REPORT_DATE_TO = "2026-11-14"
+
+
+def filtered_overview(
+    t: Tables, practice: str = REPORT_PRACTICE, date_from=REPORT_DATE_FROM, date_to=REPORT_DATE_TO
+) -> DataFrame:
     """Overview for one practice and an inclusive date range."""
     return overview_stats(t, Filters(date_from=date_from, date_to=date_to, practice=practice))
 
@@ -289,3 +297,6 @@ v AS (
 SELECT field, value FROM v
 ORDER BY list_position(['practice','level','user_email','model','tool_name','min_timestamp','max_timestamp'], field), value
 """
+
+
+FILTERED_OVERVIEW_SQL = filtered_overview_sql(REPORT_PRACTICE, REPORT_DATE_FROM, REPORT_DATE_TO)
