@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -30,8 +28,3 @@ def shared_root(spark: SparkSession) -> str:
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below :func:`shared_root`."""
     return "/".join([shared_root(spark), *parts])
-
-
-def fresh_shared_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below :func:`shared_root` for one run of a job."""
-    return shared_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
