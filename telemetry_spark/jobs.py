@@ -412,8 +412,8 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_features(spark: SparkSession, folder: str) -> DataFrame:
-    """``session_id``, ``practice`` and the twelve features as doubles, nulls as 0."""
-    return features_mod.session_features(load_tables(spark, folder))
+    """Twelve features per session, materialized once in the shared folder for reuse by the models."""
+    return pipeline.session_data(load_tables(spark, folder)).features
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
