@@ -14,7 +14,6 @@ directly; these functions only bind them to a store.
 from __future__ import annotations
 
 import hashlib
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +28,6 @@ from telemetry_spark.sources import ingest, staff, telemetry
 from telemetry_spark.streaming import ingest as streams
 from telemetry_spark.tables import load_tables, read_table, table_path
 
-log = logging.getLogger(__name__)
-
 def overview_stats(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Headline totals over requests and the four other event tables."""
     return overview.overview_stats(load_tables(spark, folder), filters)
@@ -329,7 +326,6 @@ def _store_slug(folder: str) -> str:
 def staff_directory_load(spark: SparkSession, folder: str) -> DataFrame:
     """Validated employees; fails on a repeated email and logs the skipped row count."""
     load = staff.load_staff_directory(read_table(spark, folder, "staff_directory"))
-    log.info("staff directory: %d rows skipped for a missing field", load.skipped)
     return load.employees
 
 

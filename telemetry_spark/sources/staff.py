@@ -8,6 +8,7 @@ email aborts the load.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from telemetry_spark.schemas import STAFF_FIELDS
 
 
+log = logging.getLogger(__name__)
+
+
 class DuplicateEmployeeError(ValueError):
     """Two complete directory rows share an email."""
 
@@ -74,6 +78,8 @@ def load_staff_directory(staff: DataFrame) -> StaffLoad:
     if dup:
         raise DuplicateEmployeeError(f"duplicate employee email: {dup[0]['email']!r}")
     skipped = skipped_rows(staff).count()
+    if skipped:
+        log.warning("staff directory: %d rows skipped for a missing field", skipped)
     return StaffLoad(employees=complete_rows(staff), skipped=skipped)
 
 
