@@ -59,6 +59,8 @@ EXPECTED_SQL = {
     "hourly_activity": activity.HOURLY_ACTIVITY_SQL,
     "activity_heatmap": activity.ACTIVITY_HEATMAP_SQL,
     "error_rate_trend": errors.ERROR_RATE_TREND_SQL,
+    "cost_by_terminal_type": cost.COST_BY_TERMINAL_TYPE_SQL,
+    "session_duration_histogram": sessions.SESSION_DURATION_HISTOGRAM_SQL,
     "retry_distribution": errors.RETRY_DISTRIBUTION_SQL,
     "decoded_events": telemetry.DECODED_EVENTS_SQL,
     "ingest_counts": telemetry.INGEST_COUNTS_SQL,

@@ -113,6 +113,11 @@ def week_over_week(spark: SparkSession, folder: str, filters: Filters | None = N
     return cost.week_over_week(load_tables(spark, folder), filters)
 
 
+def cost_by_terminal_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost, requests, active users and sessions per terminal type, costliest first."""
+    return cost.cost_by_terminal_type(load_tables(spark, folder))
+
+
 def recent_daily_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Daily trends for the ``days`` calendar days ending at the latest request date."""
     return cost.recent_daily_cost(load_tables(spark, folder))
@@ -248,6 +253,11 @@ def session_analysis(spark: SparkSession, folder: str, filters: Filters | None =
     return sessions.session_analysis(load_tables(spark, folder), filters)
 
 
+def session_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How many sessions last how long: equal-width bins of ``duration_minutes``, empty bins included."""
+    return sessions.session_duration_histogram(load_tables(spark, folder))
+
+
 def avg_session_cost_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Mean session cost per seniority level."""
     return sessions.avg_session_cost_by_level(load_tables(spark, folder))

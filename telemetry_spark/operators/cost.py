@@ -268,6 +268,24 @@ def recent_daily_cost(t: Tables, days: int = 14) -> DataFrame:
     return daily_from(recent).orderBy("date")
 
 
+
+def cost_by_terminal_type(t: Tables) -> DataFrame:
+    """Cost, requests, active users and sessions per terminal type, costliest first."""
+    g = t.api_requests.groupBy("terminal_type").agg(
+        money_sum("cost_usd").alias("_cost"),
+        F.count(F.lit(1)).alias("request_count"),
+        F.count_distinct("user_email").alias("user_count"),
+        F.count_distinct("session_id").alias("session_count"),
+    )
+    return _with_share(g, "_cost").select(
+        "terminal_type",
+        F.col("_cost").cast("double").alias("total_cost"),
+        "request_count",
+        "user_count",
+        "session_count",
+        "cost_share_pct",
+    ).orderBy(F.desc("total_cost"), "terminal_type")
+
 _DAILY_SQL = """
 SELECT event_date AS date, CAST(SUM(CAST(cost_usd AS DECIMAL(38,12))) AS DOUBLE) AS daily_cost,
        COUNT(*) AS daily_requests, CAST(SUM(input_tokens) AS BIGINT) AS daily_input_tokens,
@@ -386,3 +404,14 @@ SELECT * FROM ({_DAILY_SQL})
 WHERE date > (SELECT MAX(event_date) FROM api_requests) - INTERVAL 14 DAY
 ORDER BY date
 """
+
+COST_BY_TERMINAL_TYPE_SQL = """
+WITH g AS (SELECT terminal_type, SUM(CAST(cost_usd AS DECIMAL(38,12))) AS c, COUNT(*) AS n,
+                  COUNT(DISTINCT user_email) AS users, COUNT(DISTINCT session_id) AS sessions
+           FROM api_requests GROUP BY terminal_type)
+SELECT terminal_type, CAST(c AS DOUBLE) AS total_cost, n AS request_count, users AS user_count,
+       sessions AS session_count,
+       CASE WHEN SUM(c) OVER () <> 0
+            THEN round_even(CAST(c AS DOUBLE) / CAST(SUM(c) OVER () AS DOUBLE) * 100, 1) END AS cost_share_pct
+FROM g ORDER BY total_cost DESC, terminal_type
+"""

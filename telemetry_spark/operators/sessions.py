@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from telemetry_spark.functions.exprs import minutes_1dp, money_sum, ratio
 from telemetry_spark.functions.filters import SCOPES, Filters, date_bounds, select_employees
+from telemetry_spark.operators.users import equal_width_histogram
 from telemetry_spark.tables import Tables
 
 SUMMARY_COLUMNS = [
@@ -139,6 +140,12 @@ def avg_session_cost_by_practice(t: Tables, practices: list[str] | None = None)
     )
 
 
+
+def session_duration_histogram(t: Tables, bins: int = 20) -> DataFrame:
+    """How many sessions last how long: equal-width bins of ``duration_minutes``, empty bins included."""
+    durations = session_stats_rows(t).select("duration_minutes")
+    return equal_width_histogram(durations, "duration_minutes", bins, "session_count")
+
 _EMPLOYEES_SQL = """
 SELECT email, full_name, practice, level, location FROM staff_directory
 WHERE email IS NOT NULL AND full_name IS NOT NULL AND practice IS NOT NULL
@@ -190,3 +197,15 @@ AVG_SESSION_COST_BY_PRACTICE_SQL = f"""
 SELECT practice, COUNT(*) AS session_count, AVG(total_cost) AS avg_session_cost
 FROM ({SESSION_SUMMARY_SQL}) GROUP BY practice ORDER BY avg_session_cost DESC, practice
 """
+
+SESSION_DURATION_HISTOGRAM_SQL = f"""
+WITH x AS (SELECT duration_minutes AS x FROM ({_STATS_SQL})),
+s AS (SELECT MIN(x) AS lo, MAX(x) AS hi, CASE WHEN MAX(x) > MIN(x) THEN 20 ELSE 1 END AS nbins,
+             (MAX(x) - MIN(x)) / 20.0 AS width FROM x HAVING COUNT(*) > 0),
+b AS (SELECT CASE WHEN s.width = 0 THEN 0 ELSE LEAST(CAST(FLOOR((x.x - s.lo) / s.width) AS INTEGER), s.nbins - 1) END
+               AS bin, COUNT(*) AS n FROM x, s GROUP BY 1),
+g AS (SELECT CAST(range AS INTEGER) AS bin, s.lo, s.width FROM s, range(s.nbins))
+SELECT g.bin, g.lo + g.bin * g.width AS bin_start, g.lo + g.bin * g.width + g.width AS bin_end,
+       COALESCE(b.n, 0) AS session_count
+FROM g LEFT JOIN b USING (bin) ORDER BY bin
+"""
