@@ -60,6 +60,7 @@ EXPECTED_SQL = {
     "activity_heatmap": activity.ACTIVITY_HEATMAP_SQL,
     "error_rate_trend": errors.ERROR_RATE_TREND_SQL,
     "cost_by_terminal_type": cost.COST_BY_TERMINAL_TYPE_SQL,
+    "scope_version_adoption": activity.SCOPE_VERSION_ADOPTION_SQL,
     "session_duration_histogram": sessions.SESSION_DURATION_HISTOGRAM_SQL,
     "retry_distribution": errors.RETRY_DISTRIBUTION_SQL,
     "decoded_events": telemetry.DECODED_EVENTS_SQL,

@@ -278,6 +278,11 @@ def activity_heatmap(spark: SparkSession, folder: str, filters: Filters | None =
     return activity.activity_heatmap(load_tables(spark, folder), filters)
 
 
+def scope_version_adoption(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and distinct users per client version and UTC date, to follow upgrades."""
+    return activity.scope_version_adoption(load_tables(spark, folder))
+
+
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct users per event date across all five fact tables."""
     return approx.approx_daily_active_users(load_tables(spark, folder))

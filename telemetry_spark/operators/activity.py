@@ -1,4 +1,4 @@
-"""When work happens: request counts by weekday and hour, and the heat-map matrix."""
+"""When and how work happens: requests by weekday and hour, the heat-map matrix, client versions."""
 
 from __future__ import annotations
 
@@ -43,6 +43,15 @@ def activity_heatmap(t: Tables, f: Filters | None = None) -> DataFrame:
     ).orderBy("day_order")
 
 
+
+def scope_version_adoption(t: Tables) -> DataFrame:
+    """Requests and distinct users per client version and UTC date, to follow upgrades."""
+    return (
+        t.api_requests.groupBy(F.col("event_date").alias("date"), "scope_version")
+        .agg(F.count(F.lit(1)).alias("request_count"), F.count_distinct("user_email").alias("user_count"))
+        .orderBy("date", "scope_version")
+    )
+
 HOURLY_ACTIVITY_SQL = """
 SELECT CAST(dayofweek(timezone('UTC', timestamp)) AS INTEGER) AS day_of_week,
        CAST(hour(timezone('UTC', timestamp)) AS INTEGER) AS hour, COUNT(*) AS event_count
@@ -56,3 +65,8 @@ SELECT ['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'][
 {", ".join(f"CAST(COALESCE(SUM(event_count) FILTER (WHERE hour = {h}), 0) AS BIGINT) AS h{h:02d}" for h in range(24))}
 FROM d GROUP BY day_order ORDER BY day_order
 """
+
+SCOPE_VERSION_ADOPTION_SQL = """
+SELECT event_date AS date, scope_version, COUNT(*) AS request_count, COUNT(DISTINCT user_email) AS user_count
+FROM api_requests GROUP BY event_date, scope_version ORDER BY date, scope_version
+"""
