@@ -293,6 +293,11 @@ def approx_tool_duration_quantiles(spark: SparkSession, folder: str) -> DataFram
     return approx.approx_tool_duration_quantiles(load_tables(spark, folder))
 
 
+def tool_latency_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Uses, mean duration and approximate 90th percentile duration per tool and UTC date."""
+    return approx.tool_latency_by_day(load_tables(spark, folder))
+
+
 def approx_distinct_sessions_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct sessions and users per model, with exact request counts."""
     return approx.approx_distinct_sessions_by_model(load_tables(spark, folder))

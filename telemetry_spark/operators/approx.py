@@ -62,3 +62,21 @@ def approx_distinct_sessions_by_model(t: Tables) -> DataFrame:
         )
         .orderBy("model")
     )
+
+
+def tool_latency_by_day(t: Tables) -> DataFrame:
+    """Uses, mean duration and approximate 90th percentile duration per tool and UTC date.
+
+    The percentile is an actual duration of that tool and day whose rank is
+    within ``use_count / QUANTILE_ACCURACY`` of the exact one, so a release
+    that slows a tool shows up without sorting any day's results.
+    """
+    return (
+        t.tool_results.groupBy(F.col("event_date").alias("date"), "tool_name")
+        .agg(
+            F.count(F.lit(1)).alias("use_count"),
+            F.avg("duration_ms").alias("avg_duration_ms"),
+            F.percentile_approx("duration_ms", 0.9, QUANTILE_ACCURACY).cast("long").alias("p90_ms"),
+        )
+        .orderBy("date", "tool_name")
+    )

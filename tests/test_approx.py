@@ -53,3 +53,18 @@ def test_duration_quantiles_are_actual_values_near_the_exact_rank(store):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             slack = max(1, 0.01 * n)
             assert min(abs(r - target) for r in ranks) <= slack
+
+
+def test_tool_latency_by_day(store):
+    got = approx.tool_latency_by_day(store).toPandas()
+    tr = store.tool_results.select("event_date", "tool_name", "duration_ms").toPandas()
+    groups = tr.groupby(["event_date", "tool_name"])
+    assert len(got) == groups.ngroups
+    for r in got.itertuples():
+        values = sorted(groups.get_group((r.date, r.tool_name))["duration_ms"])
+        n = len(values)
+        assert r.use_count == n
+        assert r.avg_duration_ms == pytest.approx(sum(values) / n)
+        assert r.p90_ms in set(values)
+        ranks = [i + 1 for i, x in enumerate(values) if x == r.p90_ms]
+        assert min(abs(k - math.ceil(0.9 * n)) for k in ranks) <= max(1, 0.01 * n)
