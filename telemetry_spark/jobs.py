@@ -325,8 +325,12 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     use_utc(spark)
     lines = read_table(spark, folder, "telemetry_lines")
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) read the input as is
+        return lines
+    if splits < cores:
         lines = lines.repartition(cores, "line_no")
     return lines
 
