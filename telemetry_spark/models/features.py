@@ -54,8 +54,11 @@ def keep(df: DataFrame) -> DataFrame:
     once, survives the loss of executors and stops every pass from
     recomputing the session aggregation.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
+    try:
+        sc = df.sparkSession.sparkContext
+    except Exception:  # Spark Connect: the server's spark.checkpoint.dir is used
+        sc = None
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
 
