@@ -19,7 +19,10 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # Spark Connect exposes no SparkContext
+            root = None
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder")
     return root.rstrip("/")
