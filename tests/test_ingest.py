@@ -113,3 +113,31 @@ def test_incremental_append_survives_a_crash_before_the_manifest(spark, sf001, t
     want, _ = _brute_counts(lines)
     for t in FACT_TABLES:
         assert ingest.appended_rows(spark, store, t).count() == want[TYPE_OF[t]]
+
+
+def test_incremental_append_touches_only_its_dates(spark, sf001, tmp_path):
+    import os
+
+    store = str(tmp_path / "increments")
+    lines = _read(spark, sf001, "telemetry_lines")
+    ingest.append_drop(lines, store)
+    _, ok = _brute_counts(lines)
+    for table in FACT_TABLES:
+        folder = table_path(store, table)
+        dates = {d.split("=", 1)[1] for d in os.listdir(folder) if d.startswith("event_date=")}
+        want = {str(r["event_date"]) for r in ok if r["event_type"] == TYPE_OF[table]}
+        assert dates == want
+    before = {
+        os.path.join(root, f): os.path.getmtime(os.path.join(root, f))
+        for root, _, fs in os.walk(store)
+        for f in fs
+        if f.endswith(".parquet") and "_applied_files" not in root
+    }
+    assert ingest.append_drop(lines, store) == []
+    after = {
+        os.path.join(root, f): os.path.getmtime(os.path.join(root, f))
+        for root, _, fs in os.walk(store)
+        for f in fs
+        if f.endswith(".parquet") and "_applied_files" not in root
+    }
+    assert after == before
