@@ -164,8 +164,9 @@ def parse_money(text: Column) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """An ISO-8601 instant; text without a zone is taken as UTC."""
-    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$"), text).otherwise(F.concat(text, F.lit("Z")))
+    """An ISO-8601 instant; text without a zone is taken as UTC, without seconds as ``:00``."""
+    full = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})($|Z|[+-])", "$1:00$2")
+    zoned = F.when(full.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$"), full).otherwise(F.concat(full, F.lit("Z")))
     return F.when(text.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(zoned))
 
 
@@ -400,10 +401,11 @@ def _decode_sql() -> str:
         f"THEN TRY_CAST(trim({money}) AS DOUBLE) END"
     )
     ts_text = attr("attributes", "event.timestamp")
+    ts_full = f"regexp_replace({ts_text}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}})($|Z|[+-])', '\\1:00\\2')"
     ts = (
         f"CASE WHEN regexp_full_match({ts_text}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}(:?\\d{{2}})?)?') "
-        f"THEN TRY_CAST(CASE WHEN regexp_matches({ts_text}, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN {ts_text} "
-        f"ELSE {ts_text} || 'Z' END AS TIMESTAMPTZ) END"
+        f"THEN TRY_CAST(CASE WHEN regexp_matches({ts_full}, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN {ts_full} "
+        f"ELSE {ts_full} || 'Z' END AS TIMESTAMPTZ) END"
     )
     body_cases = " ".join(f"WHEN '{BODY_PREFIX}{et}' THEN '{et}'" for et in EVENT_TYPES)
     session = f"COALESCE({attr('attributes', 'session.id')}, {attr('attributes', SESSION_ID_FALLBACK)})"
@@ -528,10 +530,11 @@ def _rejects_sql() -> str:
         )
 
     ts_text = attr("attributes", "event.timestamp")
+    ts_full = f"regexp_replace({ts_text}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}})($|Z|[+-])', '\\1:00\\2')"
     bad_ts = (
         f"NOT COALESCE(regexp_full_match({ts_text}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}(:?\\d{{2}})?)?') "
-        f"AND TRY_CAST(CASE WHEN regexp_matches({ts_text}, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN {ts_text} "
-        f"ELSE {ts_text} || 'Z' END AS TIMESTAMPTZ) IS NOT NULL, FALSE)"
+        f"AND TRY_CAST(CASE WHEN regexp_matches({ts_full}, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN {ts_full} "
+        f"ELSE {ts_full} || 'Z' END AS TIMESTAMPTZ) IS NOT NULL, FALSE)"
     )
     body_cases = " ".join(f"WHEN '{BODY_PREFIX}{et}' THEN '{et}'" for et in EVENT_TYPES)
     steps = ["WHEN msg IS NULL THEN 'message missing'", "WHEN NOT msg_ok THEN 'message is not a JSON object'"]

@@ -101,3 +101,36 @@ def test_odd_line_shapes(spark):
     got = sorted((r["line_no"], r["event_index"]) for r in telemetry.ingest_rejects(decoded).collect())
     want = sorted(x for _, _, bad in brute for x in bad)
     assert got == want
+
+
+def test_timestamps_with_offsets_land_on_their_utc_date(spark):
+    import json
+
+    # made-up events for the test: one timestamp per accepted form, plus refused ones
+    stamps = [
+        "2026-11-30T23:30:00.000Z",
+        "2026-11-30T23:30:00+01:00",
+        "2026-12-01T00:30:00.5-02:00",
+        "2026-11-30 23:30:00",
+        "2026-11-30T23:30",
+        "2026-11-30T23:30:00.1234567Z",
+        "2026-11-31T10:00:00Z",
+        "30/11/2026 10:00",
+    ]
+    resource = {k: "x" for k in telemetry.RESOURCE_KEYS}
+    events = []
+    for i, stamp in enumerate(stamps):
+        attrs = {
+            "event.timestamp": stamp, "session.id": "s", "user.email": "u@x", "user.id": "u",
+            "user.account_uuid": "a", "organization.id": "o", "terminal.type": "t", "prompt_length": "5",
+        }
+        msg = {"body": "codeagent.user_prompt", "attributes": attrs, "scope": {"name": "n", "version": "1"}, "resource": resource}
+        events.append({"id": str(i), "timestamp": 0, "message": json.dumps(msg)})
+    line = json.dumps({"logEvents": events})
+    lines = spark.createDataFrame([(1, "f", line)], TELEMETRY_LINES)
+    got = {r["event_id"]: (r["timestamp"], r["event_date"]) for r in telemetry.decoded_events(telemetry.decode(lines)).collect()}
+    _, ok, bad = decode_line(1, line)
+    want = {r["event_id"]: (r["timestamp"], r["event_date"]) for r in ok}
+    assert got == want
+    assert len(bad) == len(stamps) - len(ok)
+    assert want["1"][1].isoformat() == "2026-11-30" and want["2"][1].isoformat() == "2026-12-01"
