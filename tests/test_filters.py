@@ -119,3 +119,10 @@ def test_out_of_scope_filters_change_nothing(spark, store, values):
     assert_same(
         cost.cost_by_model(store, Filters(model=values["model"])).toPandas(), cost.cost_by_model(store).toPandas()
     )
+
+
+def test_empty_strings_mean_no_filter(spark, store):
+    empty = Filters(date_from="", date_to="", user_email="", practice="", level="", model="", tool_name="")
+    assert empty.is_empty()
+    assert_same(cost.daily_trends(store, empty).toPandas(), cost.daily_trends(store).toPandas())
+    assert_same(overview.overview_stats(store, empty).toPandas(), overview.overview_stats(store).toPandas())
