@@ -96,3 +96,8 @@ def test_hours_are_utc_whatever_the_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert_same(got, run_sql(sf001, activity.HOURLY_ACTIVITY_SQL))
+
+
+def test_histogram_with_equal_values_has_one_bin(tiny):
+    rows = users.sessions_per_user_histogram(tiny).collect()
+    assert [(r["bin"], r["bin_start"], r["bin_end"], r["user_count"]) for r in rows] == [(0, 1.0, 1.0, 3)]
