@@ -89,7 +89,6 @@ def train(chunks: np.ndarray, starts: np.ndarray, label: np.ndarray, epochs: int
         "weights": rng.normal(0, 0.1, 2 * FILTERS).astype(np.float32), "offset": np.zeros(1, np.float32),
     }
     first, second = ({k: np.zeros_like(v) for k, v in params.items()} for _ in range(2))
-    share = np.clip(label.mean(), 0.02, 0.98)
     stops, step = np.r_[starts[1:], len(chunks)], 0
     for epoch in range(epochs):
         order = rng.permutation(len(label))
@@ -107,7 +106,7 @@ def train(chunks: np.ndarray, starts: np.ndarray, label: np.ndarray, epochs: int
             top = np.maximum.reduceat(active, cuts, axis=0)
             pooled = np.c_[np.add.reduceat(active, cuts, axis=0) / count[:, None], top]
             p = 1 / (1 + np.exp(-np.clip(pooled @ params["weights"] + params["offset"], -30, 30)))
-            error = (p - label[batch]) * np.where(label[batch] > 0, 0.5 / share, 0.5 / (1 - share)) / len(batch)
+            error = (p - label[batch]) / len(batch)
             down = error[:, None] * params["weights"][None, :]
             is_top = active == top[text_of]
             ties = np.add.reduceat(is_top, cuts, axis=0, dtype=np.float32)
@@ -153,11 +152,7 @@ def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None, s
         return ByteNetwork(np.zeros((WIDTH, 256, FILTERS), np.float32), np.zeros(FILTERS), np.zeros(2 * FILTERS), 0.0)
     sizes = sample.data.map(len).to_numpy() // CHUNK
     chunks = np.frombuffer(b"".join(sample.data), np.uint8).reshape(-1, CHUNK)
-    starts, label = np.r_[0, np.cumsum(sizes)[:-1]], (sample.quality.to_numpy() > 0).astype(np.float32)
-    # each text is also shown as a short text of its first words, since short texts are rare in the sample
-    short = chunks[starts].copy()
-    short[np.arange(CHUNK) >= np.random.default_rng(3).integers(12, 100, len(short))[:, None]] = 32
-    return train(np.concatenate([chunks, short]), np.r_[starts, len(chunks) + np.arange(len(short))], np.r_[label, label])
+    return train(chunks, np.r_[0, np.cumsum(sizes)[:-1]], (sample.quality.to_numpy() > 0).astype(np.float32))
 
 
 def probabilities(texts: pa.Array, network: ByteNetwork, tables: list[np.ndarray]) -> np.ndarray:
