@@ -1,8 +1,7 @@
 """Decoding raw JSONL log batches into typed events, in one narrow Spark stage.
 
 Each raw line is parsed once with ``from_json`` (strict JSON: no single
-quotes) into the batch fields and the array of log events; a corrupt-record
-column flags lines that are blank, truncated or not an object. One
+quotes, no ``NaN``) into the batch fields and the log events. One
 ``posexplode`` then emits, per line, either a single *line reject* row or a
 *batch* marker row followed by one row per log event. Each event's message
 is parsed once more into ``body``, ``attributes``, ``scope`` and
@@ -14,9 +13,11 @@ The resulting *decoded frame* carries all row kinds; accepted events, the
 reject quarantine, the five fact tables and the load counts are projections
 of it, so a load never parses a line twice.
 
-Notes on the JSON reader: trailing text after a complete object is refused
-by a closing-brace test; a ``logEvents`` value that is not an array of
-objects makes the whole line a reject.
+Notes on the JSON reader: it ignores what follows a complete value, so lines
+and messages are parsed as the only element of an array, where a second object
+or a stray brace is an error. Log events are read as variants: one that is not
+an object, or whose message is not text, is rejected and its siblings stay. A
+``logEvents`` value that is not an array makes the whole line a reject.
 """
 
 from __future__ import annotations
@@ -88,24 +89,19 @@ INT_PATTERN = r"^\s*([+-]?[0-9]+)(\.0*)?\s*$"
 MONEY_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
-CORRUPT = "_corrupt"
-# Text that ends an object: a closing brace followed only by JSON white space.
-CLOSES_OBJECT = r"\}[ \t\r\n]*$"
-JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def _struct(names, extra=()) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names] + list(extra))
 
 
-LOG_EVENT = _struct(["id", "timestamp", "message"])
 BATCH_SCHEMA = T.StructType(
     [
         T.StructField("year", T.StringType()),
         T.StructField("month", T.StringType()),
         T.StructField("day", T.StringType()),
-        T.StructField("logEvents", T.ArrayType(LOG_EVENT)),
-        T.StructField(CORRUPT, T.StringType()),
+        T.StructField("logEvents", T.VariantType()),
     ]
 )
 MESSAGE_SCHEMA = T.StructType(
@@ -116,7 +112,6 @@ MESSAGE_SCHEMA = T.StructType(
         ),
         T.StructField("scope", _struct(SCOPE_KEYS)),
         T.StructField("resource", _struct(RESOURCE_KEYS)),
-        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
@@ -170,6 +165,15 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(zoned))
 
 
+def _only_object(text: Column, schema: T.StructType) -> Column:
+    """The objects that a text holds; only a text of one JSON object gives exactly one."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+
+
+def _single(objects: str) -> Column:
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+
+
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     """Reason of the first failing check (a condition that is true on failure), else null."""
     out = None
@@ -199,26 +203,32 @@ def decode(lines: DataFrame, body_prefix: str = BODY_PREFIX) -> DataFrame:
     the rows with ``kind = 'event'`` and a null ``reason``.
     """
     use_utc(lines.sparkSession)
-    b = F.from_json("line", BATCH_SCHEMA, JSON_OPTIONS)
-    parsed = lines.select("line_no", "file_name", "line", b.alias("b"))
-    is_object = F.col("b").isNotNull() & F.col(f"b.{CORRUPT}").isNull() & F.col("line").rlike(CLOSES_OBJECT)
+    parsed = lines.select("line_no", "file_name", "line", _only_object(F.col("line"), BATCH_SCHEMA).alias("found")).select(
+        "line_no", "file_name", "line", _single("found").alias("b")
+    )
+    log_events = F.try_variant_get("b.logEvents", "$", "array<variant>")
+    no_events = F.col("b.logEvents").isNull() | F.is_variant_null("b.logEvents")
+    is_object = F.col("b").isNotNull() & (no_events | log_events.isNotNull())
     parsed_event = T.StructType(
         [
             T.StructField("id", T.StringType()),
             T.StructField("message", T.StringType()),
-            T.StructField("m", MESSAGE_SCHEMA),
+            T.StructField("found", T.ArrayType(MESSAGE_SCHEMA)),
         ]
     )
+
+    def read_event(event: Column) -> Column:
+        is_text = F.schema_of_variant(F.try_variant_get(event, "$.message", "variant")) == "STRING"
+        message = F.when(is_text, F.try_variant_get(event, "$.message", "string"))
+        return F.struct(
+            F.try_variant_get(event, "$.id", "string").alias("id"),
+            message.alias("message"),
+            _only_object(message, MESSAGE_SCHEMA).alias("found"),
+        )
+
     # Each message is parsed inside the generator's input, so the exploded
     # rows carry the parsed struct and no later projection parses it again.
-    events = F.transform(
-        F.coalesce("b.logEvents", F.array().cast(T.ArrayType(LOG_EVENT))),
-        lambda e: F.struct(
-            e["id"].alias("id"),
-            e["message"].alias("message"),
-            F.from_json(e["message"], MESSAGE_SCHEMA, JSON_OPTIONS).alias("m"),
-        ),
-    )
+    events = F.transform(F.coalesce(log_events, F.array().cast("array<variant>")), read_event)
     marker = F.array(F.lit(None).cast(parsed_event))
     items = F.when(~is_object, marker).otherwise(F.concat(marker, events))
     batch_date = F.try_to_date(
@@ -243,7 +253,7 @@ def decode(lines: DataFrame, body_prefix: str = BODY_PREFIX) -> DataFrame:
         F.when(F.col("_pos") > 0, (F.col("_pos") - 1).cast("int")).alias("event_index"),
         F.col("ev.id").alias("_id"),
         F.col("ev.message").alias("_message"),
-        F.col("ev.m").alias("m"),
+        _single("ev.found").alias("m"),
     )
     a, m = F.col("m.attributes"), F.col("m")
     msg = F.col("_message")
@@ -257,7 +267,7 @@ def decode(lines: DataFrame, body_prefix: str = BODY_PREFIX) -> DataFrame:
 
     checks: list[tuple[Column, str]] = [
         (msg.isNull(), "message missing"),
-        (m.isNull() | m[CORRUPT].isNotNull() | ~msg.rlike(CLOSES_OBJECT), "message is not a JSON object"),
+        (m.isNull(), "message is not a JSON object"),
         (event_type.isNull(), "unknown body"),
     ]
     for key in COMMON_ATTRIBUTES:
@@ -435,9 +445,7 @@ WITH l AS (
 ), b AS (
   SELECT *, CASE WHEN is_obj THEN json_extract(line, '$.logEvents') END AS le FROM l
 ), lines AS (
-  SELECT *, is_obj AND (le IS NULL OR json_type(le) = 'NULL'
-         OR (json_type(le) = 'ARRAY' AND COALESCE(list_bool_and(list_transform(
-               json_extract(le, '$[*]'), lambda e: json_type(e) = 'OBJECT')), TRUE))) AS ok,
+  SELECT *, is_obj AND (le IS NULL OR json_type(le) IN ('NULL', 'ARRAY')) AS ok,
          TRY_CAST(json_extract_string(line, '$.year') AS INTEGER) AS y,
          TRY_CAST(json_extract_string(line, '$.month') AS INTEGER) AS mo,
          TRY_CAST(json_extract_string(line, '$.day') AS INTEGER) AS d

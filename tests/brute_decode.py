@@ -82,9 +82,13 @@ def _ts(s):
     return base
 
 
+def _refuse(constant):
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _object(text):
     try:
-        o = json.loads(text)
+        o = json.loads(text, parse_constant=_refuse)
     except (ValueError, TypeError):
         return None
     return o if isinstance(o, dict) else None
@@ -98,11 +102,11 @@ def decode_line(line_no: int, line: str):
     events = o.get("logEvents")
     if events is None:
         return True, [], []
-    if not isinstance(events, list) or not all(isinstance(e, dict) for e in events):
+    if not isinstance(events, list):
         return False, [], [(line_no, None)]
     ok, bad = [], []
     for i, ev in enumerate(events):
-        row = _event(ev)
+        row = _event(ev) if isinstance(ev, dict) else None
         if row is None:
             bad.append((line_no, i))
         else:

@@ -134,3 +134,28 @@ def test_timestamps_with_offsets_land_on_their_utc_date(spark):
     assert got == want
     assert len(bad) == len(stamps) - len(ok)
     assert want["1"][1].isoformat() == "2026-11-30" and want["2"][1].isoformat() == "2026-12-01"
+
+
+def test_only_whole_json_objects_count(spark, sf001):
+    """One stray value costs no sibling, and text around an object makes it a reject. The broken lines are made up for the test."""
+    import json
+
+    stored = spark.read.schema(TELEMETRY_LINES).parquet(f"{sf001}/telemetry_lines.parquet").orderBy("line_no").collect()
+    good = next(r["line"] for r in stored if len(decode_line(1, r["line"])[1]) >= 5 and not decode_line(1, r["line"])[2])
+    batch = json.loads(good)
+    first, rest = batch["logEvents"][0], batch["logEvents"][1:]
+    changed = lambda **keys: json.dumps({**batch, **keys})
+    broken = [
+        changed(logEvents=[*batch["logEvents"], 5]), changed(logEvents=["x", *batch["logEvents"]]), changed(logEvents=[None, [], first]),
+        good + good, good + " " + good, good + "," + good, good + "}", good + " 7", good[:-1] + ', "extra": NaN}', "[" + good + "]", "", "5", "null",
+        changed(logEvents=[{**first, "message": json.loads(first["message"])}, *rest]),
+        changed(logEvents=[{**first, "message": first["message"] * 2}, *rest]), changed(logEvents=[{**first, "message": first["message"] + "}"}, *rest]),
+        changed(logEvents={"a": 1}), changed(logEvents=None), changed(logEvents=[]),
+    ]
+    rows = [(i, "made-up", line) for i, line in enumerate(broken)]
+    lines = spark.createDataFrame(rows, "line_no long, file_name string, line string")
+    decoded = telemetry.decode(lines).cache()
+    batches, ok, bad = _brute([dict(line_no=i, line=line) for i, _, line in rows])
+    assert Counter(map(_event_key, telemetry.decoded_events(decoded).collect())) == Counter(map(_event_key, ok))
+    assert Counter((r["line_no"], r["event_index"]) for r in telemetry.ingest_rejects(decoded).collect()) == Counter(bad)
+    assert decoded.where("kind = 'batch'").count() == batches
