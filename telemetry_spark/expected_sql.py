@@ -5,7 +5,7 @@ their names (``api_requests``, ..., ``staff_directory``). The statements are
 written for DuckDB and are used by the tests to check the Spark jobs.
 """
 
-from telemetry_spark.operators import activity, cost, errors, overview, report, sessions, tools, users
+from telemetry_spark.operators import activity, adoption, cost, errors, overview, report, sessions, tools, users
 from telemetry_spark.plans import adhoc
 from telemetry_spark.models import features, forecast
 from telemetry_spark.sources import ingest, staff, telemetry
@@ -63,6 +63,9 @@ EXPECTED_SQL = {
     "scope_version_adoption": activity.SCOPE_VERSION_ADOPTION_SQL,
     "session_duration_histogram": sessions.SESSION_DURATION_HISTOGRAM_SQL,
     "retry_distribution": errors.RETRY_DISTRIBUTION_SQL,
+    "retries_by_model": errors.RETRIES_BY_MODEL_SQL,
+    "user_retention": adoption.USER_RETENTION_SQL,
+    "unmatched_usage": adoption.UNMATCHED_USAGE_SQL,
     "decoded_events": telemetry.DECODED_EVENTS_SQL,
     "ingest_counts": telemetry.INGEST_COUNTS_SQL,
     "ingest_rejects": telemetry.INGEST_REJECTS_SQL,

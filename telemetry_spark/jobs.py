@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from telemetry_spark.functions.filters import Filters
 from telemetry_spark.models import classifier, forecast, isolation_forest, kmeans, pca, pipeline
 from telemetry_spark.models import features as features_mod
-from telemetry_spark.operators import activity, approx, cost, errors, overview, report, sessions, tools, users
+from telemetry_spark.operators import activity, adoption, approx, cost, errors, overview, report, sessions, tools, users
 from telemetry_spark.plans import adhoc
 from telemetry_spark.schemas import INGEST_REJECTS
 from telemetry_spark.session import shared_path, use_utc
@@ -43,9 +43,15 @@ def quick_stats(spark: SparkSession, folder: str, filters: Filters | None = None
     return overview.quick_stats(load_tables(spark, folder), filters)
 
 
-def filtered_overview(spark: SparkSession, folder: str) -> DataFrame:
+def filtered_overview(
+    spark: SparkSession,
+    folder: str,
+    practice: str = overview.REPORT_PRACTICE,
+    date_from: str = overview.REPORT_DATE_FROM,
+    date_to: str = overview.REPORT_DATE_TO,
+) -> DataFrame:
     """Overview for one practice and an inclusive date range."""
-    return overview.filtered_overview(load_tables(spark, folder))
+    return overview.filtered_overview(load_tables(spark, folder), practice, date_from, date_to)
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,6 +219,21 @@ def retry_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return errors.retry_distribution(load_tables(spark, folder))
 
 
+def retries_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors per day, model and status code, with their mean and largest retry attempt."""
+    return errors.retries_by_model(load_tables(spark, folder))
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Active users of each weekly cohort in each later week."""
+    return adoption.user_retention(load_tables(spark, folder))
+
+
+def unmatched_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage and cost of users that the directory lacks, with the email probably meant."""
+    return adoption.unmatched_usage(load_tables(spark, folder))
+
+
 def user_rankings(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Per-user cost, sessions, requests and tokens with directory attributes, costliest first."""
     return users.user_rankings(load_tables(spark, folder), filters)
@@ -263,9 +284,9 @@ def avg_session_cost_by_level(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.avg_session_cost_by_level(load_tables(spark, folder))
 
 
-def avg_session_cost_by_practice(spark: SparkSession, folder: str) -> DataFrame:
+def avg_session_cost_by_practice(spark: SparkSession, folder: str, practices: list[str] | None = None) -> DataFrame:
     """Mean session cost for each chosen practice (all practices by default)."""
-    return sessions.avg_session_cost_by_practice(load_tables(spark, folder))
+    return sessions.avg_session_cost_by_practice(load_tables(spark, folder), practices)
 
 
 def hourly_activity(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
@@ -317,22 +338,8 @@ def adhoc_sql(spark: SparkSession, folder: str, sql: str = adhoc.EXAMPLE_QUESTIO
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines, spread over the cores when the input has fewer splits than cores.
-
-    Decoding costs far more CPU than moving the raw text, so a drop that
-    arrives as a few large files is hash-partitioned by ``line_no`` first; a
-    large drop already has many more splits than cores and is read as is.
-    """
     use_utc(spark)
-    lines = read_table(spark, folder, "telemetry_lines")
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = lines.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) read the input as is
-        return lines
-    if splits < cores:
-        lines = lines.repartition(cores, "line_no")
-    return lines
+    return read_table(spark, folder, "telemetry_lines")
 
 
 # Version of the layout of written outputs; a new layout gets new folders, so
@@ -441,19 +448,19 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     return features_mod.standardize_features(features_mod.session_features(load_tables(spark, folder)))
 
 
-def _scored(spark: SparkSession, folder: str):
+def _scored(spark: SparkSession, folder: str, contamination: float = 0.05):
     data = pipeline.session_data(load_tables(spark, folder))
-    return data, isolation_forest.anomaly_scores(data.z)
+    return data, isolation_forest.anomaly_scores(data.z, contamination)
 
 
-def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_scores(spark: SparkSession, folder: str, contamination: float = 0.05) -> DataFrame:
     """Isolation-forest anomaly score, label and flag for every session."""
-    return _scored(spark, folder)[1]
+    return _scored(spark, folder, contamination)[1]
 
 
-def anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_summary(spark: SparkSession, folder: str, contamination: float = 0.05) -> DataFrame:
     """Sessions scored, sessions flagged, their ratio and the contamination used."""
-    return isolation_forest.anomaly_summary(_scored(spark, folder)[1])
+    return isolation_forest.anomaly_summary(_scored(spark, folder, contamination)[1], contamination)
 
 
 def top_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,14 +518,14 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
     return classifier.classification_report(classifier.predictions(clf, data.features))
 
 
-def _clusters(spark: SparkSession, folder: str):
+def _clusters(spark: SparkSession, folder: str, n_clusters: int = 4):
     data = pipeline.session_data(load_tables(spark, folder))
-    return data, kmeans.session_clusters(data.z)
+    return data, kmeans.session_clusters(data.z, n_clusters)
 
 
-def session_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """K-means cluster of every session (four clusters, best of ten starts)."""
-    return _clusters(spark, folder)[1]
+def session_clusters(spark: SparkSession, folder: str, n_clusters: int = 4) -> DataFrame:
+    """K-means cluster of every session (best of ten starts)."""
+    return _clusters(spark, folder, n_clusters)[1]
 
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -550,9 +557,9 @@ def cost_trend_fit(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.cost_trend_fit(load_tables(spark, folder))
 
 
-def cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def cost_forecast(spark: SparkSession, folder: str, days_ahead: int = 30) -> DataFrame:
     """Predicted cost for each of the next ``days_ahead`` calendar days; not clamped at 0."""
-    return forecast.cost_forecast(load_tables(spark, folder))
+    return forecast.cost_forecast(load_tables(spark, folder), days_ahead)
 
 
 def forecast_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -560,9 +567,11 @@ def forecast_summary(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_summary(load_tables(spark, folder))
 
 
-def ml_run_all(spark: SparkSession, folder: str) -> DataFrame:
+def ml_run_all(
+    spark: SparkSession, folder: str, contamination: float = 0.05, max_depth: int = 5, n_clusters: int = 4, days_ahead: int = 30
+) -> DataFrame:
     """Runs anomaly detection, practice classification, clustering and the cost forecast."""
-    return pipeline.ml_run_all(load_tables(spark, folder))
+    return pipeline.ml_run_all(load_tables(spark, folder), contamination, max_depth, n_clusters, days_ahead)
 
 
 # Streams over the raw lines; state and progress live in checkpoints below the shared folder.

@@ -135,6 +135,25 @@ def retry_distribution(t: Tables) -> DataFrame:
     )
 
 
+def retries_by_model(t: Tables) -> DataFrame:
+    """Errors per day, model and status code, with their mean and largest retry attempt."""
+    return (
+        t.api_errors.groupBy(F.col("event_date").alias("date"), "model", "status_code")
+        .agg(
+            F.count(F.lit(1)).alias("error_count"),
+            F.avg("attempt").alias("avg_retry_attempts"),
+            F.max("attempt").alias("max_retry_attempts"),
+        )
+        .orderBy("date", "model", "status_code")
+    )
+
+
+RETRIES_BY_MODEL_SQL = """
+SELECT event_date AS date, model, status_code, COUNT(*) AS error_count, AVG(attempt) AS avg_retry_attempts,
+       MAX(attempt) AS max_retry_attempts
+FROM api_errors GROUP BY ALL ORDER BY date, model, status_code
+"""
+
 _CATEGORY_SQL = """CASE WHEN starts_with(status_code, '4') THEN 'Client Error'
   WHEN starts_with(status_code, '5') THEN 'Server Error'
   WHEN status_code = 'timeout' THEN 'Timeout' ELSE 'Other' END"""

@@ -166,10 +166,10 @@ def written_store(spark: SparkSession, out_dir: str) -> Tables:
     return Tables(**facts, staff_directory=employees, _employees=employees)
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or ``None`` when nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -239,12 +239,10 @@ def _record_applied(spark: SparkSession, store_dir: str, files: list[str]) -> No
 
 def appended_rows(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
     """Rows appended to one fact table of the store, with their ``source_file``."""
-    schema = FACT_SCHEMAS[table]
-    df = _read_if_present(spark, table_path(store_dir, table))
-    if df is None:
-        empty = T.StructType(schema.fields + [T.StructField("source_file", T.StringType())])
-        return spark.createDataFrame([], empty)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], "source_file")
+    # declared, since Spark would read folders of file names like 20261101 as numbers
+    schema = T.StructType([*FACT_SCHEMAS[table].fields, T.StructField("source_file", T.StringType())])
+    df = _read_if_present(spark, table_path(store_dir, table), schema)
+    return spark.createDataFrame([], schema) if df is None else df.select(*schema.names)
 
 
 def incremental_ingest(history: Tables, lines: DataFrame, store_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def test_odd_rows(spark, odd, name):
     """On the odd tables the directory repeats complete emails, so jobs that
     read it must refuse to run; the others still match the expected SQL."""
     sql = EXPECTED_SQL[name]
-    if "staff_directory" in sql and name != "employee_key_check":
+    if "staff_directory" in sql and name not in ("employee_key_check", "unmatched_usage"):
         with pytest.raises(Exception, match="duplicate employee email"):
             getattr(jobs, name)(spark, odd).collect()
         return
