@@ -141,3 +141,14 @@ def test_incremental_append_touches_only_its_dates(spark, sf001, tmp_path):
         if f.endswith(".parquet") and "_applied_files" not in root
     }
     assert after == before
+
+
+def test_files_named_like_numbers(spark, sf0001, tmp_path):
+    """Folders of file names that look like numbers stay text beside other names."""
+    tables = load_tables(spark, sf0001)
+    stored = spark.read.parquet(f"{sf0001}/telemetry_lines.parquet").limit(40)
+    drop = stored.withColumn("file_name", F.lit("20261101")).unionByName(
+        spark.createDataFrame([(10**9, "late.jsonl", "{}")], stored.select("line_no", "file_name", "line").schema), allowMissingColumns=True
+    )
+    found = ingest.incremental_ingest(tables, drop, str(tmp_path / "store"))
+    assert found.where("added_rows > 0").count() > 0
