@@ -148,8 +148,7 @@ DECODED_COLUMNS = (
 
 def parse_int(text: Column) -> Column:
     """Integer text: optional sign, digits, an optional all-zero fraction, spaces around."""
-    digits = F.regexp_extract(text, INT_PATTERN, 1)
-    return F.when(text.rlike(INT_PATTERN), digits.try_cast("long"))
+    return F.regexp_extract(text, INT_PATTERN, 1).try_cast("long")
 
 
 def parse_money(text: Column) -> Column:
@@ -188,11 +187,11 @@ def _type_checks(a: Column, event_type: str) -> list[tuple[Column, str]]:
     for name in spec["text"] + spec["int"] + spec["money"]:
         checks.append((a[name].isNull(), f"missing field {name}"))
     for name in spec["int"]:
-        checks.append((parse_int(a[name]).isNull(), f"bad integer {name}"))
+        checks.append((F.col(f"_{name}").isNull(), f"bad integer {name}"))
     for name in spec["money"]:
-        checks.append((parse_money(a[name]).isNull(), f"bad amount {name}"))
+        checks.append((F.col(f"_{name}").isNull(), f"bad amount {name}"))
     for name in spec["optional_int"]:
-        checks.append((a[name].isNotNull() & parse_int(a[name]).isNull(), f"bad integer {name}"))
+        checks.append((a[name].isNotNull() & F.col(f"_{name}").isNull(), f"bad integer {name}"))
     return checks
 
 
@@ -263,7 +262,13 @@ def decode(lines: DataFrame, body_prefix: str = BODY_PREFIX) -> DataFrame:
         cond = body == F.lit(body_prefix + et)
         event_type = F.when(cond, F.lit(et)) if event_type is None else event_type.when(cond, F.lit(et))
     session_id = F.coalesce(a["session.id"], a[SESSION_ID_FALLBACK])
-    ts = parse_timestamp(a["event.timestamp"])
+    # each number and time is parsed once here, for its check and its value
+    parsed_values = {"_ts": parse_timestamp(a["event.timestamp"]), "_type": event_type}
+    for name, dtype in TYPE_COLUMNS:
+        if dtype != T.StringType():
+            parsed_values[f"_{name}"] = parse_money(a[name]) if name == "cost_usd" else parse_int(a[name])
+    rows = rows.withColumns(parsed_values)
+    ts, event_type = F.col("_ts"), F.col("_type")
 
     checks: list[tuple[Column, str]] = [
         (msg.isNull(), "message missing"),
@@ -292,14 +297,7 @@ def decode(lines: DataFrame, body_prefix: str = BODY_PREFIX) -> DataFrame:
     )
     raw = F.when(F.col("kind") == F.lit(LINE_REJECT), F.col("line")).when(F.col("kind") == F.lit(EVENT), msg)
 
-    typed = {}
-    for name, dtype in TYPE_COLUMNS:
-        value = a[name]
-        if name == "cost_usd":
-            value = parse_money(value)
-        elif dtype == T.LongType():
-            value = parse_int(value)
-        typed[name] = value
+    typed = {name: a[name] if dtype == T.StringType() else F.col(f"_{name}") for name, dtype in TYPE_COLUMNS}
 
     out = rows.select(
         "line_no",
