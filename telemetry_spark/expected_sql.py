@@ -5,10 +5,10 @@ their names (``api_requests``, ..., ``staff_directory``). The statements are
 written for DuckDB and are used by the tests to check the Spark jobs.
 """
 
-from telemetry_spark.operators import activity, adoption, cost, errors, overview, report, sessions, tools, users
+from telemetry_spark.operators import activity, adoption, cost, errors, overview, report, sessions, tools, turns, users
 from telemetry_spark.plans import adhoc
 from telemetry_spark.models import features, forecast
-from telemetry_spark.sources import ingest, staff, telemetry
+from telemetry_spark.sources import ingest, replays, staff, telemetry
 from telemetry_spark.streaming import ingest as streams
 
 EXPECTED_SQL = {
@@ -66,6 +66,8 @@ EXPECTED_SQL = {
     "retries_by_model": errors.RETRIES_BY_MODEL_SQL,
     "user_retention": adoption.USER_RETENTION_SQL,
     "unmatched_usage": adoption.UNMATCHED_USAGE_SQL,
+    "prompt_turns": turns.PROMPT_TURNS_SQL,
+    "replay_cleanup": replays.REPLAY_CLEANUP_SQL,
     "decoded_events": telemetry.DECODED_EVENTS_SQL,
     "ingest_counts": telemetry.INGEST_COUNTS_SQL,
     "ingest_rejects": telemetry.INGEST_REJECTS_SQL,
@@ -93,6 +95,8 @@ EXPECTED_SQL = {
 
 # Jobs whose result has no defined row order; compare them as sets of rows.
 UNORDERED = {
+    "prompt_turns",
+    "replay_cleanup",
     "session_features",
     "standardize_features",
     "session_summary",

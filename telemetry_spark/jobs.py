@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from telemetry_spark.functions.filters import Filters
 from telemetry_spark.models import classifier, forecast, isolation_forest, kmeans, pca, pipeline
 from telemetry_spark.models import features as features_mod
-from telemetry_spark.operators import activity, adoption, approx, cost, errors, overview, report, sessions, tools, users
+from telemetry_spark.operators import activity, adoption, approx, cost, errors, overview, report, sessions, tools, turns, users
 from telemetry_spark.plans import adhoc
 from telemetry_spark.schemas import INGEST_REJECTS
 from telemetry_spark.session import shared_path, use_utc
-from telemetry_spark.sources import ingest, staff, telemetry
+from telemetry_spark.sources import ingest, replays, staff, telemetry
 from telemetry_spark.streaming import ingest as streams
 from telemetry_spark.tables import load_tables, read_table, table_path
 
@@ -289,6 +289,11 @@ def avg_session_cost_by_practice(spark: SparkSession, folder: str, practices: li
     return sessions.avg_session_cost_by_practice(load_tables(spark, folder), practices)
 
 
+def prompt_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """What each prompt set off until its session's next prompt."""
+    return turns.prompt_turns(load_tables(spark, folder))
+
+
 def hourly_activity(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Requests per UTC weekday (0 = Sunday) and hour; only cells with requests."""
     return activity.hourly_activity(load_tables(spark, folder), filters)
@@ -429,6 +434,11 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.load_reconciliation(load_tables(spark, folder))
 
 
+def replay_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the fact tables without redelivered events; returns what the repeats had added."""
+    return replays.replay_cleanup(load_tables(spark, folder), shared_path(spark, "cleaned-store", _store_slug(folder)))
+
+
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Appends the store's raw drop to its fact history, once per source file."""
     store = shared_path(spark, "incremental-store", _store_slug(folder))

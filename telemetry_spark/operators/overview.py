@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_spark.functions.exprs import money_sum, ratio
+from telemetry_spark.functions.exprs import MONEY, money_sum, ratio
 from telemetry_spark.functions.filters import SCOPES, Filters, restrict
 from telemetry_spark.tables import Tables
 
@@ -52,14 +52,16 @@ def fold_rows(parts: list[DataFrame]) -> DataFrame:
 
 
 def _request_totals(requests: DataFrame) -> DataFrame:
-    return requests.agg(
-        money_sum("cost_usd").alias("_cost"),
+    """Sums and distinct counts, from one row per session and user rather than from every request."""
+    sums = ["input_tokens", "output_tokens", "cache_read_tokens"]
+    pairs = requests.groupBy("session_id", "user_email").agg(
+        money_sum("cost_usd").alias("_cost"), F.count(F.lit(1)).alias("api_requests"), *[F.sum(c).alias(c) for c in sums]
+    )
+    return pairs.agg(
+        F.sum("_cost").cast(MONEY).alias("_cost"),
         F.count_distinct("session_id").alias("total_sessions"),
         F.count_distinct("user_email").alias("total_users"),
-        F.count(F.lit(1)).alias("total_api_requests"),
-        F.sum("input_tokens").alias("total_input_tokens"),
-        F.sum("output_tokens").alias("total_output_tokens"),
-        F.sum("cache_read_tokens").alias("total_cache_read_tokens"),
+        *[F.sum(c).alias(f"total_{c}") for c in ["api_requests", *sums]],
     )
 
 
