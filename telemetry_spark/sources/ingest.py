@@ -8,11 +8,10 @@ tables partitioned by ``event_date`` and the reject table, each replacing
 earlier output. It returns the reconciliation of what it wrote.
 
 ``append_drop`` adds a new raw drop to an existing store, restart-safe per
-source file: every fact row is written under its ``event_date`` and
-``source_file`` partition with dynamic partition overwrite, so re-running a
-file rewrites its own partitions instead of adding them twice, and only the
-event dates the drop touches receive files. Applied files are recorded in a
-manifest after their rows are written.
+source file: all new files of a drop form one numbered load, whose rows are
+written under the load and their ``event_date``. Readers see finished loads
+only, so a load that stopped half way is simply done again. The number of
+folders depends on the loads and event dates, not on the number of files.
 """
 
 from __future__ import annotations
@@ -34,7 +33,9 @@ from telemetry_spark.tables import FACT_TABLES, Tables, table_path
 
 REJECT_ROUTE, BATCH_ROUTE = "reject", "batch"
 STAGE = "_decoded"
-MANIFEST = "_applied_files"
+FILES, FINISHED = "_load_files", "_finished_loads"
+FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+FINISHED_SCHEMA = T.StructType([T.StructField("load_id", T.LongType()), T.StructField("applied_at", T.TimestampType())])
 
 
 def _route() -> F.Column:
@@ -64,9 +65,10 @@ def _route_rows(staged: DataFrame, route: str) -> DataFrame:
     return staged.filter(F.col("route") == F.lit(route))
 
 
-def staged_fact_rows(staged: DataFrame, table: str) -> DataFrame:
+def staged_fact_rows(staged: DataFrame, table: str, *more: str) -> DataFrame:
+    """Rows of one fact table, with ``more`` columns of the decoded frame if asked."""
     rows = _route_rows(staged, TABLE_EVENT_TYPE[table])
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMAS[table].fields])
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMAS[table].fields], *more)
 
 
 def staged_rejects(staged: DataFrame) -> DataFrame:
@@ -176,73 +178,59 @@ def _read_if_present(spark: SparkSession, path: str, schema: T.StructType | None
         raise
 
 
-def _applied_files(spark: SparkSession, store_dir: str) -> set[str]:
-    manifest = _read_if_present(spark, table_path(store_dir, MANIFEST))
-    if manifest is None:
-        return set()
-    return {r["file_name"] for r in manifest.select("file_name").distinct().collect()}
+def _last_load(spark: SparkSession, store_dir: str) -> int:
+    """Number of the last finished load, 0 before the first."""
+    finished = _read_if_present(spark, table_path(store_dir, FINISHED), FINISHED_SCHEMA)
+    return 0 if finished is None else finished.agg(F.max("load_id")).first()[0] or 0
 
 
-def append_drop(lines: DataFrame, store_dir: str) -> list[str]:
-    """Appends the accepted events of a raw drop to the store; returns the files applied now.
+def _load_path(store_dir: str, name: str, load: int) -> str:
+    return f"{table_path(store_dir, name)}/load_id={load}"
 
-    Files already in the manifest are skipped. The remaining files are decoded
-    once and their rows written under ``event_date`` / ``source_file``
-    partitions with dynamic overwrite; a file interrupted half way is simply
-    rewritten on the next run. Rejected events go to the store's reject table.
+
+def _of_finished_loads(spark: SparkSession, store_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A table of the store without what an unfinished load has left in it."""
+    found = _read_if_present(spark, table_path(store_dir, name), T.StructType([*schema.fields, T.StructField("load_id", T.LongType())]))
+    if found is None:
+        return spark.createDataFrame([], schema)
+    return found.where(F.col("load_id") <= _last_load(spark, store_dir)).select(*schema.names)
+
+
+def append_drop(lines: DataFrame, store_dir: str) -> DataFrame:
+    """Appends the accepted events of a raw drop to the store; returns the ``file_name`` of each file applied now.
+
+    Files of finished loads are skipped. The others form one load: their names
+    are written first, then their rows, then a single row that marks the load as
+    finished. A load that stopped half way stays invisible, and the next one
+    takes its number and replaces all that it left. Rejected events go to the
+    store's reject table.
     """
     spark = lines.sparkSession
-    done = _applied_files(spark, store_dir)
-    files = [r["file_name"] for r in lines.select("file_name").distinct().collect()]
-    pending = sorted(f for f in files if f not in done)
-    if not pending:
-        return []
-    todo = lines.filter(F.col("file_name").isin(pending))
-    decoded = telemetry.decode(todo).withColumn("route", _route()).withColumn("source_file", F.col("file_name"))
-    stage_path = table_path(store_dir, STAGE)
-    (
-        decoded.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file", "route")
-        .parquet(stage_path)
-    )
-    staged = spark.read.parquet(stage_path).filter(F.col("source_file").isin(pending))
+    load = _last_load(spark, store_dir) + 1
+    applied = _of_finished_loads(spark, store_dir, FILES, FILES_SCHEMA)
+    files_path = _load_path(store_dir, FILES, load)
+    lines.select("file_name").distinct().join(applied, "file_name", "left_anti").write.mode("overwrite").parquet(files_path)
+    files = spark.read.schema(FILES_SCHEMA).parquet(files_path)
+    if files.isEmpty():
+        return files
+    staged = stage_decoded(lines.join(files, "file_name", "left_semi").select(lines.columns), table_path(store_dir, STAGE))
     for table in FACT_TABLES:
-        rows = staged.filter(F.col("route") == F.lit(TABLE_EVENT_TYPE[table])).select(
-            *[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMAS[table].fields], "source_file"
-        ).hint("rebalance", "event_date", "source_file")
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date", "source_file")
-            .parquet(table_path(store_dir, table))
-        )
-    rejects = staged.filter(F.col("route") == F.lit(REJECT_ROUTE)).select(
-        *[F.col(f.name).cast(f.dataType) for f in INGEST_REJECTS.fields], "source_file"
-    )
-    (
-        rejects.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(table_path(store_dir, "ingest_rejects"))
-    )
-    _record_applied(spark, store_dir, pending)
-    return pending
+        write_fact(staged_fact_rows(staged, table, "file_name"), _load_path(store_dir, table, load))
+    staged_rejects(staged).write.mode("overwrite").parquet(_load_path(store_dir, "ingest_rejects", load))
+    _finish(spark, store_dir, load)
+    return files
 
 
-def _record_applied(spark: SparkSession, store_dir: str, files: list[str]) -> None:
-    """Adds the files to the store's manifest, after all their rows are written."""
+def _finish(spark: SparkSession, store_dir: str, load: int) -> None:
+    """Makes a load visible, after all its rows are written: one row in one file, which appears as a whole."""
     applied_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    manifest = spark.createDataFrame([(f, applied_at) for f in files], "file_name string, applied_at timestamp")
-    manifest.write.mode("append").parquet(table_path(store_dir, MANIFEST))
+    mark = spark.createDataFrame([(load, applied_at)], FINISHED_SCHEMA)
+    mark.coalesce(1).write.mode("append").parquet(table_path(store_dir, FINISHED))
 
 
 def appended_rows(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
-    """Rows appended to one fact table of the store, with their ``source_file``."""
-    # declared, since Spark would read folders of file names like 20261101 as numbers
-    schema = T.StructType([*FACT_SCHEMAS[table].fields, T.StructField("source_file", T.StringType())])
-    df = _read_if_present(spark, table_path(store_dir, table), schema)
-    return spark.createDataFrame([], schema) if df is None else df.select(*schema.names)
+    """Rows appended to one fact table of the store, with the ``file_name`` they came from."""
+    return _of_finished_loads(spark, store_dir, table, T.StructType([*FACT_SCHEMAS[table].fields, *FILES_SCHEMA.fields]))
 
 
 def incremental_ingest(history: Tables, lines: DataFrame, store_dir: str) -> DataFrame:
@@ -257,11 +245,11 @@ def incremental_ingest(history: Tables, lines: DataFrame, store_dir: str) -> Dat
     """
     spark = lines.sparkSession
     append_drop(lines, store_dir)
-    drop_files = lines.select(F.col("file_name").alias("source_file")).distinct()
+    drop_files = lines.select("file_name").distinct()
     out = None
     for table in FACT_TABLES:
         added = appended_rows(spark, store_dir, table)
-        mine = added.join(drop_files, "source_file", "left_semi")
+        mine = added.join(drop_files, "file_name", "left_semi")
         gained = mine.groupBy("event_date").agg(F.count(F.lit(1)).alias("added_rows"))
         dates = gained.select("event_date")
         base = (

@@ -82,34 +82,41 @@ def test_incremental_append_is_idempotent(spark, sf001, tmp_path):
         assert ingest.appended_rows(spark, store, t).count() == want[TYPE_OF[t]]
 
 
+def _names(files):
+    return sorted(r["file_name"] for r in files.collect())
+
+
 def test_incremental_append_resumes_after_a_partial_run(spark, sf001, tmp_path):
     """A run that stopped after the first file applies only the rest next time."""
     store = str(tmp_path / "increments")
     lines = _read(spark, sf001, "telemetry_lines")
     files = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
     applied = ingest.append_drop(lines.filter(F.col("file_name") == files[0]), store)
-    assert applied == files[:1]
+    assert _names(applied) == files[:1]
     rest = ingest.append_drop(lines, store)
-    assert rest == files[1:]
-    assert ingest.append_drop(lines, store) == []
+    assert _names(rest) == files[1:]
+    assert _names(ingest.append_drop(lines, store)) == []
     want, _ = _brute_counts(lines)
     for t in FACT_TABLES:
         assert ingest.appended_rows(spark, store, t).count() == want[TYPE_OF[t]]
 
 
-def test_incremental_append_survives_a_crash_before_the_manifest(spark, sf001, tmp_path, monkeypatch):
-    """Rows written but not yet recorded are rewritten, not duplicated, by the next run."""
+def test_incremental_append_survives_a_crash_before_it_finishes(spark, sf001, tmp_path, monkeypatch):
+    """Rows of an unfinished load stay invisible and are replaced, not duplicated, by the next run, whatever files it has."""
     store = str(tmp_path / "increments")
     lines = _read(spark, sf001, "telemetry_lines")
 
     def crash(*args, **kwargs):
-        raise RuntimeError("stopped before the manifest was written")
+        raise RuntimeError("stopped before the load was marked as finished")
 
     with monkeypatch.context() as m:
-        m.setattr(ingest, "_record_applied", crash)
+        m.setattr(ingest, "_finish", crash)
         with pytest.raises(RuntimeError):
             ingest.append_drop(lines, store)
-    assert ingest.append_drop(lines, store)
+    assert all(ingest.appended_rows(spark, store, t).isEmpty() for t in FACT_TABLES)
+    files = _names(lines.select("file_name").distinct())
+    assert _names(ingest.append_drop(lines.filter(F.col("file_name") == files[-1]), store)) == files[-1:]
+    assert _names(ingest.append_drop(lines, store)) == files[:-1]
     want, _ = _brute_counts(lines)
     for t in FACT_TABLES:
         assert ingest.appended_rows(spark, store, t).count() == want[TYPE_OF[t]]
@@ -124,27 +131,28 @@ def test_incremental_append_touches_only_its_dates(spark, sf001, tmp_path):
     _, ok = _brute_counts(lines)
     for table in FACT_TABLES:
         folder = table_path(store, table)
-        dates = {d.split("=", 1)[1] for d in os.listdir(folder) if d.startswith("event_date=")}
+        assert [d for d in os.listdir(folder) if "=" in d] == ["load_id=1"]
+        dates = {d.split("=", 1)[1] for d in os.listdir(f"{folder}/load_id=1") if d.startswith("event_date=")}
         want = {str(r["event_date"]) for r in ok if r["event_type"] == TYPE_OF[table]}
         assert dates == want
     before = {
         os.path.join(root, f): os.path.getmtime(os.path.join(root, f))
         for root, _, fs in os.walk(store)
         for f in fs
-        if f.endswith(".parquet") and "_applied_files" not in root
+        if f.endswith(".parquet") and "_load_files" not in root
     }
-    assert ingest.append_drop(lines, store) == []
+    assert _names(ingest.append_drop(lines, store)) == []
     after = {
         os.path.join(root, f): os.path.getmtime(os.path.join(root, f))
         for root, _, fs in os.walk(store)
         for f in fs
-        if f.endswith(".parquet") and "_applied_files" not in root
+        if f.endswith(".parquet") and "_load_files" not in root
     }
     assert after == before
 
 
 def test_files_named_like_numbers(spark, sf0001, tmp_path):
-    """Folders of file names that look like numbers stay text beside other names."""
+    """File names that look like numbers stay text beside other names."""
     tables = load_tables(spark, sf0001)
     stored = spark.read.parquet(f"{sf0001}/telemetry_lines.parquet").limit(40)
     drop = stored.withColumn("file_name", F.lit("20261101")).unionByName(
@@ -152,3 +160,15 @@ def test_files_named_like_numbers(spark, sf0001, tmp_path):
     )
     found = ingest.incremental_ingest(tables, drop, str(tmp_path / "store"))
     assert found.where("added_rows > 0").count() > 0
+
+
+def test_folders_do_not_grow_with_the_number_of_files(spark, sf0001, tmp_path):
+    """One load of many files writes one folder per table and event date."""
+    import os
+
+    lines = _read(spark, sf0001, "telemetry_lines").withColumn("file_name", F.concat(F.lit("part-"), F.col("line_no").cast("string")))
+    assert ingest.append_drop(lines, str(tmp_path / "store")).count() == lines.count()
+    for table in FACT_TABLES:
+        load = f"{table_path(str(tmp_path / 'store'), table)}/load_id=1"
+        dates = ingest.appended_rows(spark, str(tmp_path / "store"), table).select("event_date").distinct().count()
+        assert len([d for d in os.listdir(load) if "=" in d]) == dates
