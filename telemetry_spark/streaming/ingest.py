@@ -19,7 +19,7 @@ should use the RocksDB state store
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_spark.functions.exprs import money_sum
@@ -29,18 +29,20 @@ from telemetry_spark.sources import telemetry
 from telemetry_spark.tables import FACT_TABLES, table_path
 
 
+#: Most files in one micro-batch, so that a long backlog is taken in steps.
+FILES_PER_BATCH = 1000
+
+
 def read_lines_stream(
-    spark: SparkSession, folder: str, pattern: str = "telemetry_lines*.parquet", files_per_batch: int | None = None
+    spark: SparkSession, folder: str, pattern: str = "telemetry_lines*.parquet", files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Raw lines as a stream from the Parquet files in ``folder`` matching ``pattern``."""
     use_utc(spark)
     reader = spark.readStream.schema(TELEMETRY_LINES).option("pathGlobFilter", pattern)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def read_jsonl_stream(spark: SparkSession, folder: str, pattern: str = "*.jsonl", files_per_batch: int | None = None) -> DataFrame:
+def read_jsonl_stream(spark: SparkSession, folder: str, pattern: str = "*.jsonl", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw JSONL files landing in ``folder`` as a stream of lines.
 
     A text stream has no line numbers, so ``line_no`` is null; ``file_name``
@@ -48,9 +50,7 @@ def read_jsonl_stream(spark: SparkSession, folder: str, pattern: str = "*.jsonl"
     """
     use_utc(spark)
     reader = spark.readStream.option("pathGlobFilter", pattern).option("lineSep", "\n")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    text = reader.text(folder)
+    text = reader.option("maxFilesPerTrigger", files_per_batch).text(folder)
     return text.select(
         F.lit(None).cast("long").alias("line_no"),
         F.col("_metadata.file_path").alias("file_name"),
@@ -73,7 +73,9 @@ def stream_ingest(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.persist()
+        # Decoded here and not in the stream: Spark derives constraints from a stream's
+        # plan for every batch, which takes minutes for as many columns as these.
+        decoded = telemetry.decode(batch).persist()
         try:
             for table in FACT_TABLES:
                 rows = telemetry.fact_rows(decoded, table).hint("rebalance", "event_date")
@@ -84,8 +86,7 @@ def stream_ingest(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
             decoded.unpersist()
 
     query = (
-        telemetry.decode(lines)
-        .writeStream.foreachBatch(write)
+        lines.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -114,9 +115,9 @@ def _run_updates(agg: DataFrame, out_path: str, checkpoint: str) -> None:
 
 def latest_state(spark: SparkSession, out_path: str, keys: list[str], columns: list[str]) -> DataFrame:
     """The current value of every key: its row from the latest micro-batch that changed it."""
-    updates = spark.read.parquet(out_path)
-    newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
-    return updates.withColumn("_r", newest).filter(F.col("_r") == 1).select(*columns)
+    rest = [c for c in columns if c not in keys]
+    newest = spark.read.parquet(out_path).groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("latest"))
+    return newest.select(*keys, "latest.*").select(*columns)
 
 
 DAILY_MODEL_COLUMNS = ["event_date", "model", "request_count", "total_cost", "input_tokens", "output_tokens"]
