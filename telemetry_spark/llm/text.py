@@ -34,15 +34,15 @@ def byte_map(lower: bool = False, spaces: bytes = b"") -> np.ndarray:
 LETTERS_ONLY = byte_map(lower=True, spaces=bytes(b for b in range(128) if not chr(b).isalpha()))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str | int = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each has about ``SLICE_BYTES`` of text, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], column: str | int = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each has about ``size`` bytes of text, one row at least."""
     for batch in batches:
         texts = batch.column(column)
         ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < len(batch):
             done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -111,3 +111,16 @@ def test_related_documents_share_a_sequence():
     texts = [one, two, one + 1, two + 1]
     order = [document for document, *_ in packing.arrange(texts, window=64)]
     assert order[:2] == [0, 2]
+
+
+def test_related_documents_meet_in_a_large_corpus(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = [w.removesuffix("</w>") for w in sorted(Tokenizer.from_file(path).get_vocab()) if w.endswith("</w>") and w[:-4].isascii() and w[:-4].isalpha() and len(w) > 10]
+    # two documents on each subject, made up of its own words and common ones; then many copies of one text
+    rows = [(2 * i + k, " ".join(words[20 * i + 2 * k : 20 * i + 18 + 2 * k]) + " " + sentence(2 * i + k, 40)) for i in range(200) for k in range(2)]
+    rows += [(i, sentence(1, 60)) for i in range(1000, 1400)]
+    found = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), path, shard_chars=10_000).toPandas()
+    shard = (found.sequence_id // 2**32).groupby(found.doc_id).first()
+    assert shard.nunique() > 15
+    assert np.mean([shard[2 * i] == shard[2 * i + 1] for i in range(200)]) > 0.6
+    assert shard[shard.index >= 1000].value_counts().max() < 100
