@@ -2,9 +2,10 @@
 
 A passage of m bytes that occurs with k edits shares at least ``m - q + 1 - k q``
 of its q-grams with the document, on diagonals (place in the document less place
-in the passage) at most k apart. So the shared q-grams are counted in diagonal
-bands that overlap by half, bands below the bound are dropped, and the rest is
-verified by an alignment within the band.
+in the passage) at most k apart. So the q-grams that a document and a passage
+share are counted in diagonal bands that overlap by half and are as wide as the
+passage's own k asks for; bands below the bound are dropped, and the rest is
+verified by an alignment around the band.
 
 Texts are compared in lower case, with any white space as a blank; an edit
 inserts, deletes or replaces one UTF-8 byte. Documents are read where they lie,
@@ -61,7 +62,7 @@ class Passages:
         self.grams, self.passage, self.place = grams[whole][order], passage[whole][order], place[whole][order]
         self.may_have = np.zeros(1 << 22, bool)
         self.may_have[_slot(self.grams)] = True
-        self.band = int(self.budget.max()) + 1 if len(texts) else 1
+        self.band = self.budget + 1
 
     def find(self, raw: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, passage, start, end, edits) of the best alignment in each band; places count from the text's start."""
@@ -71,25 +72,26 @@ class Passages:
         n = high - low
         hit = np.repeat(low - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
         at = np.repeat(at, n)
-        passage = self.passage[hit]
-        # diagonals count over all texts in a row; a passage's budget keeps its bands apart from other texts' in the check below
-        diagonal = at - self.place[hit] + int(self.lengths.max(initial=0))
-        band = diagonal // self.band
-        keys = np.concatenate([band, band + 1]) * len(self.lengths) + np.concatenate([passage, passage])
-        keys, n = np.unique(keys, return_counts=True)
-        passage = keys % len(self.lengths)
+        passage, row = self.passage[hit], np.searchsorted(starts, at, side="right") - 1
+        within = at + Q <= starts[row + 1]
+        hit, at, passage, row = hit[within], at[within], passage[within], row[within]
+        band = (at - starts[row] - self.place[hit] + self.lengths[passage]) // self.band[passage]
+        pair, bands = row * len(self.lengths) + passage, int(band.max(initial=0)) + 2
+        keys, n = np.unique(np.concatenate([pair * bands + band, pair * bands + band + 1]), return_counts=True)
+        pair, band = keys // bands, keys % bands
+        row, passage = pair // max(len(self.lengths), 1), pair % max(len(self.lengths), 1)
         enough = n >= self.least[passage]
-        passage, band = passage[enough], keys[enough] // len(self.lengths)
-        if len(passage):
-            yield from self._align(raw, starts, passage, (band - 1) * self.band - int(self.lengths.max()))
-
-    def _align(self, raw: np.ndarray, starts: np.ndarray, passage: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """Align each passage to the text around two bands from diagonal ``first`` on."""
-        width, longest = 4 * self.band, int(self.lengths[passage].max())
-        first = first - self.band
+        row, passage, band = row[enough], passage[enough], band[enough]
+        first = starts[row] + (band - 1) * self.band[passage] - self.lengths[passage]
+        scale = np.frexp(self.band[passage])[1]
+        for alike in (scale == own for own in np.unique(scale)):  # so that short passages take no long one's time
+            yield from self._align(raw, starts, row[alike], passage[alike], first[alike])
+
+    def _align(self, raw: np.ndarray, starts: np.ndarray, row: np.ndarray, passage: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Align each passage to its text around two bands from diagonal ``first`` on."""
+        band, longest = int(self.band[passage].max()), int(self.lengths[passage].max())
+        width, first = 4 * band, first - band
         size = np.arange(width)
-        middle = np.clip(first + width // 2 + self.lengths[passage] // 2, 0, len(raw) - 1)
-        row = np.searchsorted(starts, middle, side="right") - 1
         now = np.broadcast_to(size.astype(np.int64), (len(passage), width)).copy()  # edits and, below, the diagonal of the start
         done = np.zeros(len(passage), np.int64)
         for i in range(longest):
@@ -107,7 +109,8 @@ class Passages:
         edits, start, end = done // width // COST, done // width % COST, done % width
         for k in np.flatnonzero(edits <= self.budget[passage]):
             begin = int(first[k] + start[k] - starts[row[k]])
-            yield int(row[k]), int(passage[k]), max(begin, 0), int(first[k] + end[k] + self.lengths[passage[k]] - starts[row[k]]), int(edits[k])
+            stop = int(min(first[k] + end[k] + self.lengths[passage[k]], starts[row[k] + 1]) - starts[row[k]])
+            yield int(row[k]), int(passage[k]), max(begin, 0), stop, int(edits[k])
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[pa.Array, pa.Array]]:

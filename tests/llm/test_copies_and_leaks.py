@@ -88,3 +88,13 @@ def test_passages_up_to_a_few_edits(spark, documents, nothing):
         assert {r.doc_id for r in decontamination.remove_leaks(rows, benchmark, block_chars=block).collect()} == {4, 5, 6}
     assert decontamination.remove_leaks(documents, nothing.selectExpr("doc_id as item_id", "text")).count() == documents.count()
     assert decontamination.find_passages(nothing, benchmark).count() == 0
+
+
+def test_short_documents_beside_a_very_long_passage(spark):
+    short, long = sentence(1, 18)[:100], sentence(2, 1000)[:5000]
+    texts = [short if i % 2 else short + " " + sentence(100 + i, 60)[:199] for i in range(60)]
+    rows = spark.createDataFrame(list(enumerate([*texts, long])), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, short), (2, long)], "item_id long, text string")
+    found = {(row.doc_id, row.item_id): (row.start, row.edits) for row in decontamination.find_passages(rows, benchmark).collect()}
+    assert found == {(i, 1): (0, 0) for i in range(60)} | {(60, 2): (0, 0)}
+    assert decontamination.remove_leaks(rows, benchmark).count() == 0
