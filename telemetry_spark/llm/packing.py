@@ -13,8 +13,8 @@ hash of their id.
 
 Each shard gets an inverted index over its tokens. A sequence starts with the
 first unused document, the seed. The unused documents that score best for the
-seed's rarest tokens follow until the window is full; without such a neighbour
-the next unused document follows. A document that doesn't fit is cut, and the
+seed's rarest tokens follow until the window is full, then those that share its
+next rarest tokens; when no document shares any, the next unused one follows. A document that doesn't fit is cut, and the
 rest of it is the next seed. So all sequences of a shard but the last are full,
 and the last is cut into pieces whose lengths are powers of two, which need no
 padding.
@@ -136,18 +136,20 @@ class Index:
         self.row, self.weight, self.starts = row[order], weight[order], np.r_[0, np.cumsum(frequency)]
         self.cuts, self.token, self.size = np.searchsorted(row, np.arange(size + 1)), token, size
 
-    def neighbours(self, seed: int) -> np.ndarray:
-        """All documents that share one of the seed's rarest tokens, best first."""
+    def neighbours(self, seed: int) -> Iterator[int]:
+        """All documents that share a token with the seed: the best first by its rarest tokens, then by the next rarest ones, and so on."""
         own = self.token[self.cuts[seed] : self.cuts[seed + 1]]
         own = own[self.starts[own + 1] - self.starts[own] > 1]
-        query = own[np.argsort(-self.rarity[own], kind="stable")[:QUERY_TOKENS]]
-        if not len(query):
-            return query
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in query]
-        scores = np.bincount(np.concatenate([self.row[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), minlength=self.size)
-        scores[seed] = 0
-        found = np.flatnonzero(scores)
-        return found[np.argsort(-scores[found], kind="stable")]
+        own = own[np.argsort(-self.rarity[own], kind="stable")]
+        new = np.arange(self.size) != seed
+        for first in range(0, len(own), QUERY_TOKENS):
+            spans = [slice(self.starts[t], self.starts[t + 1]) for t in own[first : first + QUERY_TOKENS]]
+            scores = np.bincount(np.concatenate([self.row[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), minlength=self.size)
+            found = np.flatnonzero(new & (scores > 0))
+            yield from found[np.argsort(-scores[found], kind="stable")].tolist()
+            new[found] = False
+            if not new.any():
+                return
 
 
 def arrange(documents: list[np.ndarray], window: int = WINDOW, corpus: Corpus | None = None) -> Iterator[tuple[int, int, int, int, int]]:
@@ -171,7 +173,7 @@ def arrange(documents: list[np.ndarray], window: int = WINDOW, corpus: Corpus |
             yield current, start, taken, sequence, filled
             start, filled, left = start + taken, filled + taken, left - taken
             if filled == taken and start == size:  # what opens a sequence is its seed
-                related = iter(index.neighbours(current).tolist())
+                related = index.neighbours(current)
             if filled == room:
                 sequence, filled = sequence + 1, 0
 

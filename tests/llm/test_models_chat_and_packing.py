@@ -124,3 +124,9 @@ def test_related_documents_meet_in_a_large_corpus(spark):
     assert shard.nunique() > 15
     assert np.mean([shard[2 * i] == shard[2 * i + 1] for i in range(200)]) > 0.6
     assert shard[shard.index >= 1000].value_counts().max() < 100
+
+
+def test_neighbours_by_all_tokens_of_a_long_seed():
+    seed, other, rare, common = np.arange(10, 70), np.arange(100, 120), np.arange(10, 40), np.arange(45, 65)
+    order = [document for document, *_ in packing.arrange([seed, other, rare, common, common], window=128)]
+    assert order[:4] == [0, 2, 3, 4]
