@@ -11,8 +11,9 @@ Texts are compared in lower case, with any white space as a blank; an edit
 inserts, deletes or replaces one UTF-8 byte. Documents are read where they lie,
 whole and without a shuffle. The benchmark is taken in blocks of ``block_chars``
 characters, one pass over the documents each, so that what a task holds is
-bounded for any benchmark. Null texts match nothing, and passages shorter than
-``MIN_BYTES`` are no evidence and are left out.
+bounded for any benchmark. Null texts match nothing, nor do passages shorter than
+one q-gram. Passages shorter than ``MIN_BYTES`` are found, but they are no evidence
+of a leak, so no document is removed for them.
 """
 
 from __future__ import annotations
@@ -113,9 +114,9 @@ class Passages:
             yield int(row[k]), int(passage[k]), max(begin, 0), stop, int(edits[k])
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Ids and texts of the passages, in blocks of about ``block_chars`` characters."""
-    items = benchmark.where(F.octet_length("text") >= MIN_BYTES).select("item_id", "text")
+def _blocks(benchmark: DataFrame, block_chars: int, least: int) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Ids and texts of the passages of ``least`` bytes or more, in blocks of about ``block_chars`` characters."""
+    items = benchmark.where(F.octet_length("text") >= least).select("item_id", "text")
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
@@ -148,7 +149,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, edit_share: float
 
         return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kinds[0]}, item_id {kinds[1]}, start long, end long, edits int")
 
-    return reduce(DataFrame.unionAll, [matches(*block) for block in _blocks(benchmark, block_chars)])
+    return reduce(DataFrame.unionAll, [matches(*block) for block in _blocks(benchmark, block_chars, Q)])
 
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.1, block_chars: int = 4_000_000) -> DataFrame:
@@ -165,4 +166,4 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float =
 
         return chosen
 
-    return reduce(lambda kept, block: text.keep_rows(kept, clean([], block[1])), _blocks(benchmark, block_chars), documents)
+    return reduce(lambda kept, block: text.keep_rows(kept, clean([], block[1])), _blocks(benchmark, block_chars, MIN_BYTES), documents)

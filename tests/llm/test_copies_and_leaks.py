@@ -98,3 +98,11 @@ def test_short_documents_beside_a_very_long_passage(spark):
     found = {(row.doc_id, row.item_id): (row.start, row.edits) for row in decontamination.find_passages(rows, benchmark).collect()}
     assert found == {(i, 1): (0, 0) for i in range(60)} | {(60, 2): (0, 0)}
     assert decontamination.remove_leaks(rows, benchmark).count() == 0
+
+
+def test_short_passages_are_found_but_remove_nothing(spark):
+    rows = spark.createDataFrame([(1, "He asked: who wrote\nHamlet? Nobody knew."), (2, "Who wrote Macbeth?"), (3, "Hamlet?")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "Macbeth?")], "item_id long, text string")
+    found = {tuple(row) for row in decontamination.find_passages(rows, benchmark).collect()}
+    assert found == {(1, 1, 10, 27, 0), (2, 2, 10, 18, 0)}
+    assert decontamination.remove_leaks(rows, benchmark).count() == 3
