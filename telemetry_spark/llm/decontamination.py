@@ -114,15 +114,6 @@ class Passages:
             yield int(row[k]), int(passage[k]), max(begin, 0), stop, int(edits[k])
 
 
-def _blocks(benchmark: DataFrame, block_chars: int, least: int) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Ids and texts of the passages of ``least`` bytes or more, in blocks of about ``block_chars`` characters."""
-    items = benchmark.where(F.octet_length("text") >= least).select("item_id", "text")
-    blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
-        yield pa.array(part.item_id), pa.array(part.text, pa.string())
-
-
 def find_passages(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.1, block_chars: int = 4_000_000) -> DataFrame:
     """One row per document and passage in it: doc_id, item_id, ``start`` and ``end`` (characters) and ``edits`` of the best place."""
     kinds = [frame.schema[name].dataType.simpleString() for frame, name in ((documents, "doc_id"), (benchmark, "item_id"))]
@@ -149,7 +140,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, edit_share: float
 
         return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kinds[0]}, item_id {kinds[1]}, start long, end long, edits int")
 
-    return reduce(DataFrame.unionAll, [matches(*block) for block in _blocks(benchmark, block_chars, Q)])
+    return reduce(DataFrame.unionAll, [matches(*block) for block in text.item_blocks(benchmark, block_chars, Q)])
 
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.1, block_chars: int = 4_000_000) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from telemetry_spark.llm import decontamination, language_id, license_scan, packing, simhash, toxicity
+from telemetry_spark.llm import byte_tokens, decontamination, language_id, lexical_search, license_scan, packing, simhash, toxicity
 from telemetry_spark.llm import quality_model, quality_rules as rules, token_counts as tokens
 
 SHINGLE, DISTANCE = 3, 2
@@ -80,3 +80,15 @@ def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies that it is in."""
     return simhash.near_duplicates(table(spark, folder, "documents"), SHINGLE, DISTANCE)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    tokenizer = vocabulary("byte_bpe_50k.json")
+    encoded = byte_tokens.encode(table(spark, folder, "documents"), tokenizer).withColumn("ids_sha256", F.sha2("ids", 256))
+    return byte_tokens.decode(encoded, tokenizer).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 ASCII_SPACE = b"\t\n\x0b\x0c\r "
 SLICE_BYTES = 4 << 20
@@ -77,6 +77,13 @@ def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
+def runs(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen runs of ``values`` (run i from ``starts[i]`` to ``starts[i + 1]``) in a row, and where each starts."""
+    sizes = np.diff(starts)[chosen]
+    ends = np.r_[0, np.cumsum(sizes)]
+    return values[np.repeat(starts[:-1][chosen] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+
 def coded(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """A number for each value, and the distinct values by number."""
     encoded = values.dictionary_encode()
@@ -114,6 +121,15 @@ def keep_rows(documents: DataFrame, chosen: Callable[[pa.Array], np.ndarray]) ->
     return documents.mapInArrow(run, documents.schema)
 
 
+def item_blocks(items: DataFrame, block_chars: int, least: int = 1) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Ids and texts of the items of ``least`` bytes or more, in blocks of about ``block_chars`` characters."""
+    items = items.where(F.octet_length("text") >= least).select("item_id", "text")
+    blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        yield tuple(part.column(name).combine_chunks() for name in ("item_id", "text"))
+
+
 def once_per_worker(shared: Broadcast, make: Callable[[Any], Any]) -> Any:
     """What ``make`` makes of the broadcast dictionary, kept in it for later tasks of the same Python worker."""
     if "made" not in shared.value:

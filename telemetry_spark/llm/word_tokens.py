@@ -25,7 +25,7 @@ SUFFIX = "</w>"
 PLAIN = r"^[\x21-\x7e\x{a1}-\x{ff}]+$"
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that byte-level vocabularies write for each byte."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -38,7 +38,7 @@ class WordTokenizer:
     def __init__(self, source: str):
         self.full = Tokenizer.from_str(source)
         parsed = json.loads(source)
-        model, letters = parsed["model"], _byte_letters()
+        model, letters = parsed["model"], byte_letters()
         split = next(step for step in parsed["pre_tokenizer"]["pretokenizers"] if step["type"] == "Split")
         self.piece = regex.compile(split["pattern"]["Regex"])
         end = END.encode()
@@ -66,7 +66,7 @@ class WordTokenizer:
         """Ids of all texts in a row, and where each text's ids start; a null text has none."""
         found, row = text.words(text.utf8(texts)[0])
         code, distinct = text.coded(found)
-        ids, starts = _runs(*self._words(distinct), code)
+        ids, starts = text.runs(*self._words(distinct), code)
         return ids, starts[np.searchsorted(row, np.arange(len(texts) + 1))]
 
     def _words(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +77,7 @@ class WordTokenizer:
         marked = self.piece.sub("\\g<0>\n", " ".join(distinct.filter(pa.array(plain)).to_pylist()).lower())
         code, pieces = text.coded(pa.array(marked.replace(" ", "").split("\n")[:-1], pa.string()))
         ranks = np.array(self.fast.encode_ordinary(" ".join(piece + END for piece in pieces.to_pylist())), np.int64)
-        piece_ids, piece_starts = _runs(self.ids[ranks], np.r_[0, np.flatnonzero(self.ends[ranks]) + 1], code)
+        piece_ids, piece_starts = text.runs(self.ids[ranks], np.r_[0, np.flatnonzero(self.ends[ranks]) + 1], code)
         fast_starts = piece_starts[np.r_[0, np.cumsum([word.count("\n") for word in marked.split(" ")])]] if plain.any() else np.zeros(1, np.int64)
         if plain.all():
             return piece_ids, fast_starts
@@ -87,11 +87,4 @@ class WordTokenizer:
         starts = np.r_[fast_starts, fast_starts[-1] + np.cumsum([len(x) for x in others])]
         place = np.zeros(len(distinct), np.int64)
         place[np.r_[np.flatnonzero(plain), np.flatnonzero(~plain)]] = np.arange(len(distinct))
-        return _runs(ids, starts, place)
-
-
-def _runs(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen runs of ``values`` (run i from ``starts[i]`` to ``starts[i + 1]``) in a row, and where each starts."""
-    sizes = np.diff(starts)[chosen]
-    ends = np.r_[0, np.cumsum(sizes)]
-    return values[np.repeat(starts[:-1][chosen] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+        return text.runs(ids, starts, place)
