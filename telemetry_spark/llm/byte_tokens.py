@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import ahocorasick
 import numpy as np
@@ -31,12 +32,30 @@ from telemetry_spark.llm.word_tokens import byte_letters
 
 # The pattern by which byte-level vocabularies split texts before they merge bytes.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-SLICE_BYTES = 16 << 20  # each distinct unit is encoded once in so much text
-KEPT = 600_000  # distinct pieces, or pairs of tokens, remembered from earlier batches
+SLICE_BYTES = 8 << 20  # each distinct unit is encoded once in so much text
+DECODED_BYTES = 1 << 20  # of ids at a time; a token may stand for many bytes
+KEPT = 300_000  # distinct pieces, or pairs of tokens, remembered from earlier batches
+
+
+class ByteDecoder:
+    """Decodes as the byte-level tokenizer in the JSON text ``source`` does."""
+
+    def __init__(self, source: str):
+        parsed, letters = json.loads(source), byte_letters()
+        raw = {number: bytes(letters[c] for c in token) for token, number in parsed["model"]["vocab"].items()}
+        raw |= {token["id"]: token["content"].encode() for token in parsed["added_tokens"]}
+        tokens = [raw.get(i, b"") for i in range(max(raw) + 1)]
+        self.bytes, self.starts = np.frombuffer(b"".join(tokens), np.uint8), np.r_[0, np.cumsum([len(t) for t in tokens])]
+
+    def decode(self, ids: np.ndarray, starts: np.ndarray) -> list[str]:
+        """The texts of runs of ids; bytes that are not UTF-8 become replacement characters."""
+        raw, ends = text.runs(self.bytes, self.starts, ids)
+        cuts, data = ends[starts], raw.tobytes()
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 class ByteTokenizer:
-    """Encodes and decodes as the byte-level tokenizer in the JSON text ``source`` does."""
+    """Encodes as the byte-level tokenizer in the JSON text ``source`` does."""
 
     def __init__(self, source: str):
         parsed = json.loads(source)
@@ -50,10 +69,6 @@ class ByteTokenizer:
             self.ending.add_word(token, (len(token), number))
         self.ending.make_automaton()
         self.special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
-        raw = {number: bytes(letters[c] for c in token) for token, number in vocabulary.items()}
-        raw |= {number: token.encode() for token, number in self.special.items()}
-        tokens = [raw.get(i, b"") for i in range(max(raw) + 1)]
-        self.bytes, self.starts = np.frombuffer(b"".join(tokens), np.uint8), np.r_[0, np.cumsum([len(t) for t in tokens])]
         self.known: dict[int, bool] = {}
         self.pieces: dict[str, list[int]] = {}
 
@@ -138,12 +153,6 @@ class ByteTokenizer:
                 cuts = np.r_[cuts[cuts < a], a, b, cuts[cuts > b]] if b < starts[i + 1] else np.r_[cuts[cuts < a], a, cuts[cuts >= b]]
         return cuts
 
-    def decode(self, ids: np.ndarray, starts: np.ndarray) -> list[str]:
-        """The texts of runs of ids; bytes that are not UTF-8 become replacement characters."""
-        raw, ends = text.runs(self.bytes, self.starts, ids)
-        cuts, data = ends[starts], raw.tobytes()
-        return [data[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-
 
 def unit_starts(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Where units start: each text that isn't empty, and white space after something else.
@@ -160,15 +169,15 @@ def unit_starts(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first[:-1])
 
 
-def _replace(frame: DataFrame, column: str, tokenizer: str, schema: str, run: Callable[[ByteTokenizer, pa.Array], list[pa.Array]]) -> DataFrame:
-    """The frame with what ``run`` makes of ``column`` in its place; ``tokenizer`` is a path on the driver."""
+def _replace(frame: DataFrame, column: str, size: int, tokenizer: str, make: type, schema: str, run: Callable[[Any, pa.Array], list[pa.Array]]) -> DataFrame:
+    """The frame with what ``run`` makes of ``column``, about ``size`` bytes at a time, in its place; ``tokenizer`` is a path on the driver."""
     with open(tokenizer, encoding="utf-8") as file:
         source = frame.sparkSession.sparkContext.broadcast({"json": file.read()})
     rest, made = frame.drop(column).schema, T.StructType.fromDDL(schema)
 
     def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = text.once_per_worker(source, lambda given: ByteTokenizer(given["json"]))
-        for batch in text.slices(batches, column, SLICE_BYTES):
+        own = text.once_per_worker(source, lambda given: make(given["json"]))
+        for batch in text.slices(batches, column, size):
             kept = [batch.column(name) for name in rest.names]
             yield pa.RecordBatch.from_arrays([*kept, *run(own, batch.column(column))], [*rest.names, *made.names])
 
@@ -183,15 +192,15 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
         packed = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer((4 * starts).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
         return [pa.array(np.diff(starts), pa.int64()), packed]
 
-    return _replace(documents.select("doc_id", "text"), "text", tokenizer, "n_tokens long, ids binary", run)
+    return _replace(documents.select("doc_id", "text"), "text", SLICE_BYTES, tokenizer, ByteTokenizer, "n_tokens long, ids binary", run)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """The rows of ``encoded`` with the ``text`` of their ``ids`` in place of these."""
 
-    def run(own: ByteTokenizer, ids: pa.Array) -> list[pa.Array]:
+    def run(own: ByteDecoder, ids: pa.Array) -> list[pa.Array]:
         sizes = pc.fill_null(pc.binary_length(ids), 0).to_numpy(zero_copy_only=False)
         flat = np.frombuffer(b"".join(x for x in ids.to_pylist() if x), "<u4").astype(np.int64)
         return [pa.array(own.decode(flat, np.r_[0, np.cumsum(sizes // 4)]), pa.string())]
 
-    return _replace(encoded, "ids", tokenizer, "text string", run)
+    return _replace(encoded, "ids", DECODED_BYTES, tokenizer, ByteDecoder, "text string", run)

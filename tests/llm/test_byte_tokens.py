@@ -16,9 +16,19 @@ def vocabulary() -> str:
 
 
 @pytest.fixture(scope="module")
-def tokenizer(vocabulary):
+def source(vocabulary) -> str:
     with open(vocabulary, encoding="utf-8") as file:
-        return byte_tokens.ByteTokenizer(file.read())
+        return file.read()
+
+
+@pytest.fixture(scope="module")
+def tokenizer(source):
+    return byte_tokens.ByteTokenizer(source)
+
+
+@pytest.fixture(scope="module")
+def decoder(source):
+    return byte_tokens.ByteDecoder(source)
 
 
 def library_ids(vocabulary: str, texts: list[str | None]) -> list[list[int]]:
@@ -30,20 +40,20 @@ def test_every_token_encodes_to_itself(vocabulary, tokenizer):
     assert all(tokenizer.piece(token) == [number] for token, number in tokens.items() if token not in tokenizer.special)
 
 
-def test_random_texts_and_special_tokens(vocabulary, tokenizer):
+def test_random_texts_and_special_tokens(vocabulary, tokenizer, decoder):
     letters = [*"abc  tionTHE'srell09.,!\n\t 　 \x1c\x85éñ日𝒳́\r<|>", "<|endoftext|>", "  ", "\n\n", "'ll", "aaaa"]
     rng = random.Random(1)
     texts = ["".join(rng.choice(letters) for _ in range(rng.randrange(60))) for _ in range(4000)]
     texts += [None, "", "<|endoftext|>", "a<|endo", "ftext|>", "<|endoftext|><|endoftext|> b  ", "x" * 3000, " " * 3000, "aab" * 2000]
     ids, starts = tokenizer.encode(pa.array(texts))
     assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)] == library_ids(vocabulary, texts)
-    assert tokenizer.decode(ids, starts) == [text or "" for text in texts]
+    assert decoder.decode(ids, starts) == [text or "" for text in texts]
 
 
-def test_ids_cut_inside_a_character_decode_like_the_library(vocabulary, tokenizer):
+def test_ids_cut_inside_a_character_decode_like_the_library(vocabulary, decoder):
     ids = library_ids(vocabulary, ["日本 𝒳"])[0]
     starts = list(range(len(ids) + 1))
-    assert tokenizer.decode(pa.array(ids).to_numpy(), pa.array(starts).to_numpy()) == [Tokenizer.from_file(vocabulary).decode([i]) for i in ids]
+    assert decoder.decode(pa.array(ids).to_numpy(), pa.array(starts).to_numpy()) == [Tokenizer.from_file(vocabulary).decode([i]) for i in ids]
 
 
 def test_documents(documents, odd_rows, nothing, vocabulary):
