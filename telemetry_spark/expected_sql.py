@@ -71,6 +71,7 @@ EXPECTED_SQL = {
     "decoded_events": telemetry.DECODED_EVENTS_SQL,
     "ingest_counts": telemetry.INGEST_COUNTS_SQL,
     "ingest_rejects": telemetry.INGEST_REJECTS_SQL,
+    "reject_summary": telemetry.REJECT_SUMMARY_SQL,
     "drop_partition_impact": telemetry.DROP_PARTITION_IMPACT_SQL,
     "api_requests_load": telemetry.API_REQUESTS_LOAD_SQL,
     "tool_decisions_load": telemetry.TOOL_DECISIONS_LOAD_SQL,

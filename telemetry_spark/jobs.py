@@ -392,6 +392,11 @@ def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(INGEST_REJECTS).parquet(path)
 
 
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines and events per file and kind of fault, to see which sender breaks the format."""
+    return telemetry.reject_summary(telemetry.decode(_lines(spark, folder)))
+
+
 def _load_fact(spark: SparkSession, folder: str, table: str) -> DataFrame:
     path = table_path(shared_path(spark, "fact-loads", _store_slug(folder)), table)
     ingest.write_fact(telemetry.fact_rows(telemetry.decode(_lines(spark, folder)), table), path)

@@ -1,13 +1,14 @@
 """Decoding raw JSONL log batches into typed events, in one narrow Spark stage.
 
 Each raw line is parsed once with ``from_json`` (strict JSON: no single
-quotes, no ``NaN``) into the batch fields and the log events. One
-``posexplode`` then emits, per line, either a single *line reject* row or a
-*batch* marker row followed by one row per log event. Each event's message
-is parsed once more into ``body``, ``attributes``, ``scope`` and
+quotes, no ``NaN``) into the batch fields and the log events. Each event's
+message is parsed once more into ``body``, ``attributes``, ``scope`` and
 ``resource``; numbers arrive as text and are validated with patterns before
-casting. Every check is a column expression, and a ``reason`` column names
-the first failed check, so a bad event drops alone and its siblings survive.
+casting, and a ``reason`` names the first failed check, so a bad event drops
+alone and its siblings survive. All of this happens inside the array of a
+line's events. One ``posexplode`` then emits, per line, either a single *line
+reject* row or a *batch* marker row followed by one row per log event, whose
+fields are plain columns: later filters see no trace of how they were parsed.
 
 The resulting *decoded frame* carries all row kinds; accepted events, the
 reject quarantine, the five fact tables and the load counts are projections
@@ -87,7 +88,8 @@ TYPE_ATTRIBUTES = sorted({f for spec in TYPE_FIELDS.values() for kind in spec.va
 
 INT_PATTERN = r"^\s*([+-]?[0-9]+)(\.0*)?\s*$"
 MONEY_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+# An ISO-8601 time in UTC; seconds can be left out.
+TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)(Z|\+00(:?00)?)$"
 
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
@@ -146,22 +148,20 @@ DECODED_COLUMNS = (
 )
 
 
-def parse_int(text: Column) -> Column:
+def _parse_int(text: str) -> str:
     """Integer text: optional sign, digits, an optional all-zero fraction, spaces around."""
-    return F.regexp_extract(text, INT_PATTERN, 1).try_cast("long")
+    return f"try_cast(regexp_extract({text}, r'{INT_PATTERN}', 1) as bigint)"
 
 
-def parse_money(text: Column) -> Column:
+def _parse_money(text: str) -> str:
     """A finite, non-negative decimal number in plain or exponent notation."""
-    value = F.when(text.rlike(MONEY_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))) & (value >= 0), value)
+    value = f"try_cast({text} as double)"
+    return f"if({text} rlike r'{MONEY_PATTERN}' and {value} between 0 and 1.7976931348623157E308D, {value}, null)"
 
 
-def parse_timestamp(text: Column) -> Column:
-    """An ISO-8601 instant; text without a zone is taken as UTC, without seconds as ``:00``."""
-    full = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})($|Z|[+-])", "$1:00$2")
-    zoned = F.when(full.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$"), full).otherwise(F.concat(full, F.lit("Z")))
-    return F.when(text.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(zoned))
+def _parse_timestamp(text: str) -> str:
+    time = f"regexp_extract({text}, r'{TIMESTAMP_PATTERN}', 1)"
+    return f"try_to_timestamp(concat({time}, if(length({time}) = 16, ':00', ''), 'Z'))"
 
 
 def _only_object(text: Column, schema: T.StructType) -> Column:
@@ -169,167 +169,103 @@ def _only_object(text: Column, schema: T.StructType) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
 
 
-def _single(objects: str) -> Column:
-    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+def _attribute(key: str) -> str:
+    own = f"e.attributes.`{key}`"
+    return f"coalesce({own}, e.attributes.{SESSION_ID_FALLBACK})" if key == "session.id" else own
 
 
-def _first_failure(checks: list[tuple[Column, str]]) -> Column:
-    """Reason of the first failing check (a condition that is true on failure), else null."""
-    out = None
-    for failed, reason in checks:
-        out = F.when(failed, F.lit(reason)) if out is None else out.when(failed, F.lit(reason))
-    return out
+def _typed_fields(body_prefix: str) -> dict[str, str]:
+    """SQL of each column of an event ``e`` that has an ``id``, its message as ``raw`` and the message's own fields."""
+    types = " ".join(f"when '{body_prefix}{event_type}' then '{event_type}'" for event_type in EVENT_TYPES)
+    fields = {column: _attribute(key) for key, column in COMMON_ATTRIBUTES.items() if column in COMMON_COLUMNS}
+    fields |= {
+        "event_id": "coalesce(e.id, sha2(e.raw, 256))",
+        "event_type": f"case e.body {types} end",
+        "timestamp": _parse_timestamp(_attribute("event.timestamp")),
+        "scope_version": "e.scope.version",
+    }
+    for name, dtype in TYPE_COLUMNS:
+        parse = {T.DoubleType(): _parse_money, T.LongType(): _parse_int}.get(dtype, str)
+        fields[name] = parse(_attribute(name))
+    return fields
+
+
+def _reason() -> str:
+    """SQL of the first check that an event ``e`` with its typed fields fails, else null."""
+    checks = [("e.raw is null", "message missing"), ("not e.is_object", "message is not a JSON object"), ("e.event_type is null", "unknown body")]
+    checks += [(f"{_attribute(key)} is null", f"missing attribute {key}") for key in COMMON_ATTRIBUTES]
+    checks += [(f"e.scope.`{key}` is null", f"missing scope {key}") for key in SCOPE_KEYS]
+    checks += [(f"e.resource.`{key}` is null", f"missing resource {key}") for key in RESOURCE_KEYS]
+    missing, bad = [], []
+    for event_type, spec in TYPE_FIELDS.items():
+        absent = [(f"{_attribute(name)} is null", f"missing field {name}") for name in spec["text"] + spec["int"] + spec["money"]]
+        broken = [(f"e.{name} is null", f"bad integer {name}") for name in spec["int"]]
+        broken += [(f"e.{name} is null", f"bad amount {name}") for name in spec["money"]]
+        broken += [(f"e.{name} is null and {_attribute(name)} is not null", f"bad integer {name}") for name in spec["optional_int"]]
+        missing.append(f"when '{event_type}' then {_first_failure(absent)}")
+        bad.append(f"when '{event_type}' then {_first_failure(broken)}")
+    values = f"if(e.timestamp is null, 'bad timestamp', case e.event_type {' '.join(bad)} end)"
+    return _first_failure(checks, f"coalesce(case e.event_type {' '.join(missing)} end, {values})")
+
 
+def _first_failure(checks: list[tuple[str, str]], otherwise: str = "null") -> str:
+    return f"case {' '.join(f"when {failed} then '{reason}'" for failed, reason in checks)} else {otherwise} end" if checks else otherwise
 
-def _type_checks(a: Column, event_type: str) -> list[tuple[Column, str]]:
-    spec = TYPE_FIELDS[event_type]
-    checks = []
-    for name in spec["text"] + spec["int"] + spec["money"]:
-        checks.append((a[name].isNull(), f"missing field {name}"))
-    for name in spec["int"]:
-        checks.append((F.col(f"_{name}").isNull(), f"bad integer {name}"))
-    for name in spec["money"]:
-        checks.append((F.col(f"_{name}").isNull(), f"bad amount {name}"))
-    for name in spec["optional_int"]:
-        checks.append((a[name].isNotNull() & F.col(f"_{name}").isNull(), f"bad integer {name}"))
-    return checks
+
+def _struct_of(fields: dict[str, str]) -> str:
+    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
 
 
 def decode(lines: DataFrame, body_prefix: str = BODY_PREFIX) -> DataFrame:
     """The decoded frame: batch markers, line rejects and one row per log event.
 
     ``lines`` has ``line_no``, ``file_name`` and ``line``. Accepted events are
-    the rows with ``kind = 'event'`` and a null ``reason``.
+    the rows with ``kind = 'event'`` and a null ``reason``. An event without an
+    id gets the SHA-256 of its message as ``event_id``.
     """
     use_utc(lines.sparkSession)
-    parsed = lines.select("line_no", "file_name", "line", _only_object(F.col("line"), BATCH_SCHEMA).alias("found")).select(
-        "line_no", "file_name", "line", _single("found").alias("b")
-    )
+    parsed = lines.select("line_no", "file_name", "line", _only_object(F.col("line"), BATCH_SCHEMA).alias("found"))
+    parsed = parsed.selectExpr("line_no", "file_name", "line", "if(size(found) = 1, get(found, 0), null) as b")
     log_events = F.try_variant_get("b.logEvents", "$", "array<variant>")
     no_events = F.col("b.logEvents").isNull() | F.is_variant_null("b.logEvents")
-    is_object = F.col("b").isNotNull() & (no_events | log_events.isNotNull())
-    parsed_event = T.StructType(
-        [
-            T.StructField("id", T.StringType()),
-            T.StructField("message", T.StringType()),
-            T.StructField("found", T.ArrayType(MESSAGE_SCHEMA)),
-        ]
-    )
 
     def read_event(event: Column) -> Column:
         is_text = F.schema_of_variant(F.try_variant_get(event, "$.message", "variant")) == "STRING"
         message = F.when(is_text, F.try_variant_get(event, "$.message", "string"))
         return F.struct(
             F.try_variant_get(event, "$.id", "string").alias("id"),
-            message.alias("message"),
+            message.alias("raw"),
             _only_object(message, MESSAGE_SCHEMA).alias("found"),
         )
 
-    # Each message is parsed inside the generator's input, so the exploded
-    # rows carry the parsed struct and no later projection parses it again.
-    events = F.transform(F.coalesce(log_events, F.array().cast("array<variant>")), read_event)
-    marker = F.array(F.lit(None).cast(parsed_event))
-    items = F.when(~is_object, marker).otherwise(F.concat(marker, events))
-    batch_date = F.try_to_date(
-        F.format_string("%04d-%02d-%02d", *[F.col(f"b.{k}").try_cast("int") for k in ("year", "month", "day")]),
-        "yyyy-MM-dd",
-    )
     rows = parsed.select(
-        "line_no",
-        "file_name",
-        "line",
-        is_object.alias("_ok"),
-        batch_date.alias("batch_date"),
-        F.posexplode(items).alias("_pos", "ev"),
-    )
-    kind = F.when(~F.col("_ok"), F.lit(LINE_REJECT)).when(F.col("_pos") == 0, F.lit(BATCH)).otherwise(F.lit(EVENT))
-    rows = rows.select(
-        "line_no",
-        "file_name",
-        "line",
-        "batch_date",
-        kind.alias("kind"),
-        F.when(F.col("_pos") > 0, (F.col("_pos") - 1).cast("int")).alias("event_index"),
-        F.col("ev.id").alias("_id"),
-        F.col("ev.message").alias("_message"),
-        _single("ev.found").alias("m"),
+        "line_no", "file_name", "line",
+        (F.col("b").isNotNull() & (no_events | log_events.isNotNull())).alias("is_object"),
+        F.try_to_date(
+            F.format_string("%04d-%02d-%02d", *[F.col(f"b.{k}").try_cast("int") for k in ("year", "month", "day")]), "yyyy-MM-dd"
+        ).alias("batch_date"),
+        F.transform(F.coalesce(log_events, F.array().cast("array<variant>")), read_event).alias("events"),
     )
-    a, m = F.col("m.attributes"), F.col("m")
-    msg = F.col("_message")
-    body = F.col("m.body")
-    event_type = None
-    for et in EVENT_TYPES:
-        cond = body == F.lit(body_prefix + et)
-        event_type = F.when(cond, F.lit(et)) if event_type is None else event_type.when(cond, F.lit(et))
-    session_id = F.coalesce(a["session.id"], a[SESSION_ID_FALLBACK])
-    # each number and time is parsed once here, for its check and its value
-    parsed_values = {"_ts": parse_timestamp(a["event.timestamp"]), "_type": event_type}
-    for name, dtype in TYPE_COLUMNS:
-        if dtype != T.StringType():
-            parsed_values[f"_{name}"] = parse_money(a[name]) if name == "cost_usd" else parse_int(a[name])
-    rows = rows.withColumns(parsed_values)
-    ts, event_type = F.col("_ts"), F.col("_type")
-
-    checks: list[tuple[Column, str]] = [
-        (msg.isNull(), "message missing"),
-        (m.isNull(), "message is not a JSON object"),
-        (event_type.isNull(), "unknown body"),
+    # each step binds what the one before it made to ``e``, so nothing is parsed twice
+    fields = _typed_fields(body_prefix)
+    steps = [
+        {"id": "e.id", "raw": "e.raw", "m": "if(size(e.found) = 1, get(e.found, 0), null)"},
+        {"id": "e.id", "raw": "e.raw", "is_object": "e.m is not null", **{name: f"e.m.{name}" for name in MESSAGE_SCHEMA.names}},
+        {**{name: f"e.{name}" for name in ("raw", "is_object", "attributes", "scope", "resource")}, **fields},
+        {"reason": _reason(), "raw": "e.raw", **{name: f"e.{name}" for name in fields}},
     ]
-    for key in COMMON_ATTRIBUTES:
-        value = session_id if key == "session.id" else a[key]
-        checks.append((value.isNull(), f"missing attribute {key}"))
-    for key in SCOPE_KEYS:
-        checks.append((F.col("m.scope")[key].isNull(), f"missing scope {key}"))
-    for key in RESOURCE_KEYS:
-        checks.append((F.col("m.resource")[key].isNull(), f"missing resource {key}"))
-    checks.append((ts.isNull(), "bad timestamp"))
-    event_reason = _first_failure(checks)
-    per_type = None
-    for et in EVENT_TYPES:
-        r = _first_failure(_type_checks(a, et))
-        cond = event_type == F.lit(et)
-        per_type = F.when(cond, r) if per_type is None else per_type.when(cond, r)
-    event_reason = F.coalesce(event_reason, per_type)
-
-    reason = (
-        F.when(F.col("kind") == F.lit(LINE_REJECT), F.lit("line is not a JSON object"))
-        .when(F.col("kind") == F.lit(EVENT), event_reason)
-    )
-    raw = F.when(F.col("kind") == F.lit(LINE_REJECT), F.col("line")).when(F.col("kind") == F.lit(EVENT), msg)
-
-    typed = {name: a[name] if dtype == T.StringType() else F.col(f"_{name}") for name, dtype in TYPE_COLUMNS}
-
-    out = rows.select(
-        "line_no",
-        "file_name",
-        "batch_date",
-        "kind",
-        "event_index",
-        reason.alias("reason"),
-        event_type.alias("event_type"),
-        raw.alias("_raw"),
-        F.col("_id").alias("event_id"),
-        session_id.alias("session_id"),
-        a["user.email"].alias("user_email"),
-        ts.alias("timestamp"),
-        F.to_date(ts).alias("event_date"),
-        a["terminal.type"].alias("terminal_type"),
-        a["organization.id"].alias("org_id"),
-        F.col("m.scope")["version"].alias("scope_version"),
-        *[v.alias(n) for n, v in typed.items()],
-    )
-    return out.select(
-        "line_no",
-        "file_name",
-        "batch_date",
-        "kind",
-        "event_index",
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("_raw")).alias("raw"),
-        "event_type",
-        *COMMON_COLUMNS,
-        *[n for n, _ in TYPE_COLUMNS],
-    )
+    events = "events"
+    for step in steps:
+        events = f"transform({events}, e -> {_struct_of(step)})"
+    rows = rows.selectExpr("line_no", "file_name", "line", "batch_date", "is_object", f"posexplode(if(is_object, concat(array(null), {events}), array(null))) as (place, e)")
+    made = {
+        "kind": f"case when not is_object then '{LINE_REJECT}' when place = 0 then '{BATCH}' else '{EVENT}' end",
+        "event_index": "if(place > 0, place - 1, null)",
+        "reason": "if(is_object, e.reason, 'line is not a JSON object')",
+        "raw": "case when not is_object then line when e.reason is not null then e.raw end",
+        "event_date": "to_date(e.timestamp)",
+    }
+    return rows.selectExpr(*[f"{made[name]} as {name}" if name in made else f"e.{name}" if name in fields else name for name in DECODED_COLUMNS])
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -350,6 +286,29 @@ def ingest_rejects(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNotNull()).select("line_no", "event_index", "reason", "raw")
 
 
+def reject_summary(decoded: DataFrame) -> DataFrame:
+    """Rejected lines and events per file and kind of fault, with the first and last line of each.
+
+    Lines are ``blank``, ``not_json`` or ``not_object`` (a ``logEvents`` that is no
+    list included). Events have a ``bad_message``, an ``unknown_body``, a
+    ``missing_key`` or a ``bad_value``, the first that applies.
+    """
+    json_value = F.size(F.from_json(F.concat(F.lit("["), F.col("raw"), F.lit("]")), "array<variant>", JSON_OPTIONS)) == 1
+    fault = (
+        F.when(F.col("kind") == LINE_REJECT, F.when(F.col("raw").rlike(r"^\s*$"), "blank").when(json_value, "not_object").otherwise("not_json"))
+        .when(F.col("reason").startswith("message"), "bad_message")
+        .when(F.col("reason") == "unknown body", "unknown_body")
+        .when(F.col("reason").startswith("missing"), "missing_key")
+        .otherwise("bad_value")
+    )
+    return (
+        decoded.where("reason is not null")
+        .groupBy("file_name", fault.alias("reason"))
+        .agg(F.count("*").alias("reject_count"), F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"))
+        .orderBy(F.desc("reject_count"), "file_name", "reason")
+    )
+
+
 def fact_rows(decoded: DataFrame, table: str) -> DataFrame:
     """The rows of one fact table, in its stored column order and types."""
     event_type = TABLE_EVENT_TYPE[table]
@@ -390,6 +349,12 @@ def drop_partition_impact(decoded: DataFrame) -> DataFrame:
     )
 
 
+def _timestamp_sql(text: str) -> str:
+    """DuckDB SQL for an ISO-8601 time in UTC."""
+    time = f"regexp_extract({text}, '{TIMESTAMP_PATTERN}', 1)"
+    return f"TRY_CAST({time} || CASE WHEN length({time}) = 16 THEN ':00Z' ELSE 'Z' END AS TIMESTAMPTZ)"
+
+
 def _decode_sql() -> str:
     """DuckDB SQL for the decoded events: the same rules, stated with DuckDB's JSON functions."""
 
@@ -408,13 +373,7 @@ def _decode_sql() -> str:
         f"AND isfinite(TRY_CAST(trim({money}) AS DOUBLE)) AND TRY_CAST(trim({money}) AS DOUBLE) >= 0 "
         f"THEN TRY_CAST(trim({money}) AS DOUBLE) END"
     )
-    ts_text = attr("attributes", "event.timestamp")
-    ts_full = f"regexp_replace({ts_text}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}})($|Z|[+-])', '\\1:00\\2')"
-    ts = (
-        f"CASE WHEN regexp_full_match({ts_text}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}(:?\\d{{2}})?)?') "
-        f"THEN TRY_CAST(CASE WHEN regexp_matches({ts_full}, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN {ts_full} "
-        f"ELSE {ts_full} || 'Z' END AS TIMESTAMPTZ) END"
-    )
+    ts = _timestamp_sql(attr("attributes", "event.timestamp"))
     body_cases = " ".join(f"WHEN '{BODY_PREFIX}{et}' THEN '{et}'" for et in EVENT_TYPES)
     session = f"COALESCE({attr('attributes', 'session.id')}, {attr('attributes', SESSION_ID_FALLBACK)})"
     required = [session] + [attr("attributes", k) for k in COMMON_ATTRIBUTES if k != "session.id"]
@@ -462,7 +421,7 @@ WITH l AS (
 ), typed AS (
   SELECT line_no, file_name, batch_date, event_index,
          CASE WHEN msg_ok THEN CASE json_extract_string(msg, '$.body') {body_cases} END END AS event_type,
-         json_extract_string(e, '$.id') AS event_id,
+         COALESCE(json_extract_string(e, '$.id'), sha256(msg)) AS event_id,
          CASE WHEN msg_ok THEN {session} END AS session_id,
          CASE WHEN msg_ok THEN {attr('attributes', 'user.email')} END AS user_email,
          CASE WHEN msg_ok THEN {ts} END AS timestamp,
@@ -535,13 +494,7 @@ def _rejects_sql() -> str:
             f"AND isfinite(TRY_CAST(trim({v}) AS DOUBLE)) AND TRY_CAST(trim({v}) AS DOUBLE) >= 0, FALSE)"
         )
 
-    ts_text = attr("attributes", "event.timestamp")
-    ts_full = f"regexp_replace({ts_text}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}})($|Z|[+-])', '\\1:00\\2')"
-    bad_ts = (
-        f"NOT COALESCE(regexp_full_match({ts_text}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}(:?\\d{{2}})?)?') "
-        f"AND TRY_CAST(CASE WHEN regexp_matches({ts_full}, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN {ts_full} "
-        f"ELSE {ts_full} || 'Z' END AS TIMESTAMPTZ) IS NOT NULL, FALSE)"
-    )
+    bad_ts = f"{_timestamp_sql(attr('attributes', 'event.timestamp'))} IS NULL"
     body_cases = " ".join(f"WHEN '{BODY_PREFIX}{et}' THEN '{et}'" for et in EVENT_TYPES)
     steps = ["WHEN msg IS NULL THEN 'message missing'", "WHEN NOT msg_ok THEN 'message is not a JSON object'"]
     steps.append(f"WHEN (CASE json_extract_string(jmsg, '$.body') {body_cases} END) IS NULL THEN 'unknown body'")
@@ -554,20 +507,22 @@ def _rejects_sql() -> str:
         steps.append(f"WHEN {value} IS NULL THEN 'missing attribute {key}'")
     steps += [f"WHEN {attr('scope', k)} IS NULL THEN 'missing scope {k}'" for k in SCOPE_KEYS]
     steps += [f"WHEN {attr('resource', k)} IS NULL THEN 'missing resource {k}'" for k in RESOURCE_KEYS]
-    steps.append(f"WHEN {bad_ts} THEN 'bad timestamp'")
-    per_type = []
+    missing, bad = [], []
     for et, spec in TYPE_FIELDS.items():
-        inner = [
-            f"WHEN {attr('attributes', n)} IS NULL THEN 'missing field {n}'" for n in spec["text"] + spec["int"] + spec["money"]
-        ]
-        inner += [f"WHEN {bad_int(attr('attributes', n))} THEN 'bad integer {n}'" for n in spec["int"]]
-        inner += [f"WHEN {bad_money(attr('attributes', n))} THEN 'bad amount {n}'" for n in spec["money"]]
-        inner += [
+        absent = [f"WHEN {attr('attributes', n)} IS NULL THEN 'missing field {n}'" for n in spec["text"] + spec["int"] + spec["money"]]
+        broken = [f"WHEN {bad_int(attr('attributes', n))} THEN 'bad integer {n}'" for n in spec["int"]]
+        broken += [f"WHEN {bad_money(attr('attributes', n))} THEN 'bad amount {n}'" for n in spec["money"]]
+        broken += [
             f"WHEN {attr('attributes', n)} IS NOT NULL AND {bad_int(attr('attributes', n))} THEN 'bad integer {n}'"
             for n in spec["optional_int"]
         ]
-        per_type.append(f"WHEN '{et}' THEN CASE {' '.join(inner)} END")
-    type_reason = f"CASE (CASE json_extract_string(jmsg, '$.body') {body_cases} END) {' '.join(per_type)} END"
+        missing.append(f"WHEN '{et}' THEN CASE {' '.join(absent)} END")
+        bad.append(f"WHEN '{et}' THEN CASE {' '.join(broken or ['WHEN FALSE THEN NULL'])} END")
+    body = f"(CASE json_extract_string(jmsg, '$.body') {body_cases} END)"
+    type_reason = (
+        f"COALESCE(CASE {body} {' '.join(missing)} END, "
+        f"CASE WHEN {bad_ts} THEN 'bad timestamp' ELSE CASE {body} {' '.join(bad)} END END)"
+    )
     return DECODE_SQL + f""",
 guarded AS (
   -- only messages that parsed as objects are handed to the JSON extractors
@@ -586,3 +541,19 @@ SELECT * FROM event_rejects WHERE reason IS NOT NULL
 
 
 INGEST_REJECTS_SQL = _rejects_sql()
+
+REJECT_SUMMARY_SQL = f"""
+WITH rejects AS ({INGEST_REJECTS_SQL}), faults AS (
+  SELECT line_no, CASE
+    WHEN event_index IS NULL THEN
+      CASE WHEN regexp_full_match(raw, '\\s*') THEN 'blank' WHEN json_valid(raw) THEN 'not_object' ELSE 'not_json' END
+    WHEN reason LIKE 'message%' THEN 'bad_message'
+    WHEN reason = 'unknown body' THEN 'unknown_body'
+    WHEN reason LIKE 'missing%' THEN 'missing_key'
+    ELSE 'bad_value' END AS reason
+  FROM rejects
+)
+SELECT file_name, reason, COUNT(*) AS reject_count, MIN(line_no) AS first_line_no, MAX(line_no) AS last_line_no
+FROM faults JOIN telemetry_lines USING (line_no)
+GROUP BY file_name, reason ORDER BY reject_count DESC, file_name, reason
+"""

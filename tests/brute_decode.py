@@ -7,6 +7,7 @@ time, and serves as the oracle for it in the tests.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import math
 import re
@@ -35,7 +36,7 @@ INTS = {
 }
 INT_RE = re.compile(r"^[ \t\n\r\f\v]*([+-]?[0-9]+)(\.0*)?[ \t\n\r\f\v]*$")
 MONEY_RE = re.compile(r"^[ \t\n\r\f\v]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\f\v]*$")
-TS_RE = re.compile(r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}(?::?\d{2})?)?$")
+TS_RE = re.compile(r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(?:Z|\+00(?::?00)?)$")
 
 
 def _text(v):
@@ -67,19 +68,12 @@ def _ts(s):
     m = TS_RE.match(s) if s is not None else None
     if not m:
         return None
-    day, hh, mm, ss, frac, zone = m.groups()
+    day, hh, mm, ss, frac = m.groups()
     try:
         base = dt.datetime.fromisoformat(f"{day}T{hh}:{mm}:{ss or '00'}")
     except ValueError:
         return None
-    micros = int((frac or "0").ljust(6, "0")[:6])
-    base = base.replace(microsecond=micros)
-    if zone and zone != "Z":
-        sign = 1 if zone[0] == "+" else -1
-        digits = zone[1:].replace(":", "")
-        offset = dt.timedelta(hours=int(digits[:2]), minutes=int(digits[2:] or 0))
-        base = base - sign * offset
-    return base
+    return base.replace(microsecond=int((frac or "0").ljust(6, "0")[:6]))
 
 
 def _refuse(constant):
@@ -139,7 +133,7 @@ def _event(ev):
     if ts is None:
         return None
     row = {
-        "event_id": _text(ev.get("id")),
+        "event_id": hashlib.sha256(msg.encode()).hexdigest() if ev.get("id") is None else _text(ev["id"]),
         "event_type": et,
         "session_id": a["session.id"],
         "user_email": a["user.email"],

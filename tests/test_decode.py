@@ -103,14 +103,14 @@ def test_odd_line_shapes(spark):
     assert got == want
 
 
-def test_timestamps_with_offsets_land_on_their_utc_date(spark):
+def test_only_utc_timestamps_are_accepted_and_missing_ids_replaced(spark):
     import json
 
     # made-up events for the test: one timestamp per accepted form, plus refused ones
     stamps = [
         "2026-11-30T23:30:00.000Z",
         "2026-11-30T23:30:00+01:00",
-        "2026-12-01T00:30:00.5-02:00",
+        "2026-12-01T00:30:00.5+00:00",
         "2026-11-30 23:30:00",
         "2026-11-30T23:30",
         "2026-11-30T23:30:00.1234567Z",
@@ -126,14 +126,15 @@ def test_timestamps_with_offsets_land_on_their_utc_date(spark):
         }
         msg = {"body": "codeagent.user_prompt", "attributes": attrs, "scope": {"name": "n", "version": "1"}, "resource": resource}
         events.append({"id": str(i), "timestamp": 0, "message": json.dumps(msg)})
+    events += [{"message": events[0]["message"]}, {"id": None, "message": events[2]["message"]}]
     line = json.dumps({"logEvents": events})
     lines = spark.createDataFrame([(1, "f", line)], TELEMETRY_LINES)
     got = {r["event_id"]: (r["timestamp"], r["event_date"]) for r in telemetry.decoded_events(telemetry.decode(lines)).collect()}
     _, ok, bad = decode_line(1, line)
     want = {r["event_id"]: (r["timestamp"], r["event_date"]) for r in ok}
     assert got == want
-    assert len(bad) == len(stamps) - len(ok)
-    assert want["1"][1].isoformat() == "2026-11-30" and want["2"][1].isoformat() == "2026-12-01"
+    assert len(bad) == len(events) - len(ok)
+    assert {key for key in want if len(key) < 64} == {"0", "2", "5"} and len(want) == 5
 
 
 def test_only_whole_json_objects_count(spark, sf001):
