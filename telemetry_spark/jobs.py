@@ -18,15 +18,16 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from telemetry_spark.functions.filters import Filters
-from telemetry_spark.models import classifier, forecast, isolation_forest, kmeans, pca, pipeline
+from telemetry_spark.models import classifier, forecast, isolation_forest, kmeans, pca, pipeline, stored
 from telemetry_spark.models import features as features_mod
 from telemetry_spark.operators import activity, adoption, approx, cost, errors, overview, report, sessions, tools, turns, users
 from telemetry_spark.plans import adhoc
 from telemetry_spark.schemas import INGEST_REJECTS
 from telemetry_spark.session import shared_path, use_utc
 from telemetry_spark.sources import ingest, replays, staff, telemetry
+from telemetry_spark.sources.versions import current_version, input_state
 from telemetry_spark.streaming import ingest as streams
-from telemetry_spark.tables import load_tables, read_table, table_path
+from telemetry_spark.tables import Tables, load_tables, read_table, table_path
 
 def overview_stats(spark: SparkSession, folder: str, filters: Filters | None = None) -> DataFrame:
     """Headline totals over requests and the four other event tables."""
@@ -453,18 +454,28 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 # Models over sessions and days.
 
 
+def _model_inputs(spark: SparkSession, folder: str) -> str:
+    """The state of the tables that the session models are fitted on."""
+    return input_state(spark, [table_path(folder, name) for name in ("api_requests", "user_prompts", "tool_results", "staff_directory")])
+
+
+def _session_data(spark: SparkSession, folder: str) -> pipeline.SessionData:
+    root = shared_path(spark, "session-features", _store_slug(folder))
+    return pipeline.kept_session_data(load_tables(spark, folder), root, _model_inputs(spark, folder))
+
+
 def session_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Twelve features per session, materialized once in the shared folder for reuse by the models."""
-    return pipeline.session_data(load_tables(spark, folder)).features
+    """Twelve features per session, kept in the shared folder for all models until the store changes."""
+    return _session_data(spark, folder).features
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """``session_id`` and the z-score of each feature (population deviation)."""
-    return features_mod.standardize_features(features_mod.session_features(load_tables(spark, folder)))
+    return _session_data(spark, folder).z
 
 
 def _scored(spark: SparkSession, folder: str, contamination: float = 0.05):
-    data = pipeline.session_data(load_tables(spark, folder))
+    data = _session_data(spark, folder)
     return data, isolation_forest.anomaly_scores(data.z, contamination)
 
 
@@ -497,12 +508,12 @@ def anomaly_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     """``session_id``, ``pc1``, ``pc2``, ``practice`` and ``total_cost`` per session."""
-    data = pipeline.session_data(load_tables(spark, folder))
+    data = _session_data(spark, folder)
     return pca.pca_projection(data.scaled, features_mod.Z_FEATURES)
 
 
 def _classifier(spark: SparkSession, folder: str):
-    data = pipeline.session_data(load_tables(spark, folder))
+    data = _session_data(spark, folder)
     return data, classifier.fit_classifier(data.features)
 
 
@@ -513,8 +524,8 @@ def practice_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classifier_cv_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy of each of ``folds`` folds; fold membership is a seeded hash of the session id."""
-    return classifier.cv_scores(pipeline.session_data(load_tables(spark, folder)).features)
+    """Accuracy of each of ``folds`` folds; each fold holds its share of every practice."""
+    return classifier.cv_scores(_session_data(spark, folder).features)
 
 
 def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
@@ -534,7 +545,7 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clusters(spark: SparkSession, folder: str, n_clusters: int = 4):
-    data = pipeline.session_data(load_tables(spark, folder))
+    data = _session_data(spark, folder)
     return data, kmeans.session_clusters(data.z, n_clusters)
 
 
@@ -586,7 +597,39 @@ def ml_run_all(
     spark: SparkSession, folder: str, contamination: float = 0.05, max_depth: int = 5, n_clusters: int = 4, days_ahead: int = 30
 ) -> DataFrame:
     """Runs anomaly detection, practice classification, clustering and the cost forecast."""
-    return pipeline.ml_run_all(load_tables(spark, folder), contamination, max_depth, n_clusters, days_ahead)
+    return pipeline.ml_run_all(load_tables(spark, folder), _session_data(spark, folder), contamination, max_depth, n_clusters, days_ahead)
+
+
+def _models_root(spark: SparkSession, folder: str) -> str:
+    return shared_path(spark, "session-models", _store_slug(folder))
+
+
+def model_refresh(
+    spark: SparkSession, folder: str, contamination: float = 0.05, max_depth: int = 5, n_clusters: int = 4, days_ahead: int = 30
+) -> DataFrame:
+    """Fits all models on the stored history and keeps them with their full results; returns every session's results."""
+    values = (contamination, max_depth, n_clusters, days_ahead)
+    made_from = f"{_model_inputs(spark, folder)}:{values}"
+    version = stored.refresh(load_tables(spark, folder), _session_data(spark, folder), _models_root(spark, folder), made_from, *values)
+    return spark.read.schema(stored.SCORED_SCHEMA).parquet(table_path(version, "scored_sessions"))
+
+
+def score_new_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Results of the stored models for sessions that are only in the raw drop.
+
+    The models are those last fitted with default parameters on the stored
+    tables as they are; only a store that has none yet gets them fitted first.
+    """
+    made_from = f"{_model_inputs(spark, folder)}:{(0.05, 5, 4, 30)}"
+    version = current_version(spark, _models_root(spark, folder), made_from)
+    if version is None:
+        model_refresh(spark, folder)
+        version = current_version(spark, _models_root(spark, folder), made_from)
+    stored_tables = load_tables(spark, folder)
+    events = features_mod.keep(telemetry.accepted(telemetry.decode(_lines(spark, folder))))
+    drop = {name: telemetry.fact_rows(events, name) for name in ("api_requests", "user_prompts", "tool_results")}
+    features = features_mod.keep(features_mod.session_features(Tables(**drop, staff_directory=stored_tables.staff_directory)))
+    return stored.load(spark, version).score(stored.new_sessions(features, stored_tables.api_requests))
 
 
 # Streams over the raw lines; state and progress live in checkpoints below the shared folder.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from telemetry_spark.models import classifier, forecast, isolation_forest, kmeans
 from telemetry_spark.models.features import FEATURES, Z_FEATURES, feature_stats, keep, session_features, with_z
+from telemetry_spark.sources.versions import current_version, new_version, publish
 from telemetry_spark.tables import Tables
 
 
@@ -30,8 +31,22 @@ def session_data(t: Tables) -> SessionData:
     return SessionData(features, with_z(features, feature_stats(features)))
 
 
+def kept_session_data(t: Tables, root: str, made_from: str) -> SessionData:
+    """The feature table that is kept below ``root`` for this state of the inputs; built only where there is none yet."""
+    spark = t.api_requests.sparkSession
+    folder = current_version(spark, root, made_from)
+    if folder is None:
+        folder = new_version(root)
+        session_features(t).write.parquet(folder)
+        publish(spark, folder, made_from)
+    schema = "session_id string, practice string, " + ", ".join(f"{name} double" for name in FEATURES)
+    features = spark.read.schema(schema).parquet(folder)
+    return SessionData(features, with_z(features, feature_stats(features)))
+
+
 def ml_run_all(
     t: Tables,
+    data: SessionData,
     contamination: float = 0.05,
     max_depth: int = 5,
     n_clusters: int = 4,
@@ -39,13 +54,12 @@ def ml_run_all(
 ) -> DataFrame:
     """Runs anomaly detection, practice classification, clustering and the cost forecast.
 
-    The three session models share one materialized feature table; once it is
-    built, the four models are independent and are submitted from concurrent
-    driver threads, so their Spark jobs overlap on the cluster. Returns one row
+    The three session models share the feature table ``data``. The four models are
+    independent and are submitted from concurrent driver threads, so their
+    Spark jobs overlap on the cluster. Returns one row
     per headline result: ``(model, metric, value)``.
     """
     spark = t.api_requests.sparkSession
-    data = session_data(t)
 
     def anomalies():
         summary = isolation_forest.anomaly_summary(isolation_forest.anomaly_scores(data.z, contamination), contamination)
@@ -88,4 +102,4 @@ def ml_run_all(
     return spark.createDataFrame(rows, "model string, metric string, value double")
 
 
-__all__ = ["FEATURES", "SessionData", "ml_run_all", "session_data"]
+__all__ = ["FEATURES", "SessionData", "kept_session_data", "ml_run_all", "session_data"]

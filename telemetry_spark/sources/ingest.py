@@ -4,8 +4,10 @@
 repeated email stops the load before anything is written), decodes the log
 lines once into a staged decoded table partitioned by route (event type,
 ``reject`` or ``batch``), then writes the employees table, the five fact
-tables partitioned by ``event_date`` and the reject table, each replacing
-earlier output. It returns the reconciliation of what it wrote.
+tables partitioned by ``event_date`` and the reject table. These form a new
+version of the store, which replaces the one before in a single step once all of
+it is written; a load that stops half way changes nothing for readers. It
+returns the reconciliation of what it wrote.
 
 ``append_drop`` adds a new raw drop to an existing store, restart-safe per
 source file: all new files of a drop form one numbered load, whose rows are
@@ -19,7 +21,6 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,7 @@ from telemetry_spark.operators.sessions import session_summary
 from telemetry_spark.schemas import FACT_SCHEMAS, INGEST_REJECTS, TABLE_EVENT_TYPE
 from telemetry_spark.sources import telemetry
 from telemetry_spark.sources.staff import load_staff_directory
+from telemetry_spark.sources.versions import current_version, new_version, publish, read_if_present
 from telemetry_spark.functions.exprs import money_sum
 from telemetry_spark.tables import FACT_TABLES, Tables, table_path
 
@@ -138,49 +140,43 @@ def load_reconciliation(t: Tables) -> DataFrame:
 
 
 def telemetry_ingest(staff: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
-    """The whole load into ``out_dir``; returns the reconciliation of the written tables.
+    """The whole load as the new version of the store in ``out_dir``; returns the reconciliation of its tables.
 
     Fails, writing nothing, when the directory repeats an employee email.
     """
     spark = lines.sparkSession
-    load = load_staff_directory(staff)
-    staged = stage_decoded(lines, table_path(out_dir, STAGE))
+    load, version = load_staff_directory(staff), new_version(out_dir)
+    staged = stage_decoded(lines, table_path(version, STAGE))
     writes = [
-        lambda: load.employees.write.mode("overwrite").parquet(table_path(out_dir, "employees")),
-        lambda: staged_rejects(staged).write.mode("overwrite").parquet(table_path(out_dir, "ingest_rejects")),
+        lambda: load.employees.write.parquet(table_path(version, "employees")),
+        lambda: staged_rejects(staged).write.parquet(table_path(version, "ingest_rejects")),
     ]
     for table in FACT_TABLES:
-        writes.append(lambda table=table: write_fact(staged_fact_rows(staged, table), table_path(out_dir, table)))
+        writes.append(lambda table=table: write_fact(staged_fact_rows(staged, table), table_path(version, table)))
     # The tables are independent projections of the staged frame, so their
     # write jobs are submitted together and share the cluster.
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for done in [pool.submit(w) for w in writes]:
             done.result()
+    publish(spark, version)
     return load_reconciliation(written_store(spark, out_dir))
 
 
 def written_store(spark: SparkSession, out_dir: str) -> Tables:
-    """The tables a load wrote, with its validated employees as the dimension."""
-    employees = spark.read.parquet(table_path(out_dir, "employees")).select(
+    """The tables of the last finished load, with its validated employees as the dimension."""
+    version = current_version(spark, out_dir)
+    if version is None:
+        raise FileNotFoundError(f"no finished load in {out_dir}")
+    employees = spark.read.parquet(table_path(version, "employees")).select(
         "email", "full_name", "practice", "level", "location"
     )
-    facts = {name: read_fact(spark, table_path(out_dir, name), name) for name in FACT_TABLES}
+    facts = {name: read_fact(spark, table_path(version, name), name) for name in FACT_TABLES}
     return Tables(**facts, staff_directory=employees, _employees=employees)
 
 
-def _read_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or ``None`` when nothing was written there yet."""
-    try:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def _last_load(spark: SparkSession, store_dir: str) -> int:
     """Number of the last finished load, 0 before the first."""
-    finished = _read_if_present(spark, table_path(store_dir, FINISHED), FINISHED_SCHEMA)
+    finished = read_if_present(spark, table_path(store_dir, FINISHED), FINISHED_SCHEMA)
     return 0 if finished is None else finished.agg(F.max("load_id")).first()[0] or 0
 
 
@@ -190,7 +186,7 @@ def _load_path(store_dir: str, name: str, load: int) -> str:
 
 def _of_finished_loads(spark: SparkSession, store_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """A table of the store without what an unfinished load has left in it."""
-    found = _read_if_present(spark, table_path(store_dir, name), T.StructType([*schema.fields, T.StructField("load_id", T.LongType())]))
+    found = read_if_present(spark, table_path(store_dir, name), T.StructType([*schema.fields, T.StructField("load_id", T.LongType())]))
     if found is None:
         return spark.createDataFrame([], schema)
     return found.where(F.col("load_id") <= _last_load(spark, store_dir)).select(*schema.names)

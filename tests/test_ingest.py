@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemetry_spark.schemas import STAFF_DIRECTORY, TELEMETRY_LINES
+from telemetry_spark.sources.versions import current_version
 from telemetry_spark.sources import ingest, staff
 from telemetry_spark.tables import FACT_TABLES, load_tables, table_path
 from tests.brute_decode import decode_line
@@ -32,19 +33,19 @@ def _brute_counts(lines):
     return Counter(r["event_type"] for r in ok), ok
 
 
-def _table_rows(spark, path, table):
-    return sorted(tuple(r) for r in ingest.read_fact(spark, path, table).collect())
+def _table_rows(spark, store, table):
+    return sorted(tuple(r) for r in ingest.written_store(spark, store).fact(table).collect())
 
 
 def test_whole_load_is_repeatable_and_reconciles(spark, sf001, tmp_path):
     out = str(tmp_path / "store")
     lines, directory = _read(spark, sf001, "telemetry_lines"), _read(spark, sf001, "staff_directory")
     first = {r["table_name"]: r for r in ingest.telemetry_ingest(directory, lines, out).collect()}
-    snapshot = {t: _table_rows(spark, table_path(out, t), t) for t in FACT_TABLES}
+    snapshot = {t: _table_rows(spark, out, t) for t in FACT_TABLES}
     second = {r["table_name"]: r for r in ingest.telemetry_ingest(directory, lines, out).collect()}
     assert first == second
     for t in FACT_TABLES:
-        assert _table_rows(spark, table_path(out, t), t) == snapshot[t]
+        assert _table_rows(spark, out, t) == snapshot[t]
     want, ok = _brute_counts(lines)
     for t in FACT_TABLES:
         assert first[t]["row_count"] == want[TYPE_OF[t]]
@@ -52,7 +53,7 @@ def test_whole_load_is_repeatable_and_reconciles(spark, sf001, tmp_path):
     expected_cost = sum(r["cost_usd"] for r in ok if r["event_type"] == "api_request")
     assert first["api_requests"]["total_cost"] == pytest.approx(expected_cost, rel=1e-12)
     # the reject table holds every rejected line and event
-    rejects = spark.read.parquet(table_path(out, "ingest_rejects")).count()
+    rejects = spark.read.parquet(table_path(current_version(spark, out), "ingest_rejects")).count()
     bad = sum(len(decode_line(r["line_no"], r["line"])[2]) for r in lines.collect())
     assert rejects == bad
 

@@ -152,7 +152,7 @@ def test_models_on_an_empty_session_table(spark):
 def test_kmeans_refills_an_emptied_cluster(spark):
     """A centre that no session is nearest to moves to the session farthest from its own centre."""
     z = spark.createDataFrame([(f"s{i}", x) for i, x in enumerate([0.0, 0.1, 5.0, 5.1, 20.0])], "session_id string, x double")
-    centres, inertia = kmeans.fit_kmeans(z, k=3, cols=["x"], centres={0: np.array([[0.0], [5.0], [900.0]])})
+    centres, inertia = kmeans.fit_kmeans(z, k=3, cols=["x"], centres=np.array([[0.0], [5.0], [900.0]]))
     assert sorted(centres[:, 0]) == pytest.approx([0.05, 5.05, 20.0])
     assert inertia == pytest.approx(4 * 0.05**2)
 
