@@ -4,13 +4,14 @@ Each stage works on all that the one before it kept: toxic documents go, then
 those of bad quality, then near copies (one of each group stays), then documents
 with benchmark passages; what is left is packed. A stage's result is written as
 Parquet before the next one reads it, so a lost executor costs one stage at most.
+Null texts count as empty, ids may be null or repeated, and empty tables give no rows.
 """
 
 from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from telemetry_spark.llm import decontamination, packing, quality_model, simhash, toxicity
 from telemetry_spark.llm.queries import DISTANCE, SHINGLE, table, vocabulary
@@ -26,9 +27,10 @@ def drop_bad(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; rows that share an id are one document."""
-    groups = simhash.near_duplicates(docs, SHINGLE, DISTANCE)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies; rows are told apart by number, whatever their ids."""
+    rows = docs.select(F.struct("*").alias("own"), F.monotonically_increasing_id().alias("doc_id")).checkpoint()
+    groups = simhash.near_duplicates(rows.select("doc_id", "own.text"), SHINGLE, DISTANCE)
+    return rows.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select("own.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

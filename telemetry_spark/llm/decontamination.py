@@ -10,8 +10,9 @@ verified by an alignment around the band.
 Texts are compared in lower case, with any white space as a blank; an edit
 inserts, deletes or replaces one UTF-8 byte. Documents are read where they lie,
 whole and without a shuffle. The benchmark is taken in blocks of ``block_chars``
-characters, one pass over the documents each, so that what a task holds is
-bounded for any benchmark. Null texts match nothing, nor do passages shorter than
+characters, one pass over the documents each. Where a batch of documents shares very
+many q-grams with the benchmark, the passages are taken in groups with about
+``MAX_HITS`` shared places each, so that what a task holds is bounded for any benchmark. Null texts match nothing, nor do passages shorter than
 one q-gram. Passages shorter than ``MIN_BYTES`` are found, but they are no evidence
 of a leak, so no document is removed for them.
 """
@@ -31,6 +32,7 @@ Q = 8
 MIN_BYTES = 32
 PLAIN = text.byte_map(lower=True, spaces=text.ASCII_SPACE)
 COST = np.int64(1 << 20)
+MAX_HITS = 2_000_000
 
 
 def edit_budget(length: np.ndarray, share: float) -> np.ndarray:
@@ -61,6 +63,10 @@ class Passages:
         whole = place <= self.lengths[passage] - Q
         order = np.argsort(grams[whole], kind="stable")
         self.grams, self.passage, self.place = grams[whole][order], passage[whole][order], place[whole][order]
+        # equal q-grams are in the order of their passages, so each has its place in one order of both
+        number = np.cumsum(np.r_[False, self.grams[1:] != self.grams[:-1]])[: len(self.grams)]
+        self.first_key = number * len(texts)
+        self.keys = self.first_key + self.passage
         self.may_have = np.zeros(1 << 22, bool)
         self.may_have[_slot(self.grams)] = True
         self.band = self.budget + 1
@@ -70,8 +76,19 @@ class Passages:
         grams = _grams(raw)
         at = np.flatnonzero(self.may_have[_slot(grams)])
         low, high = (np.searchsorted(self.grams, grams[at], side=side) for side in ("left", "right"))
+        at, low, high = (x[high > low] for x in (at, low, high))
+        # how many places each passage shares with the texts
+        shared = np.cumsum(np.bincount(low, minlength=len(self.grams) + 1) - np.bincount(high, minlength=len(self.grams) + 1))[:-1]
+        group = np.cumsum(np.bincount(self.passage, shared, minlength=len(self.lengths))) // MAX_HITS
+        cuts = np.r_[0, np.flatnonzero(np.diff(group)) + 1, len(self.lengths)]
+        for first, last in zip(cuts[:-1], cuts[1:], strict=True):
+            own = (low, high) if len(cuts) == 2 else (np.searchsorted(self.keys, self.first_key[low] + end) for end in (first, last))
+            yield from self._find(raw, starts, at, *own)
+
+    def _find(self, raw: np.ndarray, starts: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Matches from the places ``at`` of the texts, each with its run of equal q-grams in the index."""
         n = high - low
-        hit = np.repeat(low - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
+        hit = np.repeat(low - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum()) if len(n) else np.zeros(0, np.int64)
         at = np.repeat(at, n)
         passage, row = self.passage[hit], np.searchsorted(starts, at, side="right") - 1
         within = at + Q <= starts[row + 1]
@@ -86,7 +103,10 @@ class Passages:
         first = starts[row] + (band - 1) * self.band[passage] - self.lengths[passage]
         scale = np.frexp(self.band[passage])[1]
         for alike in (scale == own for own in np.unique(scale)):  # so that short passages take no long one's time
-            yield from self._align(raw, starts, row[alike], passage[alike], first[alike])
+            chosen = np.flatnonzero(alike)
+            step = max(1, MAX_HITS // int(4 * self.band[passage[chosen]].max()))
+            for part in (chosen[i : i + step] for i in range(0, len(chosen), step)):
+                yield from self._align(raw, starts, row[part], passage[part], first[part])
 
     def _align(self, raw: np.ndarray, starts: np.ndarray, row: np.ndarray, passage: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Align each passage to its text around two bands from diagonal ``first`` on."""
@@ -157,4 +177,4 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float =
 
         return chosen
 
-    return reduce(lambda kept, block: text.keep_rows(kept, clean([], block[1])), _blocks(benchmark, block_chars, MIN_BYTES), documents)
+    return reduce(lambda kept, block: text.keep_rows(kept, clean([], block[1])), text.item_blocks(benchmark, block_chars, MIN_BYTES), documents)

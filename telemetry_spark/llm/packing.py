@@ -44,6 +44,7 @@ WINDOW = 4096
 QUERY_TOKENS = 24
 K1, B = 1.2, 0.75
 PATH = 6
+TASK_SHARDS = 8
 ENCODED_BYTES = 16 << 20  # each distinct word is encoded once in so much text
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -237,7 +238,9 @@ def _dealt(encoded: DataFrame, corpus: Corpus, shard_chars: int) -> DataFrame:
             shard = shards.of(paths, batch.column("mix").to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array(shard), *(batch.column(name) for name in ("doc_id", "tokens", "ids"))], ["shard", "doc_id", "tokens", "ids"])
 
-    return encoded.mapInArrow(deal, f"shard long, doc_id {encoded.schema['doc_id'].dataType.simpleString()}, tokens long, ids binary")
+    dealt = encoded.mapInArrow(deal, f"shard long, doc_id {encoded.schema['doc_id'].dataType.simpleString()}, tokens long, ids binary")
+    count = int(shards.parts.sum())
+    return dealt.repartition(max(1, min(count, 64), count // TASK_SHARDS), "shard")  # so that a task's share stays the same at any size
 
 
 def pack(documents: DataFrame, tokenizer: str, end_id: int = 2, shard_chars: int = 4_000_000) -> DataFrame:

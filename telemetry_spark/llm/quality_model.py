@@ -5,10 +5,10 @@ over the bytes of each chunk; the strongest response of each filter in a chunk
 is kept (max-pooling), and the mean and the maximum of these over all chunks
 go through one logistic unit, which gives the text's probability of being good.
 
-The network is trained on a bounded sample of labelled rows (``sample_rows``),
-with at most ``TRAIN_CHUNKS`` chunks spread evenly over each of them; scoring
-reads every byte of every text. Null and empty texts are scored as one blank
-chunk.
+The network is trained on all chunks of a sample of labelled rows, which is bounded by
+their number (``sample_rows``) and by their bytes together (``sample_bytes``). Blanks
+between the texts of a batch keep their scores apart. Null and empty texts are scored
+as one blank chunk; repeated rows are scored alike.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from telemetry_spark.llm import text
 
@@ -26,7 +26,6 @@ WIDTH = 5
 FILTERS = 12
 CHUNK = 128
 STEP = 120
-TRAIN_CHUNKS = 12
 GOOD_AT = 0.3
 
 
@@ -60,7 +59,8 @@ def _responses(tables: list[np.ndarray], raw: np.ndarray) -> np.ndarray:
 def _pool(network: ByteNetwork, tables: list[np.ndarray], raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Mean and maximum over the chunks of each text, of each filter's largest response in a chunk."""
     lengths = np.diff(starts)
-    padded = np.maximum(-(-lengths // STEP), 1) * STEP + CHUNK - STEP
+    # the last filters of a text reach into the blanks after it, not into the next text
+    padded = np.maximum(-(-lengths // STEP), 1) * STEP + CHUNK - STEP + 8
     begins = np.r_[0, np.cumsum(padded)]
     data = np.full(begins[-1] + WIDTH, 32, np.uint8)
     data[np.arange(len(raw)) + np.repeat(begins[:-1] - starts[:-1], lengths)] = raw
@@ -81,6 +81,16 @@ def _blocks(tables: list[np.ndarray], raw: np.ndarray) -> np.ndarray:
     return found.reshape(-1, 8, found.shape[1]).max(axis=1)
 
 
+def _peaks(filters: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in each chunk each filter responds most, and this response."""
+    size = CHUNK - WIDTH + 1
+    seen = filters[0][raw[:, :size]]
+    for i in range(1, WIDTH):
+        seen += filters[i][raw[:, i : i + size]]
+    at = seen.argmax(axis=1)
+    return at, np.take_along_axis(seen, at[:, None, :], axis=1)[:, 0]
+
+
 def train(chunks: np.ndarray, starts: np.ndarray, label: np.ndarray, epochs: int = 12, seed: int = 7) -> ByteNetwork:
     """Fit on texts given as rows of ``chunks`` (bytes), text i from ``starts[i]`` on; Adam on batches of 64 texts."""
     rng = np.random.default_rng(seed)
@@ -97,12 +107,10 @@ def train(chunks: np.ndarray, starts: np.ndarray, label: np.ndarray, epochs: int
             rows = np.concatenate([np.arange(starts[i], stops[i]) for i in batch])
             count = stops[batch] - starts[batch]
             cuts, text_of = np.r_[0, np.cumsum(count)[:-1]], np.repeat(np.arange(len(batch)), count)
-            raw, size = chunks[rows], CHUNK - WIDTH + 1
-            seen = params["filters"][0][raw[:, :size]]
-            for i in range(1, WIDTH):
-                seen += params["filters"][i][raw[:, i : i + size]]
-            at = seen.argmax(axis=1)
-            active = np.maximum(np.take_along_axis(seen, at[:, None, :], axis=1)[:, 0] + params["bias"], 0)
+            raw = chunks[rows]
+            peaks = [_peaks(params["filters"], raw[i : i + 2048]) for i in range(0, len(raw), 2048)]
+            at, best = (np.concatenate(part) for part in zip(*peaks, strict=True))
+            active = np.maximum(best + params["bias"], 0)
             top = np.maximum.reduceat(active, cuts, axis=0)
             pooled = np.c_[np.add.reduceat(active, cuts, axis=0) / count[:, None], top]
             p = 1 / (1 + np.exp(-np.clip(pooled @ params["weights"] + params["offset"], -30, 30)))
@@ -126,8 +134,8 @@ def train(chunks: np.ndarray, starts: np.ndarray, label: np.ndarray, epochs: int
     return ByteNetwork(params["filters"], params["bias"], params["weights"], float(params["offset"][0]))
 
 
-def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None, sample_rows: int = 4_000) -> ByteNetwork:
-    """Train on at most ``sample_rows`` rows with a ``quality`` of 0 or 1, chosen by a hash of the id.
+def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None, sample_rows: int = 4_000, sample_bytes: int = 16 << 20) -> ByteNetwork:
+    """Train on at most ``sample_rows`` rows with a ``quality`` of 0 or 1, in the order of a hash of the id, up to ``sample_bytes`` of text.
 
     ``usable`` restricts the labelled rows (a condition on doc_id). Where no
     rows are labelled, the network scores every text 0.5.
@@ -140,12 +148,13 @@ def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None, s
             _, raw, starts = text.utf8(batch.column("text"))
             data = []
             for a, b in zip(starts[:-1], starts[1:], strict=True):
-                begins = np.arange(0, max(b - a, 1), STEP)
-                picked = begins[np.unique(np.linspace(0, len(begins) - 1, TRAIN_CHUNKS).astype(int))]
-                data.append(b"".join(raw[a + i : min(b, a + i + CHUNK)].tobytes().ljust(CHUNK) for i in picked))
+                data.append(b"".join(raw[a + i : min(b, a + i + CHUNK)].tobytes().ljust(CHUNK) for i in range(0, max(b - a, 1), STEP)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(data)], ["doc_id", "quality", "data"])
 
-    found = documents.select("doc_id", "text").join(rows, "doc_id")
+    found = documents.select("doc_id", "text").join(rows, "doc_id").checkpoint()
+    before = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))  # over the sampled rows only
+    sizes = found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+    found = found.join(sizes.select("doc_id", before.alias("sum")).where(F.col("sum") <= sample_bytes).select("doc_id").distinct(), "doc_id", "left_semi")
     kind = found.schema["doc_id"].dataType.simpleString()
     sample = found.mapInArrow(cut, f"doc_id {kind}, quality int, data binary").toPandas().sort_values(["doc_id", "quality", "data"])
     if not len(sample):

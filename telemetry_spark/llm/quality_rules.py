@@ -25,7 +25,7 @@ from telemetry_spark.llm import text
 MIN_BYTES, MIN_WORDS = 200, 60
 MAX_CHARS_DISTANCE, MAX_WORDS_DISTANCE = 0.3, 0.48
 WINDOW = 8
-#: A common word has this share of its language's words at least, and is counted in a batch from a tenth of it.
+#: A common word has this share of its language's words at least.
 COMMON = 0.004
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -61,26 +61,45 @@ def _plain(distinct: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(distinct), ".,;:!?'\"()-")
 
 
+def _word_counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Language, word and count of each distinct word of each language of a batch, and the words by number."""
+    word, row = text.words(text.utf8(batch.column("text"))[0])
+    code, distinct = text.coded(word)
+    number, names = text.coded(_plain(distinct))
+    pairs, n = np.unique(text.coded(batch.column("lang"))[0][row] * (len(names) + 1) + number[code], return_counts=True)
+    return pairs // (len(names) + 1), pairs % (len(names) + 1), n, names
+
+
+def _candidates(documents: DataFrame) -> pa.Array:
+    """All words that can be common: what is common in a language is common in at least one of the batches that make it up."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text.slices(batches):
+            of, word, n, names = _word_counts(batch)
+            usual = n >= np.bincount(of, n)[of] * COMMON if len(n) else np.zeros(0, bool)
+            yield pa.RecordBatch.from_arrays([names.take(pa.array(np.unique(word[usual])))], ["item"])
+
+    found = documents.where("lang is not null").select("lang", "text").mapInArrow(run, "item string").distinct()
+    return pa.array(sorted(row.item for row in found.collect()), pa.string())
+
+
 def fit(documents: DataFrame) -> References:
     """References of all languages (``lang`` not null) over all their texts, counted in each batch before Spark adds them up."""
+    candidates = _candidates(documents)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text.slices(batches):
             lang, langs = text.coded(batch.column("lang"))
-            texts, raw, starts = text.utf8(batch.column("text"))
-            word, row = text.words(texts)
-            code, distinct = text.coded(word)
-            number, names = text.coded(_plain(distinct))
-            pairs, n = np.unique(lang[row] * (len(names) + 1) + number[code], return_counts=True)
-            of = pairs // (len(names) + 1)
+            _, raw, starts = text.utf8(batch.column("text"))
+            of, word, n, names = _word_counts(batch)
             total = np.bincount(of, n, minlength=len(langs))
-            usual = n >= total[of] * COMMON / 10
+            usual = pc.is_in(names, value_set=candidates).to_numpy(zero_copy_only=False)[word] if len(word) else np.zeros(0, bool)
             by_class = np.zeros((len(langs), CLASSES), np.int64)
             np.add.at(by_class, lang, _class_counts(raw, starts))
             l, k = np.divmod(np.arange(by_class.size), CLASSES)
             out_lang = np.concatenate([of[usual], np.arange(len(langs)), l])
             kind = np.concatenate([np.full(usual.sum(), "word"), np.full(len(langs), "words"), np.full(len(l), "class")])
-            item = pa.concat_arrays([names.take(pa.array((pairs % (len(names) + 1))[usual])), pa.array([""] * len(langs), pa.string()), pa.array([str(x) for x in k], pa.string())])
+            item = pa.concat_arrays([names.take(pa.array(word[usual])), pa.array([""] * len(langs), pa.string()), pa.array([str(x) for x in k], pa.string())])
             counts = np.concatenate([n[usual], total, by_class.ravel()]).astype(np.int64)
             yield pa.RecordBatch.from_arrays([langs.take(pa.array(out_lang)), pa.array(kind), item, pa.array(counts)], ["lang", "kind", "item", "n"])
 

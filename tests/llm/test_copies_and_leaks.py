@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import xxhash
 
 from telemetry_spark.llm import decontamination, simhash
@@ -106,3 +107,31 @@ def test_short_passages_are_found_but_remove_nothing(spark):
     found = {tuple(row) for row in decontamination.find_passages(rows, benchmark).collect()}
     assert found == {(1, 1, 10, 27, 0), (2, 2, 10, 18, 0)}
     assert decontamination.remove_leaks(rows, benchmark).count() == 3
+
+
+def edits_to_best_place(passage: str, document: str) -> int:
+    """Fewest edits that turn some part of the document into the passage."""
+    row = [0] * (len(document) + 1)
+    for i, letter in enumerate(passage, start=1):
+        before, row = row, [i]
+        for j, other in enumerate(document, start=1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (letter != other)))
+    return min(row)
+
+
+def test_passages_equal_those_of_an_edit_distance_search_however_hits_are_grouped(spark, monkeypatch):
+    passages = [sentence(i, 8) for i in range(12)]
+    broken = lambda text, k: "".join("#" if k and i % (len(text) // k + 1) == 5 else c for i, c in enumerate(text))
+    texts = [sentence(100 + i, 15) + " " + broken(passages[i % 12], i // 12) + " " + sentence(200 + i, 15) for i in range(48)]
+    wanted = set()
+    for i, text in enumerate(texts):
+        for k, passage in enumerate(passages):
+            edits = edits_to_best_place(passage, text)
+            if edits <= decontamination.edit_budget(np.array([len(passage)]), 0.1)[0]:
+                wanted.add((i, k, edits))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    for hits in (decontamination.MAX_HITS, 50):
+        monkeypatch.setattr(decontamination, "MAX_HITS", hits)
+        found = {(row.doc_id, row.item_id, row.edits) for row in decontamination.find_passages(documents, benchmark).collect()}
+        assert found == wanted and len(wanted) >= 12

@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -57,6 +58,18 @@ def test_quality_of_texts_that_the_network_has_not_seen(spark, documents, nothin
     assert {row.score for row in quality_model.score(documents, quality_model.fit(texts, labels.where("false"))).collect()} == {0.5}
 
 
+def test_a_text_scores_the_same_alone_and_beside_others(spark):
+    rng = np.random.default_rng(3)
+    shape = (quality_model.WIDTH, 256, quality_model.FILTERS)
+    network = quality_model.ByteNetwork(rng.normal(size=shape).astype(np.float32), np.zeros(quality_model.FILTERS), rng.normal(size=2 * quality_model.FILTERS), 0.0)
+    texts = ["", "x", "short text", sentence(1, 20), "a" * 120, "b" * 128, "c" * 1000, "###" * 40]
+    tables = quality_model.byte_pairs(network.filters)
+    alone = [quality_model.probabilities(pa.array([text]), network, tables)[0] for text in texts]
+    for order in (texts, texts[::-1]):
+        together = dict(zip(order, quality_model.probabilities(pa.array(order), network, tables), strict=True))
+        assert np.allclose([together[text] for text in texts], alone, rtol=0, atol=1e-6)
+
+
 def test_noise_at_the_end_of_a_long_text_counts(spark):
     network = quality_model.fit(*labelled(spark, 0, 600))
     clean = sentence(1, 3000)
