@@ -5,6 +5,7 @@ import json
 import pytest
 
 from telemetry_spark.sources import files, staff
+from telemetry_spark.sources.versions import current_version
 from telemetry_spark.tables import table_path
 
 # Made-up directory rows for the test: a quoted comma, doubled quotes, a
@@ -74,7 +75,7 @@ def test_directory_load(spark, tmp_path):
     assert rec["employees"]["row_count"] == 3
     assert rec["api_requests"]["row_count"] == 2 and rec["api_requests"]["total_cost"] == 1.0
     assert rec["session_summary"]["row_count"] == 1
-    rejects = spark.read.parquet(table_path(out, "ingest_rejects")).collect()
+    rejects = spark.read.parquet(table_path(current_version(spark, out), "ingest_rejects")).collect()
     assert len(rejects) == 4
 
 
