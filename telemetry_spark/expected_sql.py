@@ -8,7 +8,7 @@ written for DuckDB and are used by the tests to check the Spark jobs.
 from telemetry_spark.operators import activity, adoption, cost, errors, overview, report, sessions, tools, turns, users
 from telemetry_spark.plans import adhoc
 from telemetry_spark.models import features, forecast
-from telemetry_spark.sources import ingest, replays, staff, telemetry
+from telemetry_spark.sources import ingest, replays, session_table, staff, telemetry
 from telemetry_spark.streaming import ingest as streams
 
 EXPECTED_SQL = {
@@ -29,12 +29,14 @@ EXPECTED_SQL = {
     "cache_hit_by_model": cost.CACHE_HIT_BY_MODEL_SQL,
     "cost_trend": cost.COST_TREND_SQL,
     "week_over_week": cost.WEEK_OVER_WEEK_SQL,
+    "cost_change_drivers": cost.COST_CHANGE_DRIVERS_SQL,
     "recent_daily_cost": cost.RECENT_DAILY_COST_SQL,
     "tool_usage": tools.TOOL_USAGE_SQL,
     "tool_performance": tools.TOOL_PERFORMANCE_SQL,
     "tool_decisions_summary": tools.TOOL_DECISIONS_SUMMARY_SQL,
     "decision_source_totals": tools.DECISION_SOURCE_TOTALS_SQL,
     "top_tool_decisions": tools.TOP_TOOL_DECISIONS_SQL,
+    "tool_chains": tools.TOOL_CHAINS_SQL,
     "top_tools_by_usage": tools.TOP_TOOLS_BY_USAGE_SQL,
     "top_tools_by_reliability": tools.TOP_TOOLS_BY_RELIABILITY_SQL,
     "decision_automation_share": tools.DECISION_AUTOMATION_SHARE_SQL,
@@ -62,8 +64,10 @@ EXPECTED_SQL = {
     "cost_by_terminal_type": cost.COST_BY_TERMINAL_TYPE_SQL,
     "scope_version_adoption": activity.SCOPE_VERSION_ADOPTION_SQL,
     "session_duration_histogram": sessions.SESSION_DURATION_HISTOGRAM_SQL,
+    "concurrent_sessions": sessions.CONCURRENT_SESSIONS_SQL,
     "retry_distribution": errors.RETRY_DISTRIBUTION_SQL,
     "retries_by_model": errors.RETRIES_BY_MODEL_SQL,
+    "error_incidents": errors.ERROR_INCIDENTS_SQL,
     "user_retention": adoption.USER_RETENTION_SQL,
     "unmatched_usage": adoption.UNMATCHED_USAGE_SQL,
     "prompt_turns": turns.PROMPT_TURNS_SQL,
@@ -80,6 +84,7 @@ EXPECTED_SQL = {
     "api_errors_load": telemetry.API_ERRORS_LOAD_SQL,
     "telemetry_ingest": ingest.TELEMETRY_INGEST_SQL,
     "incremental_ingest": ingest.INCREMENTAL_INGEST_SQL,
+    "session_table_update": session_table.SESSION_TABLE_UPDATE_SQL,
     "stream_ingest": telemetry.DECODED_EVENTS_SQL,
     "stream_daily_cost_by_model": streams.STREAM_DAILY_COST_BY_MODEL_SQL,
     "stream_session_activity": streams.STREAM_SESSION_ACTIVITY_SQL,
@@ -96,11 +101,13 @@ EXPECTED_SQL = {
 
 # Jobs whose result has no defined row order; compare them as sets of rows.
 UNORDERED = {
+    "cost_change_drivers",
     "prompt_turns",
     "replay_cleanup",
     "session_features",
     "standardize_features",
     "session_summary",
+    "session_table_update",
     "staff_directory_load",
     "decoded_events",
     "api_requests_load",

@@ -24,7 +24,7 @@ from telemetry_spark.operators import activity, adoption, approx, cost, errors,
 from telemetry_spark.plans import adhoc
 from telemetry_spark.schemas import INGEST_REJECTS
 from telemetry_spark.session import shared_path, use_utc
-from telemetry_spark.sources import ingest, replays, staff, telemetry
+from telemetry_spark.sources import ingest, replays, session_table, staff, telemetry
 from telemetry_spark.sources.versions import current_version, input_state
 from telemetry_spark.streaming import ingest as streams
 from telemetry_spark.tables import Tables, load_tables, read_table, table_path
@@ -120,6 +120,11 @@ def week_over_week(spark: SparkSession, folder: str, filters: Filters | None = N
     return cost.week_over_week(load_tables(spark, folder), filters)
 
 
+def cost_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why cost changed since the week before, per practice: users, requests each, or cost per request."""
+    return cost.cost_change_drivers(load_tables(spark, folder))
+
+
 def cost_by_terminal_type(spark: SparkSession, folder: str) -> DataFrame:
     """Cost, requests, active users and sessions per terminal type, costliest first."""
     return cost.cost_by_terminal_type(load_tables(spark, folder))
@@ -155,6 +160,11 @@ def top_tool_decisions(spark: SparkSession, folder: str) -> DataFrame:
     return tools.top_tool_decisions(load_tables(spark, folder))
 
 
+def tool_chains(spark: SparkSession, folder: str, min_support: float = 0.05) -> DataFrame:
+    """Tools that many sessions use one after another in the same order."""
+    return tools.tool_chains(load_tables(spark, folder), min_support)
+
+
 def top_tools_by_usage(spark: SparkSession, folder: str) -> DataFrame:
     """The ``k`` most used tools."""
     return tools.top_tools_by_usage(load_tables(spark, folder))
@@ -225,6 +235,11 @@ def retries_by_model(spark: SparkSession, folder: str) -> DataFrame:
     return errors.retries_by_model(load_tables(spark, folder))
 
 
+def error_incidents(spark: SparkSession, folder: str, min_errors: int = 3, factor: float = 3) -> DataFrame:
+    """Spells in which a model failed far more often than usual, with the people affected."""
+    return errors.error_incidents(load_tables(spark, folder), min_errors, factor)
+
+
 def user_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Active users of each weekly cohort in each later week."""
     return adoption.user_retention(load_tables(spark, folder))
@@ -280,6 +295,11 @@ def session_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_duration_histogram(load_tables(spark, folder))
 
 
+def concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many sessions run at the same time, per organisation and date."""
+    return sessions.concurrent_sessions(load_tables(spark, folder))
+
+
 def avg_session_cost_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Mean session cost per seniority level."""
     return sessions.avg_session_cost_by_level(load_tables(spark, folder))
@@ -451,6 +471,13 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.incremental_ingest(load_tables(spark, folder), _lines(spark, folder), store)
 
 
+def session_table_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Folds the store's raw drop into the kept table of sessions, once per source file; returns the whole table."""
+    root = shared_path(spark, "session-table", _store_slug(folder))
+    made_from = input_state(spark, [table_path(folder, name) for name in session_table.SOURCES])
+    return session_table.session_table_update(load_tables(spark, folder), _lines(spark, folder), root, made_from)
+
+
 # Models over sessions and days.
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetry_spark.functions.exprs import exact_sum, money_sum, ratio, share_pct
+from telemetry_spark.functions.exprs import MONEY, exact_sum, money_sum, ratio, share_pct
 from telemetry_spark.functions.filters import SCOPES, Filters, restrict, select_employees
 from telemetry_spark.tables import Tables
 
@@ -256,6 +256,46 @@ def week_over_week(t: Tables, f: Filters | None = None) -> DataFrame:
     )
 
 
+def cost_change_drivers(t: Tables) -> DataFrame:
+    """Why cost changed between the two weeks of ``week_over_week``, per practice.
+
+    The change is split into three effects that add up to it: more or fewer users
+    (at the old requests per user and cost per request), more or fewer requests
+    per user, and dearer or cheaper requests. A practice without requests in one
+    of the weeks has only the first. Users without a directory row form the
+    practice null. No rows with fewer than 14 days of requests.
+    """
+    days = t.api_requests.select("event_date").distinct()
+    ranked = days.withColumn("nth", F.row_number().over(Window.orderBy(F.desc("event_date"))))
+    enough = F.count(F.lit(1)).over(Window.partitionBy()) >= 14
+    weeks = ranked.withColumn("enough", enough).where("enough and nth <= 14").select("event_date", (F.col("nth") <= 7).alias("current"))
+
+    # One row per user before the directory is joined; the 14 dates are all that is broadcast.
+    week = F.col("current").cast("int")
+    users = t.api_requests.join(F.broadcast(weeks), "event_date").groupBy("user_email").agg(
+        *[F.count_if(week == w).alias(f"requests{w}") for w in (0, 1)],
+        *[F.coalesce(money_sum(F.when(week == w, F.col("cost_usd"))), F.lit(0).cast(MONEY)).alias(f"cost{w}") for w in (0, 1)],
+    )
+    people = t.employees.select(F.col("email").alias("user_email"), "practice")
+    rows = users.join(people, "user_email", "left").groupBy("practice").agg(
+        *[F.count_if(F.col(f"requests{w}") > 0).alias(f"users{w}") for w in (0, 1)],
+        *[F.sum(f"{name}{w}").cast("double").alias(f"{name}{w}") for name in ("requests", "cost") for w in (0, 1)],
+    )
+    change = F.col("cost1") - F.col("cost0")
+    both = (F.col("requests0") > 0) & (F.col("requests1") > 0)
+    activity0, activity1 = [F.col(f"requests{w}") / F.col(f"users{w}") for w in (0, 1)]
+    price0, price1 = [F.col(f"cost{w}") / F.col(f"requests{w}") for w in (0, 1)]
+    return rows.select(
+        "practice",
+        F.col("cost0").alias("previous_cost"),
+        F.col("cost1").alias("current_cost"),
+        change.alias("cost_change"),
+        F.when(both, (F.col("users1") - F.col("users0")) * activity0 * price0).otherwise(change).alias("users_effect"),
+        F.when(both, F.col("users1") * (activity1 - activity0) * price0).otherwise(0.0).alias("activity_effect"),
+        F.when(both, F.col("requests1") * (price1 - price0)).otherwise(0.0).alias("price_effect"),
+    )
+
+
 def recent_daily_cost(t: Tables, days: int = 14) -> DataFrame:
     """Daily trends for the ``days`` calendar days ending at the latest request date.
 
@@ -415,3 +455,21 @@ SELECT terminal_type, CAST(c AS DOUBLE) AS total_cost, n AS request_count, users
             THEN round_even(CAST(c AS DOUBLE) / CAST(SUM(c) OVER () AS DOUBLE) * 100, 1) END AS cost_share_pct
 FROM g ORDER BY total_cost DESC, terminal_type
 """
+
+COST_CHANGE_DRIVERS_SQL = f"""
+WITH d AS (SELECT event_date, ROW_NUMBER() OVER (ORDER BY event_date DESC) AS k, COUNT(*) OVER () AS days
+           FROM (SELECT DISTINCT event_date FROM api_requests)),
+e AS ({_EMPLOYEES_SQL}),
+w AS (SELECT practice, k <= 7 AS now, COUNT(DISTINCT user_email) AS u, COUNT(*) AS n,
+             CAST(SUM(CAST(cost_usd AS DECIMAL(38,12))) AS DOUBLE) AS c
+      FROM api_requests JOIN d USING (event_date) LEFT JOIN e ON email = user_email WHERE k <= 14 AND days >= 14 GROUP BY ALL),
+p AS (SELECT x.practice, COALESCE(a.c, 0) AS c0, COALESCE(b.c, 0) AS c1, a.u AS u0, b.u AS u1,
+             a.n / a.u AS a0, b.n / b.u AS a1, a.c / a.n AS p0, b.c / b.n AS p1
+      FROM (SELECT DISTINCT practice FROM w) x
+      LEFT JOIN w a ON a.practice IS NOT DISTINCT FROM x.practice AND NOT a.now
+      LEFT JOIN w b ON b.practice IS NOT DISTINCT FROM x.practice AND b.now)
+SELECT practice, c0 AS previous_cost, c1 AS current_cost, c1 - c0 AS cost_change,
+       COALESCE((u1 - u0) * a0 * p0, c1 - c0) AS users_effect,
+       COALESCE(u1 * (a1 - a0) * p0, 0.0) AS activity_effect, COALESCE(u1 * a1 * (p1 - p0), 0.0) AS price_effect
+FROM p
+"""

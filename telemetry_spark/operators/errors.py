@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,6 +137,49 @@ def retry_distribution(t: Tables) -> DataFrame:
     )
 
 
+def error_incidents(t: Tables, min_errors: int = 3, factor: float = 3) -> DataFrame:
+    """Spells in which a model failed far more often than it usually does, with the people affected.
+
+    A UTC hour is bad if it has ``min_errors`` errors or more and ``factor`` times the
+    model's usual errors per request or more (or no request at all). Bad hours in a
+    row are one incident. Redelivered events count once.
+
+    Both tables are reduced to hours before any window, so what a task sorts is
+    bounded by the hours of the history.
+    """
+    hour = F.date_trunc("hour", "timestamp").alias("hour")
+    errors = t.api_errors.select("event_id", "model", hour, "user_email", "status_code").distinct()
+    requests = t.api_requests.select("event_id", "model", hour).distinct()
+    one, zero = F.lit(1), F.lit(0)
+    hours = errors.select("model", "hour", one.alias("error"), zero.alias("request")).unionByName(
+        requests.select("model", "hour", zero.alias("error"), one.alias("request"))
+    ).groupBy("model", "hour").agg(F.sum("error").alias("error_count"), F.sum("request").alias("request_count"))
+
+    def exact(count) -> F.Column:  # products of counts can exceed a long
+        return count.cast("decimal(18,0)")
+
+    model = Window.partitionBy("model")
+    usual_errors, usual_requests = F.sum("error_count").over(model), F.sum("request_count").over(model)
+    often = exact(F.col("error_count")) * exact(usual_requests) >= exact(F.col("request_count")) * exact(usual_errors) * F.lit(Decimal(str(factor)))
+    bad = hours.withColumn("often", often).where(F.col("often") & (F.col("error_count") >= min_errors))
+    in_order = model.orderBy("hour")
+    spell = F.unix_seconds("hour") / 3600 - F.row_number().over(in_order)
+    bad = bad.withColumn("spell", spell).withColumn("started_at", F.min("hour").over(Window.partitionBy("model", "spell")))
+    people = errors.join(bad.select("model", "hour", "started_at"), ["model", "hour"]).groupBy("model", "started_at").agg(
+        F.count_distinct("user_email").alias("affected_users"), F.mode("status_code", True).alias("main_status_code")
+    )
+    return (
+        bad.groupBy("model", "started_at")
+        .agg(
+            (F.max("hour") + F.expr("interval 1 hour")).alias("ended_at"),
+            F.sum("error_count").alias("error_count"),
+            F.sum("request_count").alias("request_count"),
+        )
+        .join(people, ["model", "started_at"])
+        .orderBy("started_at", "model")
+    )
+
+
 def retries_by_model(t: Tables) -> DataFrame:
     """Errors per day, model and status code, with their mean and largest retry attempt."""
     return (
@@ -224,3 +269,21 @@ WITH g AS (SELECT attempt, COUNT(*) AS error_count FROM api_errors GROUP BY atte
 SELECT attempt, error_count, round_even(CAST(error_count AS DOUBLE) / SUM(error_count) OVER () * 100, 1) AS share_pct
 FROM g ORDER BY attempt
 """
+
+ERROR_INCIDENTS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, model, date_trunc('hour', timestamp) AS hour, user_email, status_code FROM api_errors),
+r AS (SELECT DISTINCT event_id, model, date_trunc('hour', timestamp) AS hour FROM api_requests),
+ec AS (SELECT model, hour, COUNT(*) AS errors FROM e GROUP BY ALL),
+rc AS (SELECT model, hour, COUNT(*) AS requests FROM r GROUP BY ALL),
+b AS (SELECT model, hour, errors, COALESCE(requests, 0) AS requests FROM ec LEFT JOIN rc USING (model, hour)
+      WHERE errors >= 3 AND errors * (SELECT COUNT(*) FROM r WHERE r.model = ec.model)
+                            >= 3 * COALESCE(requests, 0) * (SELECT COUNT(*) FROM e WHERE e.model = ec.model)),
+s AS (SELECT *, (SELECT MAX(x.hour) FROM b x WHERE x.model = b.model AND x.hour <= b.hour AND NOT EXISTS
+        (SELECT 1 FROM b y WHERE y.model = x.model AND y.hour = x.hour - INTERVAL 1 HOUR)) AS started_at FROM b),
+n AS (SELECT model, started_at, status_code, COUNT(*) AS n FROM e JOIN s USING (model, hour) GROUP BY ALL),
+u AS (SELECT model, started_at, COUNT(DISTINCT user_email) AS affected_users FROM e JOIN s USING (model, hour) GROUP BY ALL)
+SELECT model, started_at, MAX(hour) + INTERVAL 1 HOUR AS ended_at, CAST(SUM(errors) AS BIGINT) AS error_count,
+       CAST(SUM(requests) AS BIGINT) AS request_count, ANY_VALUE(affected_users) AS affected_users,
+       (SELECT arg_min(status_code, (-n.n, status_code)) FROM n WHERE n.model = s.model AND n.started_at = s.started_at) AS main_status_code
+FROM s JOIN u USING (model, started_at) GROUP BY model, started_at ORDER BY started_at, model
+"""

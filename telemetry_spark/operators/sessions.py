@@ -9,13 +9,15 @@ already hash-partitioned the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetry_spark.functions.exprs import minutes_1dp, money_sum, ratio
 from telemetry_spark.functions.filters import SCOPES, Filters, date_bounds, select_employees
 from telemetry_spark.operators.users import equal_width_histogram
-from telemetry_spark.tables import Tables
+from telemetry_spark.tables import FACT_TABLES, Tables
 
 SUMMARY_COLUMNS = [
     "session_id",
@@ -146,6 +148,52 @@ def session_duration_histogram(t: Tables, bins: int = 20) -> DataFrame:
     durations = session_stats_rows(t).select("duration_minutes")
     return equal_width_histogram(durations, "duration_minutes", bins, "session_count")
 
+
+def concurrent_sessions(t: Tables) -> DataFrame:
+    """How many sessions run at the same time, per organisation and UTC date on which any runs.
+
+    A session runs from its first to its last event in the organisation, both
+    included. ``peak_at`` is the earliest moment with the most sessions, midnight if
+    those of the day before already make it up. ``avg_sessions`` is the running time
+    within the date divided by 24 hours.
+
+    Starts and ends are counted per moment before they are put in order, so what one
+    task sorts is bounded by the moments of a day, however many sessions there are.
+    """
+    events = reduce(DataFrame.unionByName, [t.fact(name).select("org_id", "session_id", "timestamp") for name in FACT_TABLES])
+    spans = events.groupBy("org_id", "session_id").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    days = F.explode(F.sequence(F.to_date("first"), F.to_date("last"))).alias("date")
+    midnight, next_midnight = F.col("date").cast("timestamp"), F.date_add("date", 1).cast("timestamp")
+    daily = spans.select("org_id", "first", "last", days).select(
+        "org_id",
+        "date",
+        F.greatest("first", midnight).alias("since"),
+        F.least("last", next_midnight).alias("until"),
+        (F.col("last") < next_midnight).alias("ends"),
+    )
+    changes = F.stack(
+        F.lit(2),
+        *[F.col("since"), F.lit(1), F.lit(0), F.unix_micros("until") - F.unix_micros("since")],
+        *[F.col("until"), F.lit(0), F.col("ends").cast("int"), F.lit(0).cast("long")],
+    ).alias("moment", "started", "ended", "micros")
+    moments = daily.select("org_id", "date", changes).groupBy("org_id", "date", "moment").agg(
+        *[F.sum(name).alias(name) for name in ("started", "ended", "micros")]
+    )
+    so_far = Window.partitionBy("org_id", "date").orderBy("moment")
+    running = F.sum("started").over(so_far) - F.sum("ended").over(so_far) + F.col("ended")  # the last moment still counts
+    return (
+        moments.withColumn("running", running)
+        .groupBy("org_id", "date")
+        .agg(
+            F.sum("started").alias("session_count"),
+            F.max("running").alias("peak_sessions"),
+            F.min_by("moment", F.struct(-F.col("running"), "moment")).alias("peak_at"),
+            (F.sum("micros") / F.lit(86_400_000_000)).alias("avg_sessions"),
+        )
+        .orderBy("date", "org_id")
+    )
+
+
 _EMPLOYEES_SQL = """
 SELECT email, full_name, practice, level, location FROM staff_directory
 WHERE email IS NOT NULL AND full_name IS NOT NULL AND practice IS NOT NULL
@@ -209,3 +257,18 @@ SELECT g.bin, g.lo + g.bin * g.width AS bin_start, g.lo + g.bin * g.width + g.wi
        COALESCE(b.n, 0) AS session_count
 FROM g LEFT JOIN b USING (bin) ORDER BY bin
 """
+
+_ALL_EVENTS = " UNION ALL ".join(f"SELECT org_id, session_id, timestamp FROM {name}" for name in FACT_TABLES)
+
+CONCURRENT_SESSIONS_SQL = f"""
+WITH s AS (SELECT org_id, session_id, MIN(timestamp) AS a, MAX(timestamp) AS b FROM ({_ALL_EVENTS}) GROUP BY ALL),
+d AS (SELECT org_id, CAST(unnest(generate_series(date_trunc('day', a), date_trunc('day', b), INTERVAL 1 DAY)) AS DATE) AS date, a, b FROM s),
+c AS (SELECT org_id, date, greatest(a, date) AS a, least(b, date + INTERVAL 1 DAY) AS b FROM d),
+m AS (SELECT x.org_id, x.date, x.a AS moment, (SELECT COUNT(*) FROM c y
+        WHERE y.org_id = x.org_id AND y.date = x.date AND y.a <= x.a AND y.b >= x.a) AS running
+      FROM (SELECT DISTINCT org_id, date, a FROM c) x),
+p AS (SELECT org_id, date, MAX(running) AS peak_sessions, arg_min(moment, (-running, moment)) AS peak_at FROM m GROUP BY ALL)
+SELECT org_id, date, COUNT(*) AS session_count, ANY_VALUE(peak_sessions) AS peak_sessions, ANY_VALUE(peak_at) AS peak_at,
+       SUM(epoch_us(b) - epoch_us(a)) / 86400000000 AS avg_sessions
+FROM c JOIN p USING (org_id, date) GROUP BY org_id, date ORDER BY date, org_id
+"""

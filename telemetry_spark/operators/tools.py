@@ -105,6 +105,41 @@ def top_tool_decisions(t: Tables, k: int = 10) -> DataFrame:
     return summary.join(top, "tool_name", "left_semi").orderBy(F.desc("count"), "tool_name", "decision", "source")
 
 
+def tool_chains(t: Tables, min_support: float = 0.05, longest: int = 5) -> DataFrame:
+    """Tools that many sessions use directly one after another in the same order.
+
+    A chain has two to ``longest`` tools and is found in at least ``min_support`` of
+    all sessions that used a tool. ``use_count`` are the places where it occurs,
+    overlapping ones included. Redelivered events count once.
+
+    The results are shuffled once, by session, for the order of the uses and the
+    counts within sessions alike; only counts per chain travel after that.
+    """
+    uses = t.tool_results.select("session_id", "event_id", "timestamp", "tool_name")
+    uses = uses.repartition("session_id").dropDuplicates(["session_id", "event_id"])
+    in_order = Window.partitionBy("session_id").orderBy("timestamp", "event_id")
+    names = [f"tool_{n}" for n in range(1, longest + 1)]
+    following = uses.select("session_id", *[F.lead("tool_name", n).over(in_order).alias(name) for n, name in enumerate(names)])
+    chains = F.array(*[
+        F.when(
+            F.col(names[length - 1]).isNotNull(),
+            F.struct(*[(F.col(name) if n < length else F.lit(None).cast("string")).alias(name) for n, name in enumerate(names)]),
+        )
+        for length in range(2, longest + 1)
+    ])
+    found = following.select("session_id", F.explode(F.array_compact(chains)).alias("chain")).select("session_id", "chain.*")
+    total = t.tool_results.select(F.count_distinct("session_id")).scalar()
+    return (
+        found.groupBy("session_id", *names)
+        .agg(F.count(F.lit(1)).alias("uses"))
+        .groupBy(*names)
+        .agg(F.count(F.lit(1)).alias("session_count"), F.sum("uses").alias("use_count"))
+        .withColumn("support", F.col("session_count") / total)
+        .where(F.col("support") >= min_support)
+        .orderBy(F.desc("session_count"), *names)
+    )
+
+
 def decision_automation_share(t: Tables) -> DataFrame:
     """Share of decisions made by configuration (``automatic``) versus by a person."""
     mode = F.when(F.col("source") == F.lit("config"), F.lit("automatic")).otherwise(F.lit("manual"))
@@ -161,3 +196,20 @@ WITH g AS (SELECT CASE WHEN source = 'config' THEN 'automatic' ELSE 'manual' END
 SELECT mode, count, round_even(CAST(count AS DOUBLE) / SUM(count) OVER () * 100, 1) AS share_pct
 FROM g ORDER BY mode
 """
+
+_CHAINS_BY_LENGTH = " UNION ALL ".join(
+    "SELECT session_id, " + ", ".join(f"{f't{n}' if n <= length else 'NULL'} AS tool_{n}" for n in range(1, 6)) + f" FROM u WHERE t{length} IS NOT NULL"
+    for length in range(2, 6)
+)
+
+TOOL_CHAINS_SQL = f"""
+WITH u AS (
+  SELECT session_id, tool_name AS t1, {', '.join(f'LEAD(tool_name, {n - 1}) OVER w AS t{n}' for n in range(2, 6))}
+  FROM (SELECT DISTINCT session_id, event_id, timestamp, tool_name FROM tool_results)
+  WINDOW w AS (PARTITION BY session_id ORDER BY timestamp, event_id)
+)
+SELECT tool_1, tool_2, tool_3, tool_4, tool_5, COUNT(DISTINCT session_id) AS session_count, COUNT(*) AS use_count,
+       COUNT(DISTINCT session_id) / (SELECT COUNT(DISTINCT session_id) FROM tool_results) AS support
+FROM ({_CHAINS_BY_LENGTH}) GROUP BY ALL HAVING support >= 0.05
+ORDER BY session_count DESC, tool_1 NULLS FIRST, tool_2 NULLS FIRST, tool_3 NULLS FIRST, tool_4 NULLS FIRST, tool_5 NULLS FIRST
+"""
