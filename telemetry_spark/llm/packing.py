@@ -45,6 +45,7 @@ QUERY_TOKENS = 24
 K1, B = 1.2, 0.75
 PATH = 6
 TASK_SHARDS = 8
+MAX_STARTS = 1 << 20
 ENCODED_BYTES = 16 << 20  # each distinct word is encoded once in so much text
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -229,8 +230,11 @@ def _dealt(encoded: DataFrame, corpus: Corpus, shard_chars: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(paths.ravel()), pa.array(before.ravel()), pa.array(chars)], ["start", "before", "chars"])
 
     sizes = encoded.select("ids", "tokens", "chars").mapInArrow(starts, "start long, before long, chars long").groupBy("start", "before").agg(F.sum("chars").alias("chars"))
-    # a start with a quarter of a shard gets its own, so that what the others share stays even; the empty start is always there
-    shards = Shards(sizes.where((F.col("chars") > shard_chars // 4) | (F.col("start") == 0)).toPandas(), shard_chars)
+    # A start with a quarter of a shard gets its own, so that what the others share stays even; the empty start is always there.
+    # Starts of one length share the corpus, so at most MAX_STARTS of them are collected for each length, whatever its size.
+    total = encoded.agg(F.sum("chars")).first()[0] or 0
+    own = max(shard_chars // 4, total // MAX_STARTS)
+    shards = Shards(sizes.where((F.col("chars") > own) | (F.col("start") == 0)).toPandas(), shard_chars)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text.slices(batches, "ids"):

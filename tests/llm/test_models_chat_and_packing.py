@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -103,7 +104,9 @@ def test_attachments_leave_placeholders(spark):
     assert [tuple(a) for a in row.attachments] == [(0, 1, "image", "a.png", 10), (0, 3, "audio", "b.wav", 26)]
 
 
-def test_packed_sequences_hold_every_token_once(spark, documents, nothing, odd_rows):
+@pytest.mark.parametrize("most_starts", [packing.MAX_STARTS, 3])
+def test_packed_sequences_hold_every_token_once(spark, documents, nothing, odd_rows, monkeypatch, most_starts):
+    monkeypatch.setattr(packing, "MAX_STARTS", most_starts)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
     found = packing.pack(documents, path, shard_chars=40_000).toPandas()
