@@ -370,7 +370,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # Version of the layout of written outputs; a new layout gets new folders, so
 # checkpoints and manifests written by an older layout are never resumed.
-OUTPUT_LAYOUT = 4
+OUTPUT_LAYOUT = 5
 
 
 def _store_slug(folder: str) -> str:

@@ -10,7 +10,8 @@ restarts.
 
 The two running aggregates keep their state in the checkpoint and run in
 update mode: each micro-batch writes the keys it changed, and the current
-value of a key is its row from the latest batch. No watermark is set, so a
+value of a key is its row from the latest batch; now and then a batch writes
+all keys, so that readers need only the newest batches. No watermark is set, so a
 late event, however late, updates its own day or session; the state grows
 with the number of keys (days x models, or sessions), and a large history
 should use the RocksDB state store
@@ -99,8 +100,33 @@ def read_stream_table(spark: SparkSession, out_dir: str, name: str, columns: lis
     return spark.read.parquet(table_path(out_dir, name)).select(*columns)
 
 
-def _run_updates(agg: DataFrame, out_path: str, checkpoint: str) -> None:
+#: Every so many micro-batches of a running aggregate write all keys, not only the changed ones.
+#: It must stay the same for as long as an output folder is in use.
+SNAPSHOT_EVERY = 16
+
+
+def since_snapshot(spark: SparkSession, out_path: str, last: int) -> DataFrame:
+    """All that a running aggregate has written from its newest whole state up to the micro-batch ``last``."""
+    return spark.read.parquet(out_path).where(F.col("batch_id").between(last // SNAPSHOT_EVERY * SNAPSHOT_EVERY, last))
+
+
+def _newest(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's row from the latest micro-batch that has it."""
+    rest = [c for c in updates.columns if c not in (*keys, "batch_id")]
+    return updates.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("latest")).select(*keys, "latest.*")
+
+
+def _run_updates(agg: DataFrame, out_path: str, checkpoint: str, keys: list[str]) -> None:
+    """Writes what each micro-batch changes, and the whole state every ``SNAPSHOT_EVERY`` of them.
+
+    So a reader needs ``SNAPSHOT_EVERY`` micro-batches at most, however long the
+    stream has run. Older folders can be removed.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % SNAPSHOT_EVERY == 0:
+            earlier = since_snapshot(batch.sparkSession, out_path, batch_id - 1)
+            batch = _newest(batch.withColumn("batch_id", F.lit(batch_id)).unionByName(earlier), keys)
         _write_batch_part(batch, out_path, batch_id)
 
     query = (
@@ -114,10 +140,9 @@ def _run_updates(agg: DataFrame, out_path: str, checkpoint: str) -> None:
 
 
 def latest_state(spark: SparkSession, out_path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The current value of every key: its row from the latest micro-batch that changed it."""
-    rest = [c for c in columns if c not in keys]
-    newest = spark.read.parquet(out_path).groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("latest"))
-    return newest.select(*keys, "latest.*").select(*columns)
+    """The current value of every key."""
+    last = spark.read.parquet(out_path).agg(F.max("batch_id")).first()[0] or 0
+    return _newest(since_snapshot(spark, out_path, last), keys).select(*columns)
 
 
 DAILY_MODEL_COLUMNS = ["event_date", "model", "request_count", "total_cost", "input_tokens", "output_tokens"]
@@ -139,7 +164,7 @@ def daily_cost_by_model_updates(lines: DataFrame) -> DataFrame:
 def stream_daily_cost_by_model(lines: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Runs the daily cost aggregate over the available input and returns its current state."""
     path = table_path(out_dir, "daily_cost_by_model_updates")
-    _run_updates(daily_cost_by_model_updates(lines), path, checkpoint)
+    _run_updates(daily_cost_by_model_updates(lines), path, checkpoint, ["event_date", "model"])
     return latest_state(lines.sparkSession, path, ["event_date", "model"], DAILY_MODEL_COLUMNS).orderBy(
         "event_date", "model"
     )
@@ -178,7 +203,7 @@ def session_activity_updates(lines: DataFrame) -> DataFrame:
 def stream_session_activity(lines: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Runs the per-session aggregate over the available input and returns its current state."""
     path = table_path(out_dir, "session_activity_updates")
-    _run_updates(session_activity_updates(lines), path, checkpoint)
+    _run_updates(session_activity_updates(lines), path, checkpoint, ["session_id"])
     return latest_state(lines.sparkSession, path, ["session_id"], SESSION_ACTIVITY_COLUMNS)
 
 

@@ -61,7 +61,9 @@ def test_stream_ingest_with_restarts_equals_batch(spark, landing, tmp_path):
     assert rejects == telemetry.ingest_rejects(telemetry.decode(lines)).count()
 
 
-def test_running_aggregates_with_restarts_equal_batch(spark, landing, tmp_path):
+@pytest.mark.parametrize("every", [2, streams.SNAPSHOT_EVERY])
+def test_running_aggregates_with_restarts_equal_batch(spark, landing, tmp_path, monkeypatch, every):
+    monkeypatch.setattr(streams, "SNAPSHOT_EVERY", every)
     lines, parts = landing
     land = tmp_path / "land"
     land.mkdir()
@@ -94,6 +96,9 @@ def test_running_aggregates_with_restarts_equal_batch(spark, landing, tmp_path):
         for r in sessions.collect()
     }
     assert set(gs) == set(ws)
+    last = len(parts) - 1
+    kept = streams.since_snapshot(spark, f"{out}/session_activity_updates.parquet", last)
+    assert {r["batch_id"] for r in kept.select("batch_id").distinct().collect()} == set(range(last // every * every, last + 1))
     decisions = Counter(r["session_id"] for r in ev.filter(F.col("event_type") == "tool_decision").collect())
     for sid, (n, t0) in ws.items():
         assert gs[sid][0] + decisions.get(sid, 0) == n and gs[sid][1] == t0
