@@ -30,6 +30,7 @@ EXPECTED_SQL = {
     "cost_trend": cost.COST_TREND_SQL,
     "week_over_week": cost.WEEK_OVER_WEEK_SQL,
     "cost_change_drivers": cost.COST_CHANGE_DRIVERS_SQL,
+    "usage_cube": cost.USAGE_CUBE_SQL,
     "recent_daily_cost": cost.RECENT_DAILY_COST_SQL,
     "tool_usage": tools.TOOL_USAGE_SQL,
     "tool_performance": tools.TOOL_PERFORMANCE_SQL,
@@ -101,6 +102,7 @@ EXPECTED_SQL = {
 
 # Jobs whose result has no defined row order; compare them as sets of rows.
 UNORDERED = {
+    "usage_cube",
     "cost_change_drivers",
     "prompt_turns",
     "replay_cleanup",

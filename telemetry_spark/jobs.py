@@ -465,6 +465,14 @@ def replay_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     return replays.replay_cleanup(load_tables(spark, folder), shared_path(spark, "cleaned-store", _store_slug(folder)))
 
 
+def usage_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes ready totals for every combination of month, practice, level, location and model; returns them."""
+    path = table_path(shared_path(spark, "usage-cube", _store_slug(folder)), "usage_cube")
+    totals = cost.usage_cube(load_tables(spark, folder))
+    totals.write.mode("overwrite").parquet(path)
+    return spark.read.schema(totals.schema).parquet(path)
+
+
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Appends the store's raw drop to its fact history, once per source file."""
     store = shared_path(spark, "incremental-store", _store_slug(folder))

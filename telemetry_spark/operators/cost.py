@@ -296,6 +296,33 @@ def cost_change_drivers(t: Tables) -> DataFrame:
     )
 
 
+CUBE_DIMENSIONS = ["month", "practice", "level", "location", "model"]
+
+
+def usage_cube(t: Tables) -> DataFrame:
+    """Requests, cost, users, sessions and tokens for every combination of month, practice, level, location and model.
+
+    A dimension that is null stands for all its values; the row of five nulls covers
+    everything. Only requests of directory users count.
+
+    Requests are added up per month, model, user and session before they meet the
+    directory, so the 32 groupings multiply these rows and not the requests.
+    """
+    sessions = t.api_requests.groupBy(F.to_date(F.date_trunc("month", "timestamp")).alias("month"), "model", "user_email", "session_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        money_sum("cost_usd").alias("cost"),
+        *[F.sum(name).alias(name) for name in ("input_tokens", "output_tokens", "cache_read_tokens")],
+    )
+    people = t.employees.select(F.col("email").alias("user_email"), "practice", "level", "location")
+    return sessions.join(people, "user_email").cube(*CUBE_DIMENSIONS).agg(
+        F.sum("requests").alias("request_count"),
+        F.sum("cost").cast("double").alias("total_cost"),
+        F.count_distinct("user_email").alias("user_count"),
+        F.count_distinct("session_id").alias("session_count"),
+        *[F.sum(name).alias(name) for name in ("input_tokens", "output_tokens", "cache_read_tokens")],
+    ).where("request_count > 0")
+
+
 def recent_daily_cost(t: Tables, days: int = 14) -> DataFrame:
     """Daily trends for the ``days`` calendar days ending at the latest request date.
 
@@ -473,3 +500,12 @@ SELECT practice, c0 AS previous_cost, c1 AS current_cost, c1 - c0 AS cost_change
        COALESCE(u1 * (a1 - a0) * p0, 0.0) AS activity_effect, COALESCE(u1 * a1 * (p1 - p0), 0.0) AS price_effect
 FROM p
 """
+
+USAGE_CUBE_SQL = f"""
+WITH e AS ({_EMPLOYEES_SQL})
+SELECT CAST(date_trunc('month', timestamp) AS DATE) AS month, practice, level, location, model, COUNT(*) AS request_count,
+       CAST(SUM(CAST(cost_usd AS DECIMAL(38,12))) AS DOUBLE) AS total_cost, COUNT(DISTINCT user_email) AS user_count,
+       COUNT(DISTINCT session_id) AS session_count, CAST(SUM(input_tokens) AS BIGINT) AS input_tokens,
+       CAST(SUM(output_tokens) AS BIGINT) AS output_tokens, CAST(SUM(cache_read_tokens) AS BIGINT) AS cache_read_tokens
+FROM api_requests JOIN e ON user_email = email GROUP BY CUBE (CAST(date_trunc('month', timestamp) AS DATE), practice, level, location, model)
+"""
