@@ -37,10 +37,10 @@ FILES_PER_BATCH = 1000
 def read_lines_stream(
     spark: SparkSession, folder: str, pattern: str = "telemetry_lines*.parquet", files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Raw lines as a stream from the Parquet files in ``folder`` matching ``pattern``."""
+    """Raw lines as a stream from the Parquet tables in ``folder`` matching ``pattern``: single files, or folders of part files."""
     use_utc(spark)
-    reader = spark.readStream.schema(TELEMETRY_LINES).option("pathGlobFilter", pattern)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(TELEMETRY_LINES).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def read_jsonl_stream(spark: SparkSession, folder: str, pattern: str = "*.jsonl", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

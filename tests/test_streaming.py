@@ -1,16 +1,19 @@
 """Streams give the batch results, whatever the micro-batches and restarts."""
 
 import glob
+import json
 import os
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from telemetry_spark import jobs
 from telemetry_spark.schemas import TELEMETRY_LINES
 from telemetry_spark.sources import telemetry
 from telemetry_spark.streaming import ingest as streams
 from telemetry_spark.tables import FACT_TABLES, table_path
+from tests.test_files import _event
 
 
 @pytest.fixture(scope="module")
@@ -123,3 +126,17 @@ def test_jsonl_landing_stream_equals_batch_decode(spark, landing, tmp_path):
     cols = telemetry.DECODED_EVENT_COLUMNS
     assert _rows(got, cols) == _rows(want, cols)
     assert _rows(got, cols) == _rows(telemetry.decoded_events(telemetry.decode(lines)), cols)
+
+
+@pytest.fixture
+def parted_store(spark, tmp_path):
+    """A store whose lines are a folder of two part files, with one made-up request in each."""
+    lines = [json.dumps({"logEvents": [_event(i)]}) for i in range(2)]
+    rows = spark.createDataFrame([(i, "a.jsonl", line) for i, line in enumerate(lines)], TELEMETRY_LINES)
+    rows.write.parquet(table_path(str(tmp_path), "telemetry_lines"))
+    return str(tmp_path)
+
+
+def test_daily_cost_of_a_folder_of_part_files(spark, parted_store):
+    (row,) = jobs.stream_daily_cost_by_model(spark, parted_store).collect()
+    assert (row.model, row.request_count, row.total_cost) == ("m1", 2, 1.0)
