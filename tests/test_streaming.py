@@ -140,3 +140,7 @@ def parted_store(spark, tmp_path):
 def test_daily_cost_of_a_folder_of_part_files(spark, parted_store):
     (row,) = jobs.stream_daily_cost_by_model(spark, parted_store).collect()
     assert (row.model, row.request_count, row.total_cost) == ("m1", 2, 1.0)
+
+
+def test_ingest_of_a_folder_of_part_files(spark, parted_store):
+    assert {row.event_id for row in jobs.stream_ingest(spark, parted_store).collect()} == {"0", "1"}
