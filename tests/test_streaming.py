@@ -144,3 +144,8 @@ def test_daily_cost_of_a_folder_of_part_files(spark, parted_store):
 
 def test_ingest_of_a_folder_of_part_files(spark, parted_store):
     assert {row.event_id for row in jobs.stream_ingest(spark, parted_store).collect()} == {"0", "1"}
+
+
+def test_session_activity_of_a_folder_of_part_files(spark, parted_store):
+    (row,) = jobs.stream_session_activity(spark, parted_store).collect()
+    assert (row.session_id, row.request_count, row.total_cost) == ("s1", 2, 1.0)
