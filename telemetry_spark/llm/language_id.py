@@ -13,8 +13,8 @@ beyond, what is kept grows with that root.
 A text without letters, and a null or empty one, is ``und``; marks that join letters
 (accents, or those of an emoji) are no letters on their own. Other texts get the nearest
 language. ``unsure`` marks those whose cross-entropy is further above the usual one of
-that language than it is for all but ``REJECTED`` of a sample of its training texts,
-which a hash draws; shorter texts may be further off.
+that language than it is for all but ``REJECTED`` of the training texts found to be in
+it; shorter texts may be further off.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ ORDER = 4
 DISCOUNT = 0.75
 RARE = 1e-4
 REJECTED = 0.005
-CALIBRATION_ROWS = 20_000
 UNKNOWN = "und"
 
 
@@ -168,13 +167,11 @@ def fit(documents: DataFrame) -> LanguageModels:
 
 
 def _calibrated(documents: DataFrame, models: LanguageModels) -> LanguageModels:
-    """The models with the limits that all but ``REJECTED`` of about ``CALIBRATION_ROWS`` training texts keep."""
-    rows = documents.where("lang is not null").select("doc_id", "text")
-    share = CALIBRATION_ROWS / max(rows.count(), 1)
-    drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    limits = predict(drawn, models).where("excess is not null").groupBy("lang_pred").agg(F.percentile_approx("excess", 1 - REJECTED).alias("limit"))
-    found = {row.lang_pred: row.limit for row in limits.collect()}
-    return replace(models, limit=np.array([found.get(name, 1.0) for name in models.languages]))
+    """The models with the limits that all but ``REJECTED`` of the training texts keep."""
+    found = predict(documents.where("lang is not null"), models).where("excess is not null")
+    limits = found.groupBy("lang_pred").agg(F.percentile_approx("excess", 1 - REJECTED).alias("limit"))
+    limit = {row.lang_pred: row.limit for row in limits.collect()}
+    return replace(models, limit=np.array([limit.get(name, 1.0) for name in models.languages]))
 
 
 def predict(documents: DataFrame, models: LanguageModels) -> DataFrame:

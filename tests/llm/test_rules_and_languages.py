@@ -101,3 +101,10 @@ def test_references_do_not_depend_on_partitions(documents):
     one, many = (quality_rules.fit(documents.repartition(parts)) for parts in (1, 7))
     assert one.vocabulary == many.vocabulary
     assert np.array_equal(one.words, many.words) and np.array_equal(one.classes, many.classes)
+
+
+def test_limits_of_languages_hold_for_all_training_texts(spark):
+    size = 50_000
+    rows = spark.createDataFrame([(i, sentence(i, 12), "en") for i in range(size)], "doc_id long, text string, lang string")
+    unsure = language_id.predict(rows, language_id.fit(rows)).where("unsure").count()
+    assert abs(unsure - language_id.REJECTED * size) <= size / 10_000
