@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from telemetry_spark.functions.exprs import normalize_01, pct_1dp_half_up, round_half_even, share_pct
 from telemetry_spark.functions.filters import SCOPES, Filters, restrict
+from telemetry_spark.functions.partitions import by_session
 from telemetry_spark.tables import Tables
 
 TOOL_USAGE_COLUMNS = ["tool_name", "use_count", "avg_duration_ms", "success_rate", "success_count", "failure_count"]
@@ -116,7 +117,7 @@ def tool_chains(t: Tables, min_support: float = 0.05, longest: int = 5) -> DataF
     counts within sessions alike; only counts per chain travel after that.
     """
     uses = t.tool_results.select("session_id", "event_id", "timestamp", "tool_name")
-    uses = uses.repartition("session_id").dropDuplicates(["session_id", "event_id"])
+    uses = by_session(uses).dropDuplicates(["session_id", "event_id"])
     in_order = Window.partitionBy("session_id").orderBy("timestamp", "event_id")
     names = [f"tool_{n}" for n in range(1, longest + 1)]
     following = uses.select("session_id", *[F.lead("tool_name", n).over(in_order).alias(name) for n, name in enumerate(names)])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetry_spark.functions.exprs import exact_sum
+from telemetry_spark.functions.partitions import by_session
 from telemetry_spark.tables import Tables
 
 _DETAILS = {"prompt_length": "long", "cost_usd": "double", "output_tokens": "long"}
@@ -22,7 +23,7 @@ def _events(t: Tables) -> DataFrame:
     for part in parts[1:]:
         events = events.unionByName(part)
     # All later steps group by session, so this is the only shuffle.
-    return events.repartition("session_id").dropDuplicates(["session_id", "source", "event_id"])
+    return by_session(events).dropDuplicates(["session_id", "source", "event_id"])
 
 
 def prompt_turns(t: Tables) -> DataFrame:

@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from telemetry_spark.operators import cost, errors, sessions, tools
+from telemetry_spark.functions import partitions
+from telemetry_spark.operators import cost, errors, sessions, tools, turns
 from telemetry_spark.schemas import FACT_SCHEMAS, STAFF_DIRECTORY
 from telemetry_spark.tables import FACT_TABLES, Tables
 
@@ -87,3 +89,10 @@ def test_chains_overlap_and_ignore_repeats(spark):
     rows = [(*[tool for tool in tuple(row)[:5] if tool], *tuple(row)[5:]) for row in tools.tool_chains(t).collect()]
     assert rows == [("Read", "Edit", 1, 1, 0.5), ("Read", "Read", 1, 2, 0.5), ("Read", "Read", "Read", 1, 1, 0.5)]
     assert tools.tool_chains(t, min_support=0.6).isEmpty()
+
+
+def test_more_events_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    t = tables(spark, user_prompts=[{"session_id": f"s{n}", "timestamp": at(30, 9)} for n in range(400)])
+    found = turns.prompt_turns(t).groupBy(F.spark_partition_id()).count().collect()
+    assert len(found) > 20 and sum(row["count"] for row in found) == 400
