usage_cube: count users and sessions before shuffling groups

Symptom: usage_cube shuffled about three times its input, because every user and session was sent once for each of the 32 groupings.
Evidence: on 0.03 GB of requests, 59,000 rows became 1,666,366 shuffled rows; 88 MB were written to shuffles.
Fix: bring the rows of each user and session into one task first, find their groups there, and shuffle only the totals of each task.
Effect: at 1 GB of input CPU 368 -> 310 s, shuffle 1.48 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 539 -> 107 MB; at 6 GB of input CPU 2463 -> 590 s, shuffle 5.52 -> 1.05 GB, spill 4.18 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 170 -> 6 s, peak JVM execution memory of a task 1687 -> 269 MB.

@@ -306,21 +306,49 @@ def usage_cube(t: Tables) -> DataFrame:
     everything. Only requests of directory users count.
 
     Requests are added up per month, model, user and session before they meet the
-    directory, so the 32 groupings multiply these rows and not the requests.
+    directory. The rows of each user and of each session are then brought into one
+    task, which finds the groups that it counts in. So the shuffles carry these rows
+    and the totals of each task, and not 32 groups for every user and session.
     """
+    tokens = ["input_tokens", "output_tokens", "cache_read_tokens"]
+    sums = ["requests", "cost", *tokens]
+    added_up = [F.sum(name).alias(name) for name in sums]
     sessions = t.api_requests.groupBy(F.to_date(F.date_trunc("month", "timestamp")).alias("month"), "model", "user_email", "session_id").agg(
         F.count(F.lit(1)).alias("requests"),
         money_sum("cost_usd").alias("cost"),
-        *[F.sum(name).alias(name) for name in ("input_tokens", "output_tokens", "cache_read_tokens")],
+        *[F.sum(name).alias(name) for name in tokens],
     )
     people = t.employees.select(F.col("email").alias("user_email"), "practice", "level", "location")
-    return sessions.join(people, "user_email").cube(*CUBE_DIMENSIONS).agg(
-        F.sum("requests").alias("request_count"),
-        F.sum("cost").cast("double").alias("total_cost"),
-        F.count_distinct("user_email").alias("user_count"),
-        F.count_distinct("session_id").alias("session_count"),
-        *[F.sum(name).alias(name) for name in ("input_tokens", "output_tokens", "cache_read_tokens")],
-    ).where("request_count > 0")
+
+    # Each row stands for a user, with the sums of the user's requests, or for a session.
+    # They are merged before they are dealt out, so a very busy user or session has few rows.
+    names = ", ".join(sums)
+    either = f"stack(2, user_email, null, {names}, null, session_id{', null' * len(sums)}) as (user_email, session_id, {names})"
+    counted = sessions.join(people, "user_email").selectExpr(*CUBE_DIMENSIONS, either)
+    counted = counted.groupBy(*CUBE_DIMENSIONS, "user_email", "session_id").agg(*added_up)
+    # Few bytes arrive in each task, but 32 times the rows are held there: with a fixed number
+    # of tasks, adaptive execution doesn't put several together.
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    # Each bit of a grouping's number tells whether one dimension stands for all its values.
+    grouping = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))).alias("grouping")
+    group = [F.when(F.col("grouping").bitwiseAND(2**i) == 0, F.col(name)).alias(name) for i, name in enumerate(CUBE_DIMENSIONS)]
+    return (
+        counted.repartition(tasks, "user_email", "session_id")
+        .select("*", grouping)
+        .select("grouping", *group, "user_email", "session_id", *sums)
+        .groupBy("grouping", *CUBE_DIMENSIONS, "user_email", "session_id")
+        .agg(*added_up)
+        .groupBy("grouping", *CUBE_DIMENSIONS)
+        .agg(
+            F.sum("requests").alias("request_count"),
+            F.sum("cost").cast("double").alias("total_cost"),
+            F.count("user_email").alias("user_count"),
+            F.count("session_id").alias("session_count"),
+            *[F.sum(name).alias(name) for name in tokens],
+        )
+        .drop("grouping")
+    )
 
 
 def recent_daily_cost(t: Tables, days: int = 14) -> DataFrame:
